@@ -52,6 +52,7 @@ def weekday(date: Column) -> Column:
 
 
 def delay_seconds(ts: Column, broker_time: Column) -> Column:
-    """Whole seconds from the event instant to the broker time, rounded down."""
+    """Whole seconds from the event instant to the broker time, rounded down;
+    NULL outside the usable range (so the arithmetic cannot overflow)."""
     micros = F.unix_micros(broker_time) - ts * F.lit(1_000_000)
-    return F.floor(micros / F.lit(1_000_000)).cast("long")
+    return F.when(in_range(ts), F.floor(micros / F.lit(1_000_000)).cast("long"))

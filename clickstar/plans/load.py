@@ -17,12 +17,30 @@ from clickstar.plans.star import StarBatch, latest_broker_time, load_batch
 from clickstar.schema import DIMENSION_KEYS, FACT_COLUMNS, OPTION_FIELDS
 from clickstar.session import new_work_dir
 from clickstar.sinks.warehouse import Seed, Warehouse
+from clickstar.plans import views_sql as sql
+from clickstar.plans.views_sql import with_views
+
+
+
+def _upsert_sql(stored: str, new_cte: str, keys: list[str], columns: list[str]) -> str:
+    """Reference merge: the batch rows, plus the stored rows whose key the batch lacks."""
+    match = " AND ".join(f"n.{k} = s.{k}" for k in keys)
+    cols = ", ".join(columns)
+    return with_views(
+        f"SELECT {cols} FROM new_rows UNION ALL SELECT {', '.join('s.' + c for c in columns)} FROM {stored} s "
+        f"WHERE NOT EXISTS (SELECT 1 FROM new_rows n WHERE {match})",
+        *new_cte,
+    )
 
 
 def _load_time(inputs: Inputs, load_ts):
     return latest_broker_time(inputs.records) if load_ts is None else load_ts
 
 
+# Reference result of fact_views_build, as DuckDB SQL over the stored tables.
+FACT_VIEWS_BUILD_SQL = with_views("SELECT * FROM fact_rows")
+
+
 def fact_views_build(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
     """Fact rows of the whole topic as one batch: one de-duplicated product view
     per event id, options as JSON text and ``inserted_at`` = ``load_ts``
@@ -31,24 +49,49 @@ def fact_views_build(spark: SparkSession, folder: str, load_ts=None) -> DataFram
     return facts.fact_rows(inputs.views(), _load_time(inputs, load_ts))
 
 
+# Reference result of dim_time_build, as DuckDB SQL over the stored tables.
+DIM_TIME_BUILD_SQL = with_views(
+    f"SELECT DISTINCT {sql.utc_date()} AS date, {sql.utc_hour()} AS hour, "
+    f"strftime({sql.utc_date()}, '%a') AS day_of_week FROM batch_views WHERE {sql.usable()}"
+)
+
+
 def dim_time_build(spark: SparkSession, folder: str) -> DataFrame:
     """Time dimension of the batch: observed UTC (date, hour) with the weekday."""
     inputs = Inputs(spark, folder)
     return dimensions.dim_time(inputs.views(fields=["time_stamp"]))
 
 
+# Reference result of dim_product_build, as DuckDB SQL over the stored tables.
+DIM_PRODUCT_BUILD_SQL = with_views(
+    "SELECT product_id, current_url AS url FROM batch_views WHERE product_id IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY time_stamp DESC NULLS LAST, _id DESC NULLS LAST) = 1"
+)
+
+
 def dim_product_build(spark: SparkSession, folder: str) -> DataFrame:
     """Product dimension of the batch: url of each product's latest view."""
     inputs = Inputs(spark, folder)
     return dimensions.dim_product(inputs.views(fields=["product_id", "current_url", "time_stamp"]))
 
 
+# Reference result of dim_referrer_build, as DuckDB SQL over the stored tables.
+DIM_REFERRER_BUILD_SQL = with_views(
+    "SELECT DISTINCT referrer_url, regexp_extract(referrer_url, 'https?://([^/]+)', 1) AS domain_name "
+    "FROM batch_views WHERE referrer_url IS NOT NULL"
+)
+
+
 def dim_referrer_build(spark: SparkSession, folder: str) -> DataFrame:
     """Referrer dimension of the batch: distinct referrer URLs with their domain."""
     inputs = Inputs(spark, folder)
     return dimensions.dim_referrer(inputs.views(fields=["referrer_url"]))
 
 
+# Reference result of dim_user_agent_build, as DuckDB SQL over the stored tables.
+DIM_USER_AGENT_BUILD_SQL = with_views("SELECT * FROM agent_labels", sql.DIM_USER_AGENT_CTE)
+
+
 def dim_user_agent_build(spark: SparkSession, folder: str) -> DataFrame:
     """User-agent dimension of the batch: distinct agents with browser and OS."""
     return Inputs(spark, folder).agents()
@@ -63,26 +106,67 @@ def _upsert(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return warehouse.dimension(name)
 
 
+# Reference result of upsert_dim_time, as DuckDB SQL over the stored tables.
+UPSERT_DIM_TIME_SQL = _upsert_sql(
+    "dw_dim_time",
+    [f"new_rows AS (SELECT DISTINCT {sql.utc_date()} AS date, {sql.utc_hour()} AS hour, "
+     f"strftime({sql.utc_date()}, '%a') AS day_of_week FROM batch_views WHERE {sql.usable()})"],
+    ["date", "hour"], ["date", "hour", "day_of_week"],
+)
+
+
 def upsert_dim_time(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the batch's time dimension into the stored one and return the result."""
     return _upsert(spark, folder, "dim_time")
 
 
+# Reference result of upsert_dim_product, as DuckDB SQL over the stored tables.
+UPSERT_DIM_PRODUCT_SQL = _upsert_sql(
+    "dw_dim_product",
+    ["new_rows AS (SELECT product_id, current_url AS url FROM batch_views WHERE product_id IS NOT NULL "
+     "QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY time_stamp DESC NULLS LAST, _id DESC NULLS LAST) = 1)"],
+    ["product_id"], ["product_id", "url"],
+)
+
+
 def upsert_dim_product(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the batch's product dimension (NULL urls included) into the stored one."""
     return _upsert(spark, folder, "dim_product")
 
 
+# Reference result of upsert_dim_referrer, as DuckDB SQL over the stored tables.
+UPSERT_DIM_REFERRER_SQL = _upsert_sql(
+    "dw_dim_referrer",
+    ["new_rows AS (SELECT DISTINCT referrer_url, regexp_extract(referrer_url, 'https?://([^/]+)', 1) AS domain_name "
+     "FROM batch_views WHERE referrer_url IS NOT NULL)"],
+    ["referrer_url"], ["referrer_url", "domain_name"],
+)
+
+
 def upsert_dim_referrer(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the batch's referrer dimension into the stored one."""
     return _upsert(spark, folder, "dim_referrer")
 
 
+# Reference result of upsert_dim_user_agent, as DuckDB SQL over the stored tables.
+UPSERT_DIM_USER_AGENT_SQL = _upsert_sql(
+    "dw_dim_user_agent",
+    [sql.DIM_USER_AGENT_CTE, "new_rows AS (SELECT * FROM agent_labels)"],
+    ["user_agent"], ["user_agent", "browser", "os"],
+)
+
+
 def upsert_dim_user_agent(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the batch's user-agent dimension into the stored one."""
     return _upsert(spark, folder, "dim_user_agent")
 
 
+# Reference result of star_load_batch, as DuckDB SQL over the stored tables.
+STAR_LOAD_BATCH_SQL = with_views(
+    f"SELECT {sql.FACT_COLUMN_LIST} FROM dw_fact_views UNION ALL SELECT {sql.FACT_COLUMN_LIST} FROM fact_rows"
+)
+
+
 def star_load_batch(
     spark: SparkSession,
     folder: str,
@@ -103,6 +187,15 @@ def star_load_batch(
     return warehouse.facts()
 
 
+# Reference result of resume_after_stop, as DuckDB SQL over the stored tables.
+RESUME_AFTER_STOP_SQL = (
+    "WITH pending_records AS (SELECT * FROM topic_records t WHERE NOT EXISTS ("
+    "SELECT 1 FROM load_batches b WHERE b.status = 'committed' AND b.\"partition\" = t.\"partition\" "
+    "AND t.\"offset\" >= b.start_offset AND t.\"offset\" < b.end_offset)), "
+    + with_views("SELECT * FROM fact_rows", source="pending_records")[len("WITH "):]
+)
+
+
 def resume_after_stop(
     spark: SparkSession,
     folder: str,
@@ -127,11 +220,20 @@ def resume_after_stop(
     return warehouse.batch_facts(batch_id)
 
 
+# Reference result of reload_date_range, as DuckDB SQL over the stored tables.
+RELOAD_DATE_RANGE_SQL = with_views(
+    f"SELECT {sql.FACT_COLUMN_LIST} FROM dw_fact_views "
+    f"WHERE NOT coalesce({sql.utc_date()} BETWEEN DATE '2026-05-02' AND DATE '2026-05-08', false) "
+    f"UNION ALL SELECT {sql.FACT_COLUMN_LIST} FROM fact_rows "
+    f"WHERE coalesce({sql.utc_date()} BETWEEN DATE '2026-05-02' AND DATE '2026-05-08', false)"
+)
+
+
 def reload_date_range(
     spark: SparkSession,
     folder: str,
-    from_date: dt.date | str = "2026-05-04",
-    to_date: dt.date | str = "2026-05-10",
+    from_date: dt.date | str = "2026-05-02",
+    to_date: dt.date | str = "2026-05-08",
     load_ts=None,
 ) -> DataFrame:
     """Backfill event days ``from_date``..``to_date`` (UTC, inclusive): the stored
@@ -149,6 +251,12 @@ def reload_date_range(
     return stored.where(~in_days(stored)).unionByName(rebuilt.where(in_days(rebuilt)))
 
 
+# Reference result of fact_views_partitioned_export, as DuckDB SQL over the stored tables.
+FACT_VIEWS_PARTITIONED_EXPORT_SQL = with_views(
+    f"SELECT *, {sql.utc_date()} AS event_date FROM fact_rows"
+)
+
+
 def fact_views_partitioned_export(
     spark: SparkSession, folder: str, load_ts=None, out_dir: str | None = None
 ) -> DataFrame:
@@ -167,6 +275,14 @@ def fact_views_partitioned_export(
     return spark.read.parquet(out).select(*FACT_COLUMNS, F.col("event_date").cast("date"))
 
 
+# Reference result of fact_view_options, as DuckDB SQL over the stored tables.
+FACT_VIEW_OPTIONS_SQL = with_views(
+    "SELECT _id, CAST(i AS INTEGER) AS position, option[i].option_label AS option_label, "
+    "option[i].option_id AS option_id, option[i].value_label AS value_label, option[i].value_id AS value_id "
+    "FROM (SELECT * FROM batch_views WHERE len(option) > 0) v, LATERAL range(1, len(v.option) + 1) AS r(i)"
+)
+
+
 def fact_view_options(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Bridge table: one row per element of each fact view's option array, with
     its 1-based position; written next to the facts and returned as read back."""

@@ -19,10 +19,21 @@ from clickstar.functions.urls import referrer_domain
 from clickstar.operators import dimensions
 from clickstar.operators.events import first_per_key
 from clickstar.plans.inputs import Inputs
+from clickstar.plans import views_sql as sql
+from clickstar.plans.views_sql import with_views
 
 BOT_LABEL = "Bot"
 
 
+
+_PRODUCT_ROWS = (
+    "SELECT product_id, current_url AS url FROM batch_views WHERE product_id IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY time_stamp DESC NULLS LAST, _id DESC NULLS LAST) = 1"
+)
+_DATED = f"SELECT *, {sql.utc_date()} AS event_date FROM batch_views WHERE {sql.usable()}"
+_DELAY = f"CAST(floor((epoch_us(broker_time) - time_stamp * 1000000) / 1000000.0) AS BIGINT)"
+
+
 def _with_event_date(views: DataFrame) -> DataFrame:
     """Views with a usable time_stamp, with their UTC ``event_date``."""
     ts = F.col("time_stamp")
@@ -33,6 +44,14 @@ def _distinct_non_null(col: str) -> F.Column:
     return F.count_distinct(F.col(col))
 
 
+# Reference result of views_by_browser_os, as DuckDB SQL over the stored tables.
+VIEWS_BY_BROWSER_OS_SQL = with_views(
+    "SELECT l.browser, l.os, count(*) AS n_views FROM batch_views v JOIN agent_labels l ON l.user_agent = v.user_agent "
+    "GROUP BY l.browser, l.os",
+    sql.DIM_USER_AGENT_CTE,
+)
+
+
 def views_by_browser_os(spark: SparkSession, folder: str) -> DataFrame:
     """Product views per (browser, os) family pair.  Views are counted per agent
     first, so the join to the user-agent dimension sees one row per agent."""
@@ -43,6 +62,14 @@ def views_by_browser_os(spark: SparkSession, folder: str) -> DataFrame:
     return labelled.groupBy("browser", "os").agg(F.sum("n").cast("long").alias("n_views"))
 
 
+# Reference result of views_per_product_day, as DuckDB SQL over the stored tables.
+VIEWS_PER_PRODUCT_DAY_SQL = with_views(
+    "SELECT product_id, event_date, count(*) AS n_views, count(DISTINCT device_id) AS n_devices "
+    "FROM dated WHERE product_id IS NOT NULL GROUP BY product_id, event_date",
+    f"dated AS ({_DATED})",
+)
+
+
 def views_per_product_day(spark: SparkSession, folder: str) -> DataFrame:
     """Views and distinct viewing devices per product and UTC event day."""
     views = Inputs(spark, folder).views(fields=["product_id", "device_id", "time_stamp"])
@@ -53,6 +80,15 @@ def views_per_product_day(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Reference result of top_products_per_day, as DuckDB SQL over the stored tables.
+TOP_PRODUCTS_PER_DAY_SQL = with_views(
+    "SELECT event_date, CAST(rank AS INTEGER) AS rank, product_id, n_views FROM (SELECT event_date, product_id, n_views, "
+    "row_number() OVER (PARTITION BY event_date ORDER BY n_views DESC, product_id) AS rank FROM (SELECT product_id, "
+    "event_date, count(*) AS n_views FROM dated WHERE product_id IS NOT NULL GROUP BY ALL)) WHERE rank <= 10",
+    f"dated AS ({_DATED})",
+)
+
+
 def top_products_per_day(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` most viewed products of each event day (ties by product id).
     The ranking window runs over per-(product, day) counts, not over views."""
@@ -65,6 +101,13 @@ def top_products_per_day(spark: SparkSession, folder: str, k: int = 10) -> DataF
     )
 
 
+# Reference result of views_per_date_hour, as DuckDB SQL over the stored tables.
+VIEWS_PER_DATE_HOUR_SQL = with_views(
+    f"SELECT {sql.utc_date()} AS date, {sql.utc_hour()} AS hour, strftime({sql.utc_date()}, '%a') AS day_of_week, "
+    f"count(*) AS n_views FROM batch_views WHERE {sql.usable()} GROUP BY ALL"
+)
+
+
 def views_per_date_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Views per UTC date and hour, with the weekday of the time dimension."""
     views = Inputs(spark, folder).views(fields=["time_stamp"])
@@ -77,6 +120,13 @@ def views_per_date_hour(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Reference result of views_by_weekday_hour, as DuckDB SQL over the stored tables.
+VIEWS_BY_WEEKDAY_HOUR_SQL = with_views(
+    f"SELECT strftime({sql.utc_date()}, '%a') AS day_of_week, {sql.utc_hour()} AS hour, count(*) AS n_views, "
+    f"count(DISTINCT {sql.utc_date()}) AS n_days FROM batch_views WHERE {sql.usable()} GROUP BY ALL"
+)
+
+
 def views_by_weekday_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly pattern: views per (UTC weekday, hour) and the number of days behind each."""
     views = Inputs(spark, folder).views(fields=["time_stamp"])
@@ -91,6 +141,13 @@ def views_by_weekday_hour(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Reference result of views_by_referrer_domain, as DuckDB SQL over the stored tables.
+VIEWS_BY_REFERRER_DOMAIN_SQL = with_views(
+    "SELECT regexp_extract(referrer_url, 'https?://([^/]+)', 1) AS domain_name, count(*) AS n_views, "
+    "count(DISTINCT referrer_url) AS n_referrers FROM batch_views WHERE referrer_url IS NOT NULL GROUP BY 1"
+)
+
+
 def views_by_referrer_domain(spark: SparkSession, folder: str) -> DataFrame:
     """Views and distinct referrer URLs per referrer domain.  The domain is a
     function of the URL alone, so views are counted per URL first."""
@@ -101,6 +158,14 @@ def views_by_referrer_domain(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Reference result of referrer_product_flows, as DuckDB SQL over the stored tables.
+REFERRER_PRODUCT_FLOWS_SQL = with_views(
+    "SELECT regexp_extract(referrer_url, 'https?://([^/]+)', 1) AS domain_name, product_id, count(*) AS n_views, "
+    "count(DISTINCT device_id) AS n_devices FROM batch_views WHERE referrer_url IS NOT NULL AND product_id IS NOT NULL "
+    "GROUP BY 1, 2"
+)
+
+
 def referrer_product_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Views and distinct devices per (referrer domain, product)."""
     views = Inputs(spark, folder).views(fields=["referrer_url", "product_id", "device_id"])
@@ -122,6 +187,15 @@ def _with_bot_flag(inputs: Inputs, views: DataFrame) -> DataFrame:
     return views.join(bots, on="user_agent", how="left").withColumn("is_bot", F.coalesce(F.col("is_bot"), F.lit(False)))
 
 
+# Reference result of store_daily_kpis, as DuckDB SQL over the stored tables.
+STORE_DAILY_KPIS_SQL = with_views(
+    "SELECT store_id, event_date, count(*) AS n_views, count(DISTINCT device_id) AS n_devices, "
+    "count(DISTINCT product_id) AS n_products, count(CASE WHEN l.browser = 'Bot' THEN 1 END) AS n_bot_views "
+    "FROM dated v LEFT JOIN agent_labels l ON l.user_agent = v.user_agent WHERE store_id IS NOT NULL GROUP BY 1, 2",
+    sql.DIM_USER_AGENT_CTE, f"dated AS ({_DATED})",
+)
+
+
 def store_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Per store and UTC day: views, distinct devices, distinct products, crawler views."""
     inputs = Inputs(spark, folder)
@@ -135,6 +209,15 @@ def store_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Reference result of bot_traffic_share, as DuckDB SQL over the stored tables.
+BOT_TRAFFIC_SHARE_SQL = with_views(
+    "SELECT event_date, count(*) AS n_views, count(CASE WHEN l.browser = 'Bot' THEN 1 END) AS n_bot_views, "
+    "count(CASE WHEN l.browser = 'Bot' THEN 1 END) / count(*) AS bot_share "
+    "FROM dated v LEFT JOIN agent_labels l ON l.user_agent = v.user_agent GROUP BY 1",
+    sql.DIM_USER_AGENT_CTE, f"dated AS ({_DATED})",
+)
+
+
 def bot_traffic_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day: views, crawler views and their share."""
     inputs = Inputs(spark, folder)
@@ -151,6 +234,13 @@ def bot_traffic_share(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Reference result of distinct_devices_per_product, as DuckDB SQL over the stored tables.
+DISTINCT_DEVICES_PER_PRODUCT_SQL = with_views(
+    "SELECT product_id, count(DISTINCT device_id) AS n_devices, count(*) AS n_views FROM batch_views "
+    "WHERE product_id IS NOT NULL GROUP BY 1"
+)
+
+
 def distinct_devices_per_product(spark: SparkSession, folder: str) -> DataFrame:
     """Exact reach per product: distinct devices and views."""
     views = Inputs(spark, folder).views(fields=["product_id", "device_id"])
@@ -161,6 +251,14 @@ def distinct_devices_per_product(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Reference result of option_value_views, as DuckDB SQL over the stored tables.
+OPTION_VALUE_VIEWS_SQL = with_views(
+    "SELECT option_label, value_label, count(*) AS n_views, count(DISTINCT product_id) AS n_products FROM ("
+    "SELECT DISTINCT b._id, b.product_id, u.e.option_label AS option_label, u.e.value_label AS value_label "
+    "FROM batch_views b, UNNEST(b.option) AS u(e)) GROUP BY 1, 2"
+)
+
+
 def option_value_views(spark: SparkSession, folder: str) -> DataFrame:
     """Views and distinct products per selected (option_label, value_label).
 
@@ -181,6 +279,14 @@ def option_value_views(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Reference result of unclassified_user_agents, as DuckDB SQL over the stored tables.
+UNCLASSIFIED_USER_AGENTS_SQL = with_views(
+    "SELECT v.user_agent, l.os, count(*) AS n_views, count(DISTINCT v.device_id) AS n_devices "
+    "FROM batch_views v JOIN agent_labels l ON l.user_agent = v.user_agent WHERE l.browser = 'Other' GROUP BY 1, 2",
+    sql.DIM_USER_AGENT_CTE,
+)
+
+
 def unclassified_user_agents(spark: SparkSession, folder: str) -> DataFrame:
     """Agents of product views that no browser rule recognises, with their views
     and distinct devices."""
@@ -193,6 +299,14 @@ def unclassified_user_agents(spark: SparkSession, folder: str) -> DataFrame:
     return labelled.where(F.col("browser") == F.lit("Other")).select("user_agent", "os", "n_views", "n_devices")
 
 
+# Reference result of late_arrival_report, as DuckDB SQL over the stored tables.
+LATE_ARRIVAL_REPORT_SQL = with_views(
+    f"SELECT event_date, count(*) AS n_views, count(CASE WHEN {_DELAY} > 3600 THEN 1 END) AS n_late, "
+    f"max({_DELAY}) AS max_delay_s FROM dated GROUP BY 1",
+    f"dated AS ({_DATED})",
+)
+
+
 def late_arrival_report(spark: SparkSession, folder: str, late_s: int = 3600) -> DataFrame:
     """Per UTC event day: views, views that reached the topic more than
     ``late_s`` seconds after their event time, and the largest delay."""
@@ -208,6 +322,13 @@ def late_arrival_report(spark: SparkSession, folder: str, late_s: int = 3600) ->
     )
 
 
+# Reference result of epoch_range_audit, as DuckDB SQL over the stored tables.
+EPOCH_RANGE_AUDIT_SQL = with_views(
+    f"SELECT \"partition\", \"offset\", _id, time_stamp, broker_time, {sql.usable()} AS in_range FROM batch_views "
+    f"WHERE time_stamp IS NOT NULL AND (NOT {sql.usable()} OR abs(time_stamp - epoch(broker_time)) > 365 * 86400)"
+)
+
+
 def epoch_range_audit(spark: SparkSession, folder: str, max_skew_days: int = 365) -> DataFrame:
     """Views whose time_stamp is unusable (outside years 1 to 9999) or lies more
     than ``max_skew_days`` from the broker time, such as milliseconds sent as seconds."""
@@ -225,6 +346,18 @@ def epoch_range_audit(spark: SparkSession, folder: str, max_skew_days: int = 365
     )
 
 
+# Reference result of recommendation_click_through, as DuckDB SQL over the stored tables.
+RECOMMENDATION_CLICK_THROUGH_SQL = with_views(
+    "SELECT product_id, event_date, n_shown, n_clicked, CASE WHEN n_shown > 0 THEN n_clicked / n_shown END AS ctr FROM ("
+    "SELECT product_id, event_date, count(CASE WHEN collection = 'product_detail_recommendation_visible' THEN 1 END) AS n_shown, "
+    "count(CASE WHEN collection = 'product_detail_recommendation_clicked' THEN 1 END) AS n_clicked FROM kept "
+    "WHERE product_id IS NOT NULL GROUP BY 1, 2)",
+    "kept AS (SELECT *, " + sql.utc_date() + " AS event_date FROM parsed WHERE collection IN "
+    "('product_detail_recommendation_visible', 'product_detail_recommendation_clicked') AND " + sql.usable() + " "
+    "QUALIFY row_number() OVER (PARTITION BY collection, _id ORDER BY \"partition\", \"offset\") = 1)",
+)
+
+
 def recommendation_click_through(spark: SparkSession, folder: str) -> DataFrame:
     """Recommendation blocks shown and clicked per product and UTC day, one
     record per (event type, event id), and the click-through rate."""
@@ -232,6 +365,19 @@ def recommendation_click_through(spark: SparkSession, folder: str) -> DataFrame:
     return _event_ratio(spark, folder, {shown: "n_shown", clicked: "n_clicked"}, "n_clicked", "n_shown", "ctr")
 
 
+# Reference result of view_to_cart_funnel, as DuckDB SQL over the stored tables.
+VIEW_TO_CART_FUNNEL_SQL = with_views(
+    "SELECT product_id, event_date, n_views, n_carts, CASE WHEN n_views > 0 THEN n_carts / n_views END AS cart_rate FROM ("
+    "SELECT product_id, event_date, count(CASE WHEN collection = 'view_product_detail' THEN 1 END) AS n_views, "
+    "count(CASE WHEN collection = 'add_to_cart_action' THEN 1 END) AS n_carts FROM kept "
+    "WHERE product_id IS NOT NULL GROUP BY 1, 2)",
+    "kept AS (SELECT *, " + sql.utc_date() + " AS event_date FROM (SELECT * FROM parsed WHERE collection IN "
+    "('view_product_detail', 'add_to_cart_action') "
+    "QUALIFY row_number() OVER (PARTITION BY collection, _id ORDER BY \"partition\", \"offset\") = 1) "
+    "WHERE " + sql.usable() + ")",
+)
+
+
 def view_to_cart_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Product-page views against add-to-cart actions per product and UTC day."""
     return _event_ratio(
@@ -256,6 +402,14 @@ def _event_ratio(spark, folder, kinds: dict[str, str], num: str, den: str, ratio
     )
 
 
+# Reference result of new_products_first_seen, as DuckDB SQL over the stored tables.
+NEW_PRODUCTS_FIRST_SEEN_SQL = with_views(
+    f"SELECT d.product_id, d.url, count(*) AS n_views, min({sql.instant('v.time_stamp')}) AS first_seen "
+    f"FROM ({_PRODUCT_ROWS}) d JOIN batch_views v ON v.product_id = d.product_id "
+    "WHERE NOT EXISTS (SELECT 1 FROM dw_dim_product s WHERE s.product_id = d.product_id) GROUP BY 1, 2"
+)
+
+
 def new_products_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     """Products viewed in the topic that the stored product dimension lacks,
     with their url, views and first usable view instant."""
@@ -273,6 +427,13 @@ def new_products_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Reference result of product_url_changes, as DuckDB SQL over the stored tables.
+PRODUCT_URL_CHANGES_SQL = with_views(
+    f"SELECT s.product_id, s.url AS old_url, d.url AS new_url FROM dw_dim_product s JOIN ({_PRODUCT_ROWS}) d "
+    "ON d.product_id = s.product_id WHERE s.url IS DISTINCT FROM d.url"
+)
+
+
 def product_url_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Stored products whose url the batch's product dimension replaces."""
     inputs = Inputs(spark, folder)
@@ -285,6 +446,27 @@ def product_url_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Reference result of referential_integrity_check, as DuckDB SQL over the stored tables.
+REFERENTIAL_INTEGRITY_CHECK_SQL = with_views(
+    "SELECT 'time' AS dimension, strftime(date, '%Y-%m-%d') || ' ' || lpad(CAST(hour AS VARCHAR), 2, '0') AS key_value, "
+    "count(*) AS n_facts FROM (SELECT " + sql.utc_date() + " AS date, " + sql.utc_hour() + " AS hour FROM facts WHERE "
+    + sql.usable() + ") f WHERE NOT EXISTS (SELECT 1 FROM d_time d WHERE d.date = f.date AND d.hour = f.hour) GROUP BY 1, 2 "
+    "UNION ALL SELECT 'product', product_id, count(*) FROM facts f WHERE product_id IS NOT NULL AND NOT EXISTS ("
+    "SELECT 1 FROM d_product d WHERE d.product_id = f.product_id) GROUP BY 1, 2 "
+    "UNION ALL SELECT 'referrer', referrer_url, count(*) FROM facts f WHERE referrer_url IS NOT NULL AND NOT EXISTS ("
+    "SELECT 1 FROM d_referrer d WHERE d.referrer_url = f.referrer_url) GROUP BY 1, 2 "
+    "UNION ALL SELECT 'user_agent', user_agent, count(*) FROM facts f WHERE user_agent IS NOT NULL AND NOT EXISTS ("
+    "SELECT 1 FROM d_agent d WHERE d.user_agent = f.user_agent) GROUP BY 1, 2",
+    f"facts AS (SELECT {sql.FACT_COLUMN_LIST} FROM dw_fact_views UNION ALL SELECT {sql.FACT_COLUMN_LIST} FROM fact_rows)",
+    f"d_time AS (SELECT date, hour FROM dw_dim_time UNION SELECT {sql.utc_date()}, {sql.utc_hour()} FROM batch_views "
+    f"WHERE {sql.usable()})",
+    "d_product AS (SELECT product_id FROM dw_dim_product UNION SELECT product_id FROM batch_views WHERE product_id IS NOT NULL)",
+    "d_referrer AS (SELECT referrer_url FROM dw_dim_referrer UNION SELECT referrer_url FROM batch_views "
+    "WHERE referrer_url IS NOT NULL)",
+    "d_agent AS (SELECT user_agent FROM dw_dim_user_agent UNION SELECT user_agent FROM batch_views WHERE user_agent IS NOT NULL)",
+)
+
+
 def referential_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     """Fact keys without a row in their dimension, after a one-batch load.
 
@@ -322,6 +504,15 @@ def referential_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+# Reference result of reclassify_user_agents, as DuckDB SQL over the stored tables.
+RECLASSIFY_USER_AGENTS_SQL = (
+    "WITH agents AS (SELECT user_agent FROM dw_dim_user_agent)," + sql.AGENT_LABELS_CTE + " "
+    "SELECT s.user_agent, s.browser AS old_browser, s.os AS old_os, l.browser AS new_browser, l.os AS new_os "
+    "FROM dw_dim_user_agent s JOIN agent_labels l ON l.user_agent = s.user_agent "
+    "WHERE s.browser IS DISTINCT FROM l.browser OR s.os IS DISTINCT FROM l.os"
+)
+
+
 def reclassify_user_agents(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Re-label every stored agent with the current rules; report the agents
     whose labels change, and write the re-labelled dimension."""
@@ -342,6 +533,13 @@ def reclassify_user_agents(spark: SparkSession, folder: str, out_dir: str | None
     return relabelled.where(changed).select("user_agent", "old_browser", "old_os", "new_browser", "new_os")
 
 
+# Reference result of rebuild_referrer_domains, as DuckDB SQL over the stored tables.
+REBUILD_REFERRER_DOMAINS_SQL = (
+    "SELECT referrer_url, domain_name AS old_domain, regexp_extract(referrer_url, 'https?://([^/]+)', 1) AS new_domain "
+    "FROM dw_dim_referrer WHERE domain_name IS DISTINCT FROM regexp_extract(referrer_url, 'https?://([^/]+)', 1)"
+)
+
+
 def rebuild_referrer_domains(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Recompute every stored referrer's domain with the current rule; report the
     referrers whose domain changes, and write the rebuilt dimension."""

@@ -69,14 +69,17 @@ OPTION_JSON = (
     f"lambda e: CASE WHEN e IS NULL THEN 'null' ELSE '{{' || concat_ws(',', {_OPTION_MEMBER_JSON}) || '}}' END), ',') || ']' END)"
 )
 
-# parsed: one row per topic record with partition, offset, broker_time, value,
-# is_object and the 21 event fields.  views: product views.  batch_views: one
-# view per _id (NULL as one value), the lowest (partition, offset).
-# load_time: the newest broker time, the default load time of a batch.
-VIEWS_CTE = f"""
+# parsed: one row per record of ``source`` with partition, offset, broker_time,
+# value, the parsed document j, is_object and the 21 event fields.  views:
+# product views.  batch_views: one view per _id (NULL as one value), the lowest
+# (partition, offset).  load_time: the newest broker time, the default load
+# time of a batch.  fact_rows: the fact table of the batch.
+def views_cte(source: str = "topic_records") -> str:
+    fact_cols = ", ".join(c if c != "option" else OPTION_JSON + " AS option" for c in FACT_EVENT_FIELDS)
+    return f"""
 _texts AS (
   SELECT "partition", "offset", "timestamp" AS broker_time, value, try(decode(value)) AS txt
-  FROM topic_records
+  FROM {source}
 ),
 _docs AS (
   SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
@@ -84,7 +87,7 @@ _docs AS (
   FROM _texts
 ),
 parsed AS (
-  SELECT "partition", "offset", broker_time, value, j IS NOT NULL AS is_object,
+  SELECT "partition", "offset", broker_time, value, j, j IS NOT NULL AS is_object,
     {_FIELDS_SQL}
   FROM _docs
 ),
@@ -93,15 +96,37 @@ batch_views AS (
   SELECT * FROM views
   QUALIFY row_number() OVER (PARTITION BY _id ORDER BY "partition", "offset") = 1
 ),
-load_time AS (SELECT max("timestamp") AS load_ts FROM topic_records),
+load_time AS (SELECT max("timestamp") AS load_ts FROM {source}),
 fact_rows AS (
-  SELECT {", ".join(c if c != "option" else OPTION_JSON + " AS option" for c in FACT_EVENT_FIELDS)},
-         (SELECT load_ts FROM load_time) AS inserted_at
+  SELECT {fact_cols}, (SELECT load_ts FROM load_time) AS inserted_at
   FROM batch_views
+)"""
+
+
+# User-agent labels of a CTE named ``agents`` (column user_agent): the lowest
+# matching rule of each target, Other when none matches.
+AGENT_LABELS_CTE = """
+_agent_rule AS (
+  SELECT a.user_agent, r.target, arg_min(r.label, r.rule_id) AS label
+  FROM agents a JOIN ua_rules r ON regexp_matches(a.user_agent, r.pattern)
+  GROUP BY a.user_agent, r.target
+),
+agent_labels AS (
+  SELECT a.user_agent, coalesce(b.label, 'Other') AS browser, coalesce(o.label, 'Other') AS os
+  FROM agents a
+  LEFT JOIN _agent_rule b ON b.user_agent = a.user_agent AND b.target = 'browser'
+  LEFT JOIN _agent_rule o ON o.user_agent = a.user_agent AND o.target = 'os'
+)"""
+
+DIM_USER_AGENT_CTE = (
+    "agents AS (SELECT DISTINCT user_agent FROM batch_views WHERE user_agent IS NOT NULL),"
+    + AGENT_LABELS_CTE
 )
-"""
+
+FACT_COLUMN_LIST = ", ".join(FACT_EVENT_FIELDS + ["inserted_at"])
 
 
-def with_views(select: str) -> str:
-    """A full query: the common table expressions, then ``select``."""
-    return f"WITH {VIEWS_CTE}\n{select}"
+def with_views(select: str, *ctes: str, source: str = "topic_records") -> str:
+    """A full query: the common table expressions (plus ``ctes``), then ``select``."""
+    extra = "".join(",\n" + c for c in ctes)
+    return f"WITH {views_cte(source)}{extra}\n{select}"
