@@ -72,7 +72,8 @@ OPTION_JSON = (
 # parsed: one row per record of ``source`` with partition, offset, broker_time,
 # value, the parsed document j, is_object and the 21 event fields.  views:
 # product views.  batch_views: one view per _id (NULL as one value), the lowest
-# (partition, offset).  load_time: the newest broker time, the default load
+# (partition, offset).  stream_views: one view per _id, the first in the order
+# a stream reads one topic file (broker time).  load_time: the newest broker time, the default load
 # time of a batch.  fact_rows: the fact table of the batch.
 def views_cte(source: str = "topic_records") -> str:
     fact_cols = ", ".join(c if c != "option" else OPTION_JSON + " AS option" for c in FACT_EVENT_FIELDS)
@@ -96,6 +97,10 @@ batch_views AS (
   SELECT * FROM views
   QUALIFY row_number() OVER (PARTITION BY _id ORDER BY "partition", "offset") = 1
 ),
+stream_views AS (
+  SELECT * FROM views
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY broker_time, "partition", "offset") = 1
+),
 load_time AS (SELECT max("timestamp") AS load_ts FROM {source}),
 fact_rows AS (
   SELECT {fact_cols}, (SELECT load_ts FROM load_time) AS inserted_at

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickstar.plans import views_sql as sql
+from clickstar.plans.views_sql import with_views
 from clickstar.functions.parse import is_utf8, payload_text
 from clickstar.session import new_work_dir
 from clickstar.sources.topic import stream_records
@@ -104,6 +106,13 @@ def start_relay(records: DataFrame, target, rejects, checkpoint: str, trigger: s
 RELAY_SCHEMA = "partition int, offset long, key binary, value binary"
 
 
+# Reference result of stream_relay, as DuckDB SQL over the stored tables.
+STREAM_RELAY_SQL = (
+    "SELECT \"partition\", \"offset\", CAST(NULL AS BLOB) AS key, value FROM topic_records "
+    "WHERE try(decode(value)) IS NOT NULL AND json_valid(try(decode(value)))"
+)
+
+
 def stream_relay(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Relay the topic into a file target and return the forwarded records."""
     out = out_dir or new_work_dir(spark, "relay")

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickstar.plans import views_sql as sql
+from clickstar.plans.views_sql import with_views
 from clickstar.functions.parse import parse_records, payload_text
+from clickstar.schema import EVENT_FIELDS
 from clickstar.session import new_work_dir
 from clickstar.sources.topic import stream_records
 from clickstar.streaming.runner import AVAILABLE_NOW, run_until_caught_up, with_trigger
@@ -50,6 +53,10 @@ def tap_raw(spark: SparkSession, folder: str, out_dir: str | None = None) -> Dat
     return _capture(spark, raw_payloads(stream_records(spark, folder)), "tap-raw", out_dir)
 
 
+# Reference result of tap_parsed, as DuckDB SQL over the stored tables.
+TAP_PARSED_SQL = with_views('SELECT "partition", "offset", ' + ", ".join(EVENT_FIELDS) + " FROM parsed")
+
+
 def tap_parsed(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Stream every topic record parsed into the event fields, and return what the tap saw."""
     return _capture(spark, parsed_payloads(stream_records(spark, folder)), "tap-parsed", out_dir)
