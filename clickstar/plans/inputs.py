@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickstar.functions.user_agents import Rule, load_rules
 from clickstar.operators import dimensions, events
 from clickstar.sources.tables import read_table
-from clickstar.sources.topic import read_records
+from clickstar.sources.topic import read_records, spread
 
 RULES_TABLE = "ua_rules"
 
@@ -26,7 +26,7 @@ class Inputs:
 
     @cached_property
     def records(self) -> DataFrame:
-        return read_records(self.spark, self.folder)
+        return spread(read_records(self.spark, self.folder))
 
     @cached_property
     def rules(self) -> list[Rule]:

@@ -14,6 +14,7 @@ from clickstar.operators import dimensions, events, facts
 from clickstar.operators.merge import merge_by_key
 from clickstar.schema import DIMENSION_KEYS, DIMENSION_ORDER
 from clickstar.sinks.warehouse import FACT_TABLE, Warehouse
+from clickstar.sources.topic import spread
 
 
 def latest_broker_time(records: DataFrame) -> Column:
@@ -73,7 +74,7 @@ def load_batch(
     """
     if warehouse.has_batch(FACT_TABLE, batch_id):
         return False
-    views = events.batch_views(records).persist(StorageLevel.MEMORY_AND_DISK)
+    views = events.batch_views(spread(records)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         batch = StarBatch(views, rules, load_ts)
         for name in DIMENSION_ORDER:

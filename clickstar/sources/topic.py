@@ -55,3 +55,15 @@ def stream_kafka(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
     ``maxOffsetsPerTrigger``.
     """
     return spark.readStream.format("kafka").options(**dict(options)).load()
+
+
+def spread(records: DataFrame) -> DataFrame:
+    """Records of a batch, spread over the session's cores when the input has
+    fewer splits than cores (a small topic file with one row group is read by one
+    task).  Inputs with enough splits, as every large one has, are returned as
+    they are, so no shuffle is added where the scan is already parallel."""
+    spark = records.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if records.isStreaming or records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores)
