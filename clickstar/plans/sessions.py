@@ -16,19 +16,24 @@ from clickstar.plans.views_sql import with_views
 
 # Sessions of the batch's views in plain SQL: a view more than gap seconds after
 # the previous view of its device opens a session.
-_SESSION_CTES = (
-    "timed AS (SELECT device_id, product_id, time_stamp AS t FROM batch_views WHERE device_id IS NOT NULL AND "
-    + sql.usable() + ")",
-    "marked AS (SELECT *, CASE WHEN lag(t) OVER w IS NULL OR t - lag(t) OVER w > 1800 THEN 1 ELSE 0 END AS opens "
-    "FROM timed WINDOW w AS (PARTITION BY device_id ORDER BY t))",
-    "numbered AS (SELECT *, sum(opens) OVER (PARTITION BY device_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM marked)",
-    "session_rows AS (SELECT device_id, sid, min(t) AS t0, max(t) AS t1, count(*) AS n_views, "
-    "count(DISTINCT product_id) AS n_products FROM numbered GROUP BY device_id, sid)",
-    "pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS n_sessions FROM "
-    "(SELECT DISTINCT device_id, sid, product_id FROM numbered WHERE product_id IS NOT NULL) a JOIN "
-    "(SELECT DISTINCT device_id, sid, product_id FROM numbered WHERE product_id IS NOT NULL) b "
-    "ON a.device_id = b.device_id AND a.sid = b.sid AND a.product_id < b.product_id GROUP BY 1, 2 HAVING count(*) >= 2)",
-)
+def session_ctes(views: str = "batch_views") -> tuple[str, ...]:
+    """Common table expressions of the sessions over the view CTE ``views``."""
+    return (
+        f"timed AS (SELECT device_id, product_id, time_stamp AS t FROM {views} WHERE device_id IS NOT NULL AND "
+        + sql.usable() + ")",
+        "marked AS (SELECT *, CASE WHEN lag(t) OVER w IS NULL OR t - lag(t) OVER w > 1800 THEN 1 ELSE 0 END AS opens "
+        "FROM timed WINDOW w AS (PARTITION BY device_id ORDER BY t))",
+        "numbered AS (SELECT *, sum(opens) OVER (PARTITION BY device_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM marked)",
+        "session_rows AS (SELECT device_id, sid, min(t) AS t0, max(t) AS t1, count(*) AS n_views, "
+        "count(DISTINCT product_id) AS n_products FROM numbered GROUP BY device_id, sid)",
+        "pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS n_sessions FROM "
+        "(SELECT DISTINCT device_id, sid, product_id FROM numbered WHERE product_id IS NOT NULL) a JOIN "
+        "(SELECT DISTINCT device_id, sid, product_id FROM numbered WHERE product_id IS NOT NULL) b "
+        "ON a.device_id = b.device_id AND a.sid = b.sid AND a.product_id < b.product_id GROUP BY 1, 2 HAVING count(*) >= 2)",
+    )
+
+
+_SESSION_CTES = session_ctes()
 
 
 def _timed_device_views(inputs: Inputs) -> DataFrame:

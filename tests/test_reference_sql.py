@@ -15,6 +15,7 @@ MODULES = [
     "clickstar.streaming.feeds",
     "clickstar.streaming.relay",
     "clickstar.streaming.taps",
+    "clickstar.streaming.sessions",
 ]
 
 

@@ -100,3 +100,29 @@ def test_relay_forwards_valid_and_rejects_rest(spark, small, scratch):
     assert sorted(rows_of(forwarded.select("partition", "offset", "value"))) == sorted(
         rows_of(src.join(forwarded.select("partition", "offset"), ["partition", "offset"]))
     )
+
+
+def test_stream_sessions_equal_batch_sessions(spark, small, scratch):
+    from clickstar.plans import sessions as batch_sessions
+    from clickstar.streaming.sessions import stream_device_sessions
+
+    folder = _split_topic(small, scratch + "/topic", parts=3)
+    got = stream_device_sessions(
+        spark, folder, out_dir=scratch + "/s", max_files_per_trigger=1, name="topic_records-*.parquet"
+    )
+    want = batch_sessions.device_sessions(spark, small)
+    assert sorted(rows_of(got)) == sorted(rows_of(want))
+
+
+def test_stream_sessions_revise_on_late_views(spark, scratch):
+    from clickstar.streaming.sessions import update_sessions
+
+    # Made-up views: a late view bridges two sessions of device d1.
+    first = spark.createDataFrame([("d1", "p", 0), ("d1", "q", 3400), ("d2", "p", 0)], "device_id string, product_id string, t long")
+    table, _ = update_sessions(None, None, first, 1800)
+    stored = first.withColumn("day", F.floor(F.col("t") / 86400).cast("long")).withColumn("batch", F.lit(0))
+    late = spark.createDataFrame([("d1", "r", 1700)], "device_id string, product_id string, t long")
+    table2, revised = update_sessions(table, stored, late, 1800)
+    rows = sorted((r["device_id"], r["n_views"], r["n_products"]) for r in table2.collect())
+    assert rows == [("d1", 3, 3), ("d2", 1, 1)]
+    assert [(r["device_id"], r["n_views"]) for r in revised.collect()] == [("d1", 3)]
