@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from clickstar.session import materialize
+
 # Width of the time chunks that bound each sort group of one device.
 CHUNK_S = 3600
 
@@ -86,16 +88,18 @@ def co_viewed_pairs(assigned: DataFrame, min_sessions: int = 2, split: int = SPL
     is cut into ``k`` hash blocks and block pair (i, j), i <= j, is joined in its
     own task, so a crawler's long session is spread over k(k+1)/2 tasks.
     """
-    sp = assigned.where(F.col("product_id").isNotNull()).select(
-        "device_id", "session_start", "product_id"
-    ).distinct()
+    sp = materialize(
+        assigned.where(F.col("product_id").isNotNull()).select("device_id", "session_start", "product_id").distinct()
+    )
     frequent = sp.groupBy("product_id").agg(F.count(F.lit(1)).alias("_ns")).where(F.col("_ns") >= min_sessions)
-    sp = sp.join(frequent.select("product_id"), "product_id", "left_semi")
+    sp = materialize(sp.join(frequent.select("product_id"), "product_id", "left_semi"))
     session = ["device_id", "session_start"]
     sizes = sp.groupBy(*session).agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") >= 2)
     blocks = sizes.withColumn("_k", F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(split))).cast("int"))
-    sp = sp.join(blocks.select(*session, "_k"), session).withColumn(
-        "_blk", F.pmod(F.xxhash64("product_id"), F.col("_k")).cast("int")
+    sp = materialize(
+        sp.join(blocks.select(*session, "_k"), session).withColumn(
+            "_blk", F.pmod(F.xxhash64("product_id"), F.col("_k")).cast("int")
+        )
     )
     left = sp.select(
         *session, F.col("product_id").alias("_a"), F.col("_blk").alias("_i"),
@@ -127,10 +131,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     shortens long chains; it stops when no label changes.  Every round is a few
     shuffles, and its result is checkpointed to cut the lineage.
     """
-    both = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
-        edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))
-    ).checkpoint()
-    labels = both.select(F.col("u").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
+    both = materialize(
+        edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
+            edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))
+        )
+    )
+    labels = materialize(both.select(F.col("u").alias("node")).distinct().withColumn("label", F.col("node")))
     for _ in range(max_rounds):
         from_neighbours = both.join(labels.withColumnRenamed("node", "u"), "u").groupBy(
             F.col("v").alias("node")
@@ -141,7 +147,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         jumped = lowered.alias("x").join(
             lowered.select(F.col("node").alias("label"), F.col("label").alias("l2")), "label", "left"
         ).select("node", F.least(F.col("label"), F.coalesce("l2", "label")).alias("label"))
-        new_labels = jumped.checkpoint()
+        new_labels = materialize(jumped)
         changed = new_labels.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") != F.col("old")
         ).limit(1).count()

@@ -37,8 +37,7 @@ def approx_heavy_hitter_products(spark: SparkSession, folder: str, share: float
     at or above the share and, for k >= 1000, none more than 0.001 * N below it.
     """
     views = Inputs(spark, folder).views(fields=["product_id"])
-    n = views.agg(F.count(F.lit(1))).scalar()
-    summary = heavy_hitter_summary(views, "product_id", k)
+    summary, n = heavy_hitter_summary(views, "product_id", k)
     threshold = F.lit(share) * n - n / F.lit(k + 1)
     return summary.where(F.col("count") >= threshold).select(
         "product_id", F.col("count").cast("long").alias("n_views_est")

@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 from clickstar.functions import epochs
 from clickstar.functions.parse import parse_records
 from clickstar.functions.urls import referrer_domain
+from clickstar.functions.user_agents import browser
 from clickstar.operators import dimensions
 from clickstar.operators.events import first_per_key
 from clickstar.plans.inputs import Inputs
@@ -179,12 +180,11 @@ def referrer_product_flows(spark: SparkSession, folder: str) -> DataFrame:
 def _with_bot_flag(inputs: Inputs, views: DataFrame) -> DataFrame:
     """Views with ``is_bot``: their agent's browser label is Bot.
 
-    The labels come from the distinct agents of the same views; the join is on
-    the agent text, and the adaptive planner broadcasts the agents when their
-    measured size allows it (skewed agents are split otherwise)."""
-    agents = inputs.agents(views.select("user_agent"))
-    bots = agents.where(F.col("browser") == F.lit(BOT_LABEL)).select("user_agent", F.lit(True).alias("is_bot"))
-    return views.join(bots, on="user_agent", how="left").withColumn("is_bot", F.coalesce(F.col("is_bot"), F.lit(False)))
+    The label is an expression of the agent text alone, so it is evaluated on
+    the rows at hand (after any pre-aggregation) without a second pass over the
+    topic or a join."""
+    label = browser(F.col("user_agent"), inputs.rules)
+    return views.withColumn("is_bot", F.coalesce(label == F.lit(BOT_LABEL), F.lit(False)))
 
 
 # Reference result of store_daily_kpis, as DuckDB SQL over the stored tables.
@@ -412,19 +412,16 @@ NEW_PRODUCTS_FIRST_SEEN_SQL = with_views(
 
 def new_products_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     """Products viewed in the topic that the stored product dimension lacks,
-    with their url, views and first usable view instant."""
+    with their url, views and first usable view instant (one aggregation)."""
     inputs = Inputs(spark, folder)
-    views = inputs.views(fields=["product_id", "current_url", "time_stamp"])
-    dim = dimensions.dim_product(views)
-    stats = views.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("n_views"), F.min(epochs.instant(F.col("time_stamp"))).alias("first_seen")
+    views = inputs.views(fields=["_id", "product_id", "current_url", "time_stamp"])
+    per_product = views.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.max_by(F.col("current_url"), F.struct("time_stamp", "_id")).alias("url"),
+        F.count(F.lit(1)).alias("n_views"),
+        F.min(epochs.instant(F.col("time_stamp"))).alias("first_seen"),
     )
     stored = inputs.table("dw_dim_product").select("product_id")
-    return (
-        dim.join(stored, "product_id", "left_anti")
-        .join(stats, "product_id")
-        .select("product_id", "url", "n_views", "first_seen")
-    )
+    return per_product.join(stored, "product_id", "left_anti").select("product_id", "url", "n_views", "first_seen")
 
 
 # Reference result of product_url_changes, as DuckDB SQL over the stored tables.

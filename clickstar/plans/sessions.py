@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from clickstar.functions import epochs
 from clickstar.operators import sessions as ops
 from clickstar.plans.inputs import Inputs
+from clickstar.session import materialize
 from clickstar.plans import views_sql as sql
 from clickstar.plans.views_sql import with_views
 
@@ -36,12 +37,20 @@ def session_ctes(views: str = "batch_views") -> tuple[str, ...]:
 _SESSION_CTES = session_ctes()
 
 
-def _timed_device_views(inputs: Inputs) -> DataFrame:
+def _device_views(inputs: Inputs) -> DataFrame:
+    """Views with a device: (device_id, product_id, time_stamp), written once
+    because every session job reads them more than once."""
     views = inputs.views(fields=["device_id", "product_id", "time_stamp"])
+    return materialize(views.where(F.col("device_id").isNotNull()).select("device_id", "product_id", "time_stamp"))
+
+
+def _timed(device_views: DataFrame) -> DataFrame:
     ts = F.col("time_stamp")
-    return views.where(F.col("device_id").isNotNull() & epochs.usable(ts)).select(
-        "device_id", "product_id", ts.alias("t")
-    )
+    return device_views.where(epochs.usable(ts)).select("device_id", "product_id", ts.alias("t"))
+
+
+def _timed_device_views(inputs: Inputs) -> DataFrame:
+    return _timed(_device_views(inputs))
 
 
 # Reference result of device_sessions, as DuckDB SQL over the stored tables.
@@ -100,8 +109,7 @@ DEVICE_ACTIVITY_SUMMARY_SQL = with_views(
 
 def device_activity_summary(spark: SparkSession, folder: str, gap_s: int = 1800) -> DataFrame:
     """Per device: views, distinct products, first and last usable view, sessions."""
-    inputs = Inputs(spark, folder)
-    views = inputs.views(fields=["device_id", "product_id", "time_stamp"]).where(F.col("device_id").isNotNull())
+    views = _device_views(Inputs(spark, folder))
     instant = epochs.instant(F.col("time_stamp"))
     stats = views.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("n_views"),
@@ -109,7 +117,7 @@ def device_activity_summary(spark: SparkSession, folder: str, gap_s: int = 1800)
         F.min(instant).alias("first_view"),
         F.max(instant).alias("last_view"),
     )
-    per_device = ops.sessions(ops.assign_sessions(_timed_device_views(inputs), gap_s)).groupBy("device_id").agg(
+    per_device = ops.sessions(ops.assign_sessions(_timed(views), gap_s)).groupBy("device_id").agg(
         F.count(F.lit(1)).alias("n_sessions")
     )
     return stats.join(per_device, "device_id", "left").select(

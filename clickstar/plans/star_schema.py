@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickstar.plans.inputs import Inputs
 from clickstar.plans.star import StarBatch, latest_broker_time
+from clickstar.session import materialize
 
 
 def star_schema(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
@@ -14,7 +15,8 @@ def star_schema(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
     (table_name, row_text) with the row as JSON text in table column order."""
     inputs = Inputs(spark, folder)
     load_ts = latest_broker_time(inputs.records) if load_ts is None else load_ts
-    tables = StarBatch(inputs.views(), inputs.rules, load_ts).tables()
+    # The five tables share the batch's views: compute and write them once.
+    tables = StarBatch(materialize(inputs.views()), inputs.rules, load_ts).tables()
     out = None
     for name, df in tables.items():
         rows = df.select(

@@ -43,7 +43,9 @@ def test_heavy_hitters_with_few_counters(spark, medium):
 
     n = views.where(F.col("product_id").isNotNull()).count()
     exact = {r[0]: r[1] for r in views.where(F.col("product_id").isNotNull()).groupBy("product_id").count().collect()}
-    for p, c in heavy_hitter_summary(views, "product_id", 5).collect():
+    summary, total = heavy_hitter_summary(views, "product_id", 5)
+    assert views.select(total).first()[0] == views.count()
+    for p, c in summary.collect():
         assert exact[p] - n / 6 <= c <= exact[p]
 
 
