@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from clickstar.functions.user_agents import Rule
 from clickstar.operators import dimensions, events, facts
-from clickstar.operators.merge import merge_by_key
-from clickstar.schema import DIMENSION_KEYS, DIMENSION_ORDER
+from clickstar.schema import DIMENSION_ORDER
 from clickstar.sinks.warehouse import FACT_TABLE, Warehouse
 from clickstar.sources.topic import spread
 
@@ -58,19 +57,26 @@ class StarBatch:
         return out
 
 
+# Fold a dimension's deltas into a complete version after this many batches.
+COMPACT_EVERY = 16
+
+
 def load_batch(
     warehouse: Warehouse,
     records: DataFrame,
     rules: list[Rule],
     batch_id: int,
     load_ts=None,
+    compact_every: int = COMPACT_EVERY,
 ) -> bool:
     """Load one batch of topic records: merge the four dimensions, then append
     the facts.  Returns False when the batch was already committed (a replay),
     in which case nothing is written.
 
-    The views are computed once and kept for the five writes.  A dimension whose
-    batch brings no rows is not rewritten.
+    The views are computed once and kept for the five writes.  Each dimension
+    merge stores only the batch's own rows (a delta, whose keys then override
+    the stored rows); a dimension whose batch brings no rows writes nothing, and
+    every ``compact_every`` deltas are folded into a complete version.
     """
     if warehouse.has_batch(FACT_TABLE, batch_id):
         return False
@@ -81,10 +87,9 @@ def load_batch(
             updates = batch.dimension(name).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 if not updates.isEmpty():
-                    merged = merge_by_key(
-                        warehouse.dimension(name, before=batch_id), updates, DIMENSION_KEYS[name]
-                    )
-                    warehouse.write_dimension(name, merged, batch_id)
+                    warehouse.write_dimension_delta(name, updates, batch_id)
+                    if warehouse.deltas_since_full(name) >= compact_every:
+                        warehouse.compact(name, batch_id)
             finally:
                 updates.unpersist()
         warehouse.write_facts(batch.fact_views, batch_id)

@@ -2,15 +2,20 @@
 
 Layout under ``root``::
 
-    <dimension>/batch=<n>/   complete merged dimension after load batch n
-    fact_views/batch=<n>/    fact rows appended by load batch n
-    load_batches/batch=<n>/  commit records of load batch n
+    <dimension>/full/batch=<n>/   the complete dimension as of load batch n
+    <dimension>/delta/batch=<n>/  only the rows load batch n merged in
+    fact_views/batch=<n>/         fact rows appended by load batch n
+    load_batches/batch=<n>/       commit records of load batch n
 
 A folder counts once Spark's job commit has written its ``_SUCCESS`` marker.
 Every write of batch ``n`` overwrites that batch's folder, so replaying a batch
 (after a crash, or a stream restarting from its checkpoint) changes nothing.
-A dimension of batch ``n`` is merged from the newest complete version before
-``n``; before the first load, the warehouse reads its seed tables.
+
+Dimensions are log-structured: a load batch writes only its own rows, so its
+cost does not grow with the dimension.  Reading a dimension takes the newest
+complete version (or the seed table) and, per key, the row of the newest delta
+after it.  :meth:`Warehouse.compact` folds the deltas into a new complete
+version.
 """
 
 from __future__ import annotations
@@ -18,6 +23,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickstar.schema import DIMENSION_COLUMNS, DIMENSION_KEYS, FACT_COLUMNS
 from clickstar.sinks import files
@@ -52,6 +58,7 @@ class Warehouse:
         return f"{self._table_dir(name)}/batch={batch_id}"
 
     def committed_batches(self, name: str) -> list[int]:
+        """Batch ids with a complete folder under ``<root>/<name>``."""
         out = []
         for d in files.list_dirs(self.spark, self._table_dir(name)):
             if d.startswith("batch=") and files.exists(
@@ -64,16 +71,41 @@ class Warehouse:
         return files.exists(self.spark, self._batch_dir(name, batch_id) + "/_SUCCESS")
 
     # -- reads ----------------------------------------------------------------
+    def _versions(self, name: str, before: int | None) -> tuple[int | None, list[int]]:
+        """(newest complete version, later deltas), all below ``before``."""
+        below = lambda b: before is None or b < before
+        full = [b for b in self.committed_batches(f"{name}/full") if below(b)]
+        base = full[-1] if full else None
+        deltas = [b for b in self.committed_batches(f"{name}/delta") if below(b) and (base is None or b > base)]
+        return base, deltas
+
     def dimension(self, name: str, before: int | None = None) -> DataFrame:
-        """The dimension as of the newest complete version (below ``before``)."""
-        versions = [b for b in self.committed_batches(name) if before is None or b < before]
-        if versions:
-            return self.spark.read.parquet(self._batch_dir(name, versions[-1])).select(
-                *DIMENSION_COLUMNS[name]
-            )
-        if self.seed is None:
+        """The dimension as of the newest batch (below ``before``)."""
+        columns = DIMENSION_COLUMNS[name]
+        base_id, deltas = self._versions(name, before)
+        if base_id is not None:
+            base = self.spark.read.parquet(self._batch_dir(f"{name}/full", base_id)).select(*columns)
+        elif self.seed is not None:
+            base = self.seed.read(self.spark, name).select(*columns)
+        else:
             raise ValueError(f"warehouse has no {name} and no seed")
-        return self.seed.read(self.spark, name).select(*DIMENSION_COLUMNS[name])
+        if not deltas:
+            return base
+        versions = base.withColumn("_v", F.lit(-1).cast("long"))
+        for b in deltas:
+            delta = self.spark.read.parquet(self._batch_dir(f"{name}/delta", b)).select(*columns)
+            versions = versions.unionByName(delta.withColumn("_v", F.lit(b).cast("long")))
+        keys = DIMENSION_KEYS[name]
+        others = [c for c in columns if c not in keys]
+        return (
+            versions.groupBy(*keys)
+            .agg(F.max_by(F.struct(*others), F.col("_v")).alias("_r"))
+            .select(*keys, *[F.col("_r." + c).alias(c) for c in others])
+            .select(*columns)
+        )
+
+    def deltas_since_full(self, name: str) -> int:
+        return len(self._versions(name, None)[1])
 
     def facts(self) -> DataFrame:
         """Seed facts plus the facts of every committed batch."""
@@ -95,10 +127,22 @@ class Warehouse:
 
     # -- writes ---------------------------------------------------------------
     def write_dimension(self, name: str, merged: DataFrame, batch_id: int) -> None:
+        """Store a complete dimension as the version of ``batch_id``."""
         merged.select(*DIMENSION_COLUMNS[name]).write.mode("overwrite").parquet(
-            self._batch_dir(name, batch_id)
+            self._batch_dir(f"{name}/full", batch_id)
         )
 
+    def write_dimension_delta(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows ``batch_id`` merges into a dimension (unique keys)."""
+        rows.select(*DIMENSION_COLUMNS[name]).write.mode("overwrite").parquet(
+            self._batch_dir(f"{name}/delta", batch_id)
+        )
+
+    def compact(self, name: str, batch_id: int) -> None:
+        """Fold every delta up to ``batch_id`` into a complete version."""
+        merged = self.dimension(name, before=batch_id + 1)
+        self.write_dimension(name, merged, batch_id)
+
     def write_facts(self, facts: DataFrame, batch_id: int) -> None:
         facts.select(*FACT_COLUMNS).write.mode("overwrite").parquet(
             self._batch_dir(FACT_TABLE, batch_id)

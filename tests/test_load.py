@@ -81,3 +81,22 @@ def test_results_do_not_depend_on_time_zone(spark, small):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert before == after
+
+
+def test_deltas_and_compaction_agree(spark, small, scratch):
+    inputs = Inputs(spark, small)
+    records = inputs.records
+    parts = [records.where(F.col("offset") % 3 == i) for i in range(3)]
+    # One warehouse folds every delta at once, the other keeps them all.
+    eager = Warehouse(spark, scratch + "/eager", Seed(small))
+    lazy = Warehouse(spark, scratch + "/lazy", Seed(small))
+    for i, part in enumerate(parts):
+        load_batch(eager, part, inputs.rules, i, LOAD_TS, compact_every=1)
+        load_batch(lazy, part, inputs.rules, i, LOAD_TS, compact_every=100)
+    for name in DIMENSION_ORDER:
+        assert sorted(rows_of(eager.dimension(name))) == sorted(rows_of(lazy.dimension(name)))
+    one = Warehouse(spark, scratch + "/one", Seed(small))
+    load_batch(one, records, inputs.rules, 0, LOAD_TS)
+    # Dimensions whose rows do not depend on batch order agree with a one-batch load.
+    for name in ("dim_time", "dim_referrer", "dim_user_agent"):
+        assert sorted(rows_of(one.dimension(name))) == sorted(rows_of(lazy.dimension(name)))
