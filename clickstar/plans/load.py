@@ -257,18 +257,25 @@ FACT_VIEWS_PARTITIONED_EXPORT_SQL = with_views(
 )
 
 
+# Largest number of rows in one exported file.
+MAX_ROWS_PER_FILE = 1_000_000
+
+
 def fact_views_partitioned_export(
     spark: SparkSession, folder: str, load_ts=None, out_dir: str | None = None
 ) -> DataFrame:
     """Write the batch's fact rows as Parquet partitioned by UTC event day and
     return them as read back (the 15 fact columns plus ``event_date``).  A re-run
-    overwrites the folder."""
+    overwrites the folder.
+
+    Rows are not shuffled by day (a day can hold a large share of the data):
+    each task writes the days it holds, files capped at ``MAX_ROWS_PER_FILE``."""
     facts_df = fact_views_build(spark, folder, load_ts)
     out = out_dir or new_work_dir(spark, "fact-export")
     (
         facts_df.withColumn("event_date", epochs.utc_date(F.col("time_stamp")))
-        .repartition("event_date")
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", str(MAX_ROWS_PER_FILE))
         .partitionBy("event_date")
         .parquet(out)
     )

@@ -16,8 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickstar.plans import views_sql as sql
-from clickstar.plans.views_sql import with_views
 from clickstar.functions.parse import is_utf8, payload_text
 from clickstar.session import new_work_dir
 from clickstar.sources.topic import stream_records

@@ -3,8 +3,6 @@
 import itertools
 from collections import Counter, defaultdict
 
-from pyspark.sql import functions as F
-
 from clickstar.operators import sessions as ops
 
 
