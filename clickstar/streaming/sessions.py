@@ -42,6 +42,7 @@ from clickstar.streaming.runner import (
 )
 
 DAY = 86400
+VIEW_STORE_SCHEMA = "device_id string, product_id string, t long, day long, batch long"
 SESSION_SCHEMA = "device_id string, session_start timestamp, session_end timestamp, n_views long, n_products long"
 
 
@@ -117,12 +118,12 @@ class SessionStore:
         root = f"{self.root}/views"
         if not files.exists(self.spark, root):
             return None
-        stored = self.spark.read.parquet(root)
+        stored = self.spark.read.schema(VIEW_STORE_SCHEMA).parquet(root)
         return stored.where(F.col("batch") < F.lit(before))
 
     def write(self, batch_id: int, new_views: DataFrame, table: DataFrame, revised: DataFrame) -> None:
         (
-            new_views.withColumn("day", _day(F.col("t"))).withColumn("batch", F.lit(batch_id))
+            new_views.withColumn("day", _day(F.col("t"))).withColumn("batch", F.lit(batch_id).cast("long"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("day", "batch").parquet(f"{self.root}/views")
         )
@@ -142,6 +143,8 @@ def start_device_sessions(
     def process(batch: DataFrame, batch_id: int) -> None:
         new = batch.persist()
         try:
+            if new.isEmpty():
+                return
             table, revised = update_sessions(store.sessions(before=batch_id), store.views(before=batch_id), new, gap_s)
             store.write(batch_id, new, table, revised)
         finally:
@@ -155,7 +158,7 @@ def start_device_sessions(
 STREAM_DEVICE_SESSIONS_SQL = with_views(
     "SELECT device_id, make_timestamptz(t0 * 1000000) AS session_start, make_timestamptz(t1 * 1000000) AS session_end, "
     "n_views, n_products FROM session_rows",
-    *session_ctes("stream_views"),
+    *session_ctes("batch_views"),
 )
 
 

@@ -80,7 +80,9 @@ def test_stream_dedup_emits_each_id_once(spark, small, scratch):
 def test_windowed_counts_final_state_over_batches(spark, small, scratch):
     folder = _split_topic(small, scratch + "/topic")
     out = scratch + "/w"
-    counts = feeds.windowed_view_counts(stream_records(spark, folder, name="topic_records-*.parquet", max_files_per_trigger=1))
+    records = stream_records(spark, folder, name="topic_records-*.parquet", max_files_per_trigger=1)
+    run_until_caught_up(feeds.start_unique_views(records, out + "/views", AVAILABLE_NOW))
+    counts = feeds.windowed_view_counts(feeds.read_unique_views(spark, out + "/views", max_files_per_trigger=1))
     run_until_caught_up(feeds._start_update_sink(counts, out, AVAILABLE_NOW))
     from clickstar.streaming.runner import latest_per_key, read_batch_outputs
     final = latest_per_key(read_batch_outputs(spark, out + "/updates"), ["window_start"])
