@@ -37,13 +37,9 @@ def test_matches_reference(spark, small, module, job, const):
     assert_same(getattr(m, job)(spark, small), small, getattr(m, const))
 
 
-@pytest.mark.parametrize(
-    "module,job,const",
-    [c for c in CASES if c[1] in {"fact_views_build", "dim_product_build", "dim_user_agent_build", "type_mismatch_audit",
-                                  "malformed_payload_quarantine", "load_batch_metrics", "device_sessions",
-                                  "fact_dedup_compaction", "option_value_views", "star_load_batch"}],
-    ids=lambda c: c if isinstance(c, str) else None,
-)
+@pytest.mark.parametrize("module,job,const", CASES, ids=[c[1] for c in CASES])
 def test_matches_reference_on_odd_tables(spark, odd, module, job, const):
+    """The same over the small tables with NULLs, repeated rows and keys, and a
+    topic file out of offset order."""
     m = importlib.import_module(module)
     assert_same(getattr(m, job)(spark, odd), odd, getattr(m, const))
