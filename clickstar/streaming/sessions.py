@@ -1,4 +1,4 @@
-"""Streaming device sessions, revised when late views arrive.
+"""Streaming device sessions, emitted as they close and revised when late views arrive.
 
 The stream keeps every event id once (state store), and each micro-batch
 hands its new views to :func:`update_sessions`:
@@ -9,14 +9,19 @@ hands its new views to :func:`update_sessions`:
 2. the views of the affected sessions (read from the view store, partitioned
    by event day so only the days involved are read) plus the new views are
    sessionised again;
-3. the session table drops the affected sessions and takes the recomputed
-   ones, and the recomputed sessions are emitted as revisions.
+3. the affected sessions are replaced by the recomputed ones.
+
+Sessions are stored partitioned by the day they end.  A session a new view can
+touch ends at most ``gap_s`` before that view, so a batch reads and rewrites
+only the days from its earliest view (or the previous event-time high mark)
+on, never the whole history.  A session closes once the greatest event time
+seen passes its end by more than ``gap_s``; each batch emits the sessions that
+closed in it, and the closed sessions a late view changed, as revisions.
 
 Matching views and sessions by device and time is an equi-join on (device,
-day bucket) plus the time condition, so a device's history is never gathered
-in one task.  Each batch writes its views, its session table and its
-revisions to folders named by the batch id, so a replayed batch replaces its
-own output.
+day) plus the time condition, so a device's history is never gathered in one
+task.  Every batch writes to folders named by its batch id, so a replayed batch
+replaces its own output.
 """
 
 from __future__ import annotations
@@ -87,32 +92,55 @@ def views_of(stored_views: DataFrame, spans: DataFrame) -> DataFrame:
 
 def update_sessions(
     current: DataFrame | None, stored_views: DataFrame | None, new_views: DataFrame, gap_s: int
-) -> tuple[DataFrame, DataFrame]:
-    """(session table after the batch, sessions the batch created or changed)."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(sessions after the batch, sessions it created or changed, the stored
+    sessions those replaced as (device_id, s0, s1)) over the sessions given."""
     if current is None or stored_views is None:
         fresh = ops.sessions(ops.assign_sessions(new_views, gap_s))
-        return fresh, fresh
+        return fresh, fresh, new_views.sparkSession.createDataFrame([], "device_id string, s0 long, s1 long")
     affected = affected_sessions(current, new_views, gap_s)
     region = views_of(stored_views, affected).unionByName(new_views.select("device_id", "product_id", "t"))
     revised = ops.sessions(ops.assign_sessions(region, gap_s))
     kept = _epoch_sessions(current).join(affected, ["device_id", "s0", "s1"], "left_anti").select("device_id", "s0")
     unchanged = current.withColumn("s0", F.unix_seconds("session_start")).join(kept, ["device_id", "s0"], "left_semi").drop("s0")
-    return unchanged.unionByName(revised), revised
+    return unchanged.unionByName(revised), revised, affected
 
 
 class SessionStore:
-    """Views, session tables and revisions of one streaming sessioniser under ``root``."""
+    """Views, sessions by end day, emitted sessions and the event-time high mark
+    of one streaming sessioniser, under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def _latest(self, name: str, before: int) -> str | None:
-        dirs = [d for d in committed_batch_dirs(self.spark, f"{self.root}/{name}") if int(d.rsplit("=", 1)[1]) < before]
-        return max(dirs, key=lambda d: int(d.rsplit("=", 1)[1])) if dirs else None
+    def _versions(self, folder: str, before: int) -> list[tuple[int, str]]:
+        return sorted(
+            (int(d.rsplit("=", 1)[1]), d) for d in committed_batch_dirs(self.spark, folder)
+            if int(d.rsplit("=", 1)[1]) < before
+        )
 
-    def sessions(self, before: int | None = None) -> DataFrame | None:
-        path = self._latest("sessions", before if before is not None else 2**62)
-        return self.spark.read.parquet(path) if path else None
+    def session_days(self) -> list[int]:
+        return sorted(int(d.split("=", 1)[1]) for d in files.list_dirs(self.spark, f"{self.root}/sessions") if d.startswith("end_day="))
+
+    def sessions(self, before: int | None = None, from_day: int | None = None) -> DataFrame | None:
+        """The newest version of every end-day partition (from ``from_day`` on)."""
+        before = 2**62 if before is None else before
+        paths = []
+        for day in self.session_days():
+            if from_day is not None and day < from_day:
+                continue
+            versions = self._versions(f"{self.root}/sessions/end_day={day}", before)
+            if versions:
+                paths.append(versions[-1][1])
+        if not paths:
+            return None
+        return self.spark.read.schema(SESSION_SCHEMA).parquet(*paths)
+
+    def high_mark(self, before: int) -> int | None:
+        versions = self._versions(f"{self.root}/progress", before)
+        if not versions:
+            return None
+        return self.spark.read.parquet(versions[-1][1]).first()["max_t"]
 
     def views(self, before: int) -> DataFrame | None:
         root = f"{self.root}/views"
@@ -121,14 +149,72 @@ class SessionStore:
         stored = self.spark.read.schema(VIEW_STORE_SCHEMA).parquet(root)
         return stored.where(F.col("batch") < F.lit(before))
 
-    def write(self, batch_id: int, new_views: DataFrame, table: DataFrame, revised: DataFrame) -> None:
+    def write_views(self, batch_id: int, new_views: DataFrame) -> None:
         (
             new_views.withColumn("day", _day(F.col("t"))).withColumn("batch", F.lit(batch_id).cast("long"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("day", "batch").parquet(f"{self.root}/views")
         )
-        revised.write.mode("overwrite").parquet(batch_dir(f"{self.root}/revisions", batch_id))
-        table.write.mode("overwrite").parquet(batch_dir(f"{self.root}/sessions", batch_id))
+
+    def write_sessions(self, batch_id: int, table: DataFrame, days: list[int]) -> None:
+        """A new version of each end-day partition in ``days`` (empty ones too)."""
+        dated = table.withColumn("_end_day", _day(F.unix_seconds("session_end")))
+        for day in days:
+            dated.where(F.col("_end_day") == F.lit(day)).drop("_end_day").write.mode("overwrite").parquet(
+                batch_dir(f"{self.root}/sessions/end_day={day}", batch_id)
+            )
+
+    def write_progress(self, batch_id: int, emitted: DataFrame, max_t: int) -> None:
+        emitted.write.mode("overwrite").parquet(batch_dir(f"{self.root}/emitted", batch_id))
+        self.spark.createDataFrame([(max_t,)], "max_t long").write.mode("overwrite").parquet(
+            batch_dir(f"{self.root}/progress", batch_id)
+        )
+
+    def emitted(self) -> DataFrame:
+        dirs = committed_batch_dirs(self.spark, f"{self.root}/emitted")
+        if not dirs:
+            return self.spark.createDataFrame([], SESSION_SCHEMA + ", status string, batch long")
+        return self.spark.read.option("basePath", f"{self.root}/emitted").parquet(*dirs)
+
+
+def process_batch(store: SessionStore, new: DataFrame, batch_id: int, gap_s: int) -> None:
+    """Fold one micro-batch of views (device_id, product_id, t) into ``store``."""
+    bounds = new.agg(F.min("t").alias("lo"), F.max("t").alias("hi")).first()
+    if bounds["lo"] is None:
+        return
+    previous_mark = store.high_mark(before=batch_id)
+    mark = bounds["hi"] if previous_mark is None else max(previous_mark, bounds["hi"])
+    earliest = bounds["lo"] if previous_mark is None else min(bounds["lo"], previous_mark)
+    from_day = (earliest - gap_s) // DAY
+    current = store.sessions(before=batch_id, from_day=from_day)
+    table, revised, replaced = update_sessions(current, store.views(before=batch_id), new, gap_s)
+    table = table.persist()
+    try:
+        read_days = [d for d in store.session_days() if d >= from_day]
+        new_days = [r[0] for r in table.select(_day(F.unix_seconds("session_end")).alias("d")).distinct().collect()]
+        closed = F.unix_seconds("session_end") + F.lit(gap_s) < F.lit(mark)
+        was_closed = (
+            F.col("s1") + F.lit(gap_s) < F.lit(previous_mark) if previous_mark is not None else F.lit(False)
+        )
+        reopened = replaced.where(was_closed).select("device_id", "s0", "s1")
+        revised_closed = (
+            revised.where(closed).alias("r")
+            .join(reopened.alias("o"), (F.col("r.device_id") == F.col("o.device_id"))
+                  & (F.col("o.s0") >= F.unix_seconds("r.session_start"))
+                  & (F.col("o.s1") <= F.unix_seconds("r.session_end")), "left_semi")
+            .withColumn("status", F.lit("revised"))
+        )
+        newly_closed = table.where(closed)
+        if previous_mark is not None:
+            newly_closed = newly_closed.where(F.unix_seconds("session_end") + F.lit(gap_s) >= F.lit(previous_mark))
+        emitted = newly_closed.withColumn("status", F.lit("closed")).join(
+            revised_closed.select("device_id", "session_start"), ["device_id", "session_start"], "left_anti"
+        ).unionByName(revised_closed)
+        store.write_views(batch_id, new)
+        store.write_sessions(batch_id, table, sorted(set(read_days) | set(new_days)))
+        store.write_progress(batch_id, emitted, mark)
+    finally:
+        table.unpersist()
 
 
 def start_device_sessions(
@@ -143,10 +229,7 @@ def start_device_sessions(
     def process(batch: DataFrame, batch_id: int) -> None:
         new = batch.persist()
         try:
-            if new.isEmpty():
-                return
-            table, revised = update_sessions(store.sessions(before=batch_id), store.views(before=batch_id), new, gap_s)
-            store.write(batch_id, new, table, revised)
+            process_batch(store, new, batch_id, gap_s)
         finally:
             new.unpersist()
 

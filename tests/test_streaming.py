@@ -121,10 +121,28 @@ def test_stream_sessions_revise_on_late_views(spark, scratch):
 
     # Made-up views: a late view bridges two sessions of device d1.
     first = spark.createDataFrame([("d1", "p", 0), ("d1", "q", 3400), ("d2", "p", 0)], "device_id string, product_id string, t long")
-    table, _ = update_sessions(None, None, first, 1800)
+    table, _, _ = update_sessions(None, None, first, 1800)
     stored = first.withColumn("day", F.floor(F.col("t") / 86400).cast("long")).withColumn("batch", F.lit(0))
     late = spark.createDataFrame([("d1", "r", 1700)], "device_id string, product_id string, t long")
-    table2, revised = update_sessions(table, stored, late, 1800)
+    table2, revised, replaced = update_sessions(table, stored, late, 1800)
+    assert replaced.count() == 2
     rows = sorted((r["device_id"], r["n_views"], r["n_products"]) for r in table2.collect())
     assert rows == [("d1", 3, 3), ("d2", 1, 1)]
     assert [(r["device_id"], r["n_views"]) for r in revised.collect()] == [("d1", 3)]
+
+
+def test_stream_sessions_emit_on_close_and_revise(spark, scratch):
+    from clickstar.streaming.sessions import SessionStore, process_batch
+
+    store = SessionStore(spark, scratch + "/store")
+    schema = "device_id string, product_id string, t long"
+    # Made-up views.  Batch 0: two sessions of d1, the first already closed by
+    # the second; batch 1: time moves on and the second closes; batch 2: a late
+    # view joins them, so the merged session is a revision.
+    process_batch(store, spark.createDataFrame([("d1", "p", 0), ("d1", "q", 3400)], schema), 0, 1800)
+    process_batch(store, spark.createDataFrame([("d2", "p", 90000)], schema), 1, 1800)
+    process_batch(store, spark.createDataFrame([("d1", "r", 1700)], schema), 2, 1800)
+    emitted = sorted((r["batch"], r["device_id"], r["n_views"], r["status"]) for r in store.emitted().collect())
+    assert emitted == [(0, "d1", 1, "closed"), (1, "d1", 1, "closed"), (2, "d1", 3, "revised")]
+    final = sorted((r["device_id"], r["n_views"]) for r in store.sessions().collect())
+    assert final == [("d1", 3), ("d2", 1)]
