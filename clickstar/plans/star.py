@@ -75,8 +75,9 @@ def load_batch(
 
     The views are computed once and kept for the five writes.  Each dimension
     merge stores only the batch's own rows (a delta, whose keys then override
-    the stored rows); a dimension whose batch brings no rows writes nothing, and
-    every ``compact_every`` deltas are folded into a complete version.
+    the stored rows); a dimension whose batch brings no rows writes nothing.
+    Every ``compact_every``-th batch id folds the deltas into complete versions,
+    so no batch has to list the stored versions to decide.
     """
     if warehouse.has_batch(FACT_TABLE, batch_id):
         return False
@@ -88,8 +89,8 @@ def load_batch(
             try:
                 if not updates.isEmpty():
                     warehouse.write_dimension_delta(name, updates, batch_id)
-                    if warehouse.deltas_since_full(name) >= compact_every:
-                        warehouse.compact(name, batch_id)
+                if compact_every and (batch_id + 1) % compact_every == 0:
+                    warehouse.compact(name, batch_id)
             finally:
                 updates.unpersist()
         warehouse.write_facts(batch.fact_views, batch_id)

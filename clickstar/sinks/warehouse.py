@@ -104,9 +104,6 @@ class Warehouse:
             .select(*columns)
         )
 
-    def deltas_since_full(self, name: str) -> int:
-        return len(self._versions(name, None)[1])
-
     def facts(self) -> DataFrame:
         """Seed facts plus the facts of every committed batch."""
         parts = [self._batch_dir(FACT_TABLE, b) for b in self.committed_batches(FACT_TABLE)]
