@@ -100,3 +100,25 @@ def test_deltas_and_compaction_agree(spark, small, scratch):
     # Dimensions whose rows do not depend on batch order agree with a one-batch load.
     for name in ("dim_time", "dim_referrer", "dim_user_agent"):
         assert sorted(rows_of(one.dimension(name))) == sorted(rows_of(lazy.dimension(name)))
+
+
+def test_failure_before_facts_then_replay_equals_clean_run(spark, small, scratch):
+    inputs = Inputs(spark, small)
+
+    class FailingFacts(Warehouse):
+        def write_facts(self, facts, batch_id):
+            raise RuntimeError("lost before the fact write")
+
+    crashed = FailingFacts(spark, scratch + "/crashed", Seed(small))
+    try:
+        load_batch(crashed, inputs.records, inputs.rules, 3, LOAD_TS)
+    except RuntimeError:
+        pass
+    # The restart replays the same batch id against the same folder.
+    restarted = Warehouse(spark, scratch + "/crashed", Seed(small))
+    assert load_batch(restarted, inputs.records, inputs.rules, 3, LOAD_TS)
+    clean = Warehouse(spark, scratch + "/clean", Seed(small))
+    load_batch(clean, inputs.records, inputs.rules, 3, LOAD_TS)
+    for name in DIMENSION_ORDER:
+        assert sorted(rows_of(restarted.dimension(name))) == sorted(rows_of(clean.dimension(name)))
+    assert sorted(rows_of(restarted.facts())) == sorted(rows_of(clean.facts()))
