@@ -51,6 +51,7 @@ def test_options_json(spark):
 
 def test_rules_first_match_wins(spark, small):
     rules = load_rules(read_table(spark, small, "ua_rules"))
+    # Agent strings written for the test in the shape of common browsers.
     agents = [
         "Mozilla/5.0 (Windows NT 10.0; Win64; x64) AppleWebKit/537.36 (KHTML, like Gecko) Chrome/120.0.0.0 Safari/537.36 Edg/120.0.0.0",
         "Mozilla/5.0 (Linux; Android 14; Pixel 8) AppleWebKit/537.36 (KHTML, like Gecko) Chrome/120.0.0.0 Mobile Safari/537.36",
