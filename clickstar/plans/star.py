@@ -57,7 +57,7 @@ class StarBatch:
         return out
 
 
-# Fold a dimension's deltas into a complete version after this many batches.
+# Batch ids at multiples of this fold the dimension deltas into complete versions.
 COMPACT_EVERY = 16
 
 
