@@ -146,3 +146,19 @@ def test_stream_sessions_emit_on_close_and_revise(spark, scratch):
     assert emitted == [(0, "d1", 1, "closed"), (1, "d1", 1, "closed"), (2, "d1", 3, "revised")]
     final = sorted((r["device_id"], r["n_views"]) for r in store.sessions().collect())
     assert final == [("d1", 3), ("d2", 1)]
+
+
+def test_feeds_run_on_rocksdb_state(spark, small, scratch):
+    from clickstar.session import STATE_STORE_CONF, use_rocksdb_state
+
+    old = spark.conf.get(STATE_STORE_CONF, None)
+    try:
+        spark.conf.unset(STATE_STORE_CONF)
+        use_rocksdb_state(spark)
+        got = feeds.stream_dedup_exactly_once(spark, small, out_dir=scratch + "/feed")
+        assert got.count() == load.fact_views_build(spark, small).count()
+    finally:
+        if old:
+            spark.conf.set(STATE_STORE_CONF, old)
+        else:
+            spark.conf.unset(STATE_STORE_CONF)
