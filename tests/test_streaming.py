@@ -162,3 +162,23 @@ def test_feeds_run_on_rocksdb_state(spark, small, scratch):
             spark.conf.set(STATE_STORE_CONF, old)
         else:
             spark.conf.unset(STATE_STORE_CONF)
+
+
+def test_trending_lists_per_batch(spark, small, scratch):
+    from clickstar.streaming.runner import read_batch_outputs
+
+    folder = _split_topic(small, scratch + "/topic", parts=3)
+    out = scratch + "/trend"
+    records = stream_records(spark, folder, name="topic_records-*.parquet", max_files_per_trigger=1)
+    run_until_caught_up(feeds.start_unique_views(records, out + "/views", AVAILABLE_NOW))
+    counts = feeds.sliding_product_counts(feeds.read_unique_views(spark, out + "/views", max_files_per_trigger=1))
+    run_until_caught_up(feeds.start_trending(counts, out, 3, AVAILABLE_NOW))
+    lists = read_batch_outputs(spark, out + "/lists")
+    assert lists.select("batch").distinct().count() >= 2
+    # The last list emitted for each window is that window's final top 3.
+    last = lists.groupBy("window_start").agg(F.max("batch").alias("batch"))
+    final_from_lists = lists.join(last, ["window_start", "batch"]).drop("batch")
+    final = feeds.trending_now(spark, out, 3)
+    assert sorted(rows_of(final_from_lists)) == sorted(rows_of(final))
+    single = feeds.stream_trending_products(spark, small, k=3)
+    assert sorted(rows_of(final)) == sorted(rows_of(single))
