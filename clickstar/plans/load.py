@@ -240,15 +240,19 @@ def reload_date_range(
     facts of those days are replaced by the facts rebuilt from the topic; rows of
     other days and rows without a usable day are untouched."""
     inputs = Inputs(spark, folder)
-    lo, hi = F.lit(str(from_date)).cast("date"), F.lit(str(to_date)).cast("date")
+    first = dt.date.fromisoformat(str(from_date))
+    last = dt.date.fromisoformat(str(to_date))
+    # The days as one range of epoch seconds: a plain comparison on time_stamp
+    # instead of a date computed per row, and one the Parquet reader can check
+    # against row-group statistics.
+    lo_s = (first - dt.date(1970, 1, 1)).days * epochs.SECONDS_PER_DAY
+    hi_s = ((last - dt.date(1970, 1, 1)).days + 1) * epochs.SECONDS_PER_DAY - 1
 
-    def in_days(df: DataFrame):
-        day = epochs.utc_date(F.col("time_stamp"))
-        return F.coalesce(day.between(lo, hi), F.lit(False))
+    in_days = F.coalesce(F.col("time_stamp").between(F.lit(lo_s), F.lit(hi_s)), F.lit(False))
 
     stored = inputs.table("dw_fact_views").select(*FACT_COLUMNS)
     rebuilt = facts.fact_rows(inputs.views(), _load_time(inputs, load_ts))
-    return stored.where(~in_days(stored)).unionByName(rebuilt.where(in_days(rebuilt)))
+    return stored.where(~in_days).unionByName(rebuilt.where(in_days))
 
 
 # Reference result of fact_views_partitioned_export, as DuckDB SQL over the stored tables.
