@@ -10,6 +10,7 @@ a restart finds its facts already committed and writes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickstar.functions.user_agents import Rule
@@ -35,16 +36,34 @@ def start_star_load(
     ``"available-now"`` to catch up once and stop.  Warehouse batch ids are
     ``first_batch_id`` plus the stream's own batch id, so a new stream (a new
     checkpoint) loading into the same warehouse must start above its last batch.
-    The load time of each batch is the time of its write.
+    The load time of each batch is the time of its write.  The number of raw
+    records of each batch (malformed and redelivered ones included) is observed
+    in the same pass, as metric ``n_records`` of observation ``"load_batch"`` in
+    the query's progress reports (see :func:`batch_record_counts`).
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         load_batch(warehouse, batch, rules, first_batch_id + batch_id, load_ts=None)
 
-    writer = records.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    observed = records.observe(BATCH_OBSERVATION, F.count(F.lit(1)).alias("n_records"))
+    writer = observed.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
 
 
+BATCH_OBSERVATION = "load_batch"
+
+
+def batch_record_counts(query: StreamingQuery) -> dict[int, int]:
+    """Raw records per micro-batch of a running or finished load, from its
+    recent progress reports (batches with no new data report nothing)."""
+    out = {}
+    for progress in query.recentProgress:
+        metrics = progress.observedMetrics.get(BATCH_OBSERVATION) if progress.observedMetrics else None
+        if metrics is not None and progress.numInputRows:
+            out[progress.batchId] = int(metrics["n_records"])
+    return out
+
+
 def appended_facts(warehouse: Warehouse) -> DataFrame:
     """The fact rows that loads appended to ``warehouse`` (seed rows excluded)."""
     batches = warehouse.committed_batches(FACT_TABLE)

@@ -45,9 +45,14 @@ def test_stream_load_laws(spark, small, scratch):
     rules = load_rules(read_table(spark, folder, "ua_rules"))
     wh = Warehouse(spark, scratch + "/wh", Seed(folder))
     records = stream_records(spark, folder, name="topic_records-*.parquet", max_files_per_trigger=1)
-    run_until_caught_up(stream_load.start_star_load(records, wh, rules, scratch + "/ck", AVAILABLE_NOW))
+    query = stream_load.start_star_load(records, wh, rules, scratch + "/ck", AVAILABLE_NOW)
+    run_until_caught_up(query)
     appended = stream_load.appended_facts(wh)
     assert len(wh.committed_batches("fact_views")) == 4
+    # Per-batch record counts, observed in the load's own pass, add up to the table.
+    counts = stream_load.batch_record_counts(query)
+    assert len(counts) == 4
+    assert sum(counts.values()) == spark.read.parquet(f"{small}/topic_records.parquet").count()
     batch = load.fact_views_build(spark, small)
     ids = lambda df: {r[0] for r in df.select("_id").distinct().collect()}
     assert ids(appended) == ids(batch)
