@@ -75,7 +75,7 @@ def load_batch(
 
     The views are computed once and kept for the five writes.  Each dimension
     merge stores only the batch's own rows (a delta, whose keys then override
-    the stored rows); a dimension whose batch brings no rows writes nothing.
+    the stored rows); an empty batch writes empty deltas, which change nothing.
     Every ``compact_every``-th batch id folds the deltas into complete versions,
     so no batch has to list the stored versions to decide.
     """
@@ -85,14 +85,9 @@ def load_batch(
     try:
         batch = StarBatch(views, rules, load_ts)
         for name in DIMENSION_ORDER:
-            updates = batch.dimension(name).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                if not updates.isEmpty():
-                    warehouse.write_dimension_delta(name, updates, batch_id)
-                if compact_every and (batch_id + 1) % compact_every == 0:
-                    warehouse.compact(name, batch_id)
-            finally:
-                updates.unpersist()
+            warehouse.write_dimension_delta(name, batch.dimension(name), batch_id)
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                warehouse.compact(name, batch_id)
         warehouse.write_facts(batch.fact_views, batch_id)
     finally:
         views.unpersist()
