@@ -197,19 +197,26 @@ def process_batch(store: SessionStore, new: DataFrame, batch_id: int, gap_s: int
             F.col("s1") + F.lit(gap_s) < F.lit(previous_mark) if previous_mark is not None else F.lit(False)
         )
         reopened = replaced.where(was_closed).select("device_id", "s0", "s1")
-        revised_closed = (
-            revised.where(closed).alias("r")
-            .join(reopened.alias("o"), (F.col("r.device_id") == F.col("o.device_id"))
-                  & (F.col("o.s0") >= F.unix_seconds("r.session_start"))
-                  & (F.col("o.s1") <= F.unix_seconds("r.session_end")), "left_semi")
-            .withColumn("status", F.lit("revised"))
+        # Every closed session the batch created or changed is emitted: as a
+        # revision when it replaces a session that had already closed.
+        revised_closed = revised.where(closed)
+        is_revision = revised_closed.alias("r").join(
+            reopened.alias("o"),
+            (F.col("r.device_id") == F.col("o.device_id"))
+            & (F.col("o.s0") >= F.unix_seconds("r.session_start"))
+            & (F.col("o.s1") <= F.unix_seconds("r.session_end")),
+            "left_semi",
+        ).select("device_id", "session_start", F.lit("revised").alias("status"))
+        revised_emitted = revised_closed.join(is_revision, ["device_id", "session_start"], "left").withColumn(
+            "status", F.coalesce(F.col("status"), F.lit("closed"))
         )
+        # Unchanged sessions that closed because event time moved past them.
         newly_closed = table.where(closed)
         if previous_mark is not None:
             newly_closed = newly_closed.where(F.unix_seconds("session_end") + F.lit(gap_s) >= F.lit(previous_mark))
-        emitted = newly_closed.withColumn("status", F.lit("closed")).join(
+        emitted = newly_closed.join(
             revised_closed.select("device_id", "session_start"), ["device_id", "session_start"], "left_anti"
-        ).unionByName(revised_closed)
+        ).withColumn("status", F.lit("closed")).unionByName(revised_emitted)
         store.write_views(batch_id, new)
         store.write_sessions(batch_id, table, sorted(set(read_days) | set(new_days)))
         store.write_progress(batch_id, emitted, mark)

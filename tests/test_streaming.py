@@ -147,10 +147,12 @@ def test_stream_sessions_emit_on_close_and_revise(spark, scratch):
     process_batch(store, spark.createDataFrame([("d1", "p", 0), ("d1", "q", 3400)], schema), 0, 1800)
     process_batch(store, spark.createDataFrame([("d2", "p", 90000)], schema), 1, 1800)
     process_batch(store, spark.createDataFrame([("d1", "r", 1700)], schema), 2, 1800)
+    # Batch 3: a very late view far from any session is closed on arrival.
+    process_batch(store, spark.createDataFrame([("d3", "p", 40000)], schema), 3, 1800)
     emitted = sorted((r["batch"], r["device_id"], r["n_views"], r["status"]) for r in store.emitted().collect())
-    assert emitted == [(0, "d1", 1, "closed"), (1, "d1", 1, "closed"), (2, "d1", 3, "revised")]
+    assert emitted == [(0, "d1", 1, "closed"), (1, "d1", 1, "closed"), (2, "d1", 3, "revised"), (3, "d3", 1, "closed")]
     final = sorted((r["device_id"], r["n_views"]) for r in store.sessions().collect())
-    assert final == [("d1", 3), ("d2", 1)]
+    assert final == [("d1", 3), ("d2", 1), ("d3", 1)]
 
 
 def test_feeds_run_on_rocksdb_state(spark, small, scratch):
