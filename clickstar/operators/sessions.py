@@ -92,7 +92,8 @@ def co_viewed_pairs(assigned: DataFrame, min_sessions: int = 2, split: int = SPL
         assigned.where(F.col("product_id").isNotNull()).select("device_id", "session_start", "product_id").distinct()
     )
     frequent = sp.groupBy("product_id").agg(F.count(F.lit(1)).alias("_ns")).where(F.col("_ns") >= min_sessions)
-    sp = materialize(sp.join(frequent.select("product_id"), "product_id", "left_semi"))
+    # Cheap to recompute from the written table, so not written again.
+    sp = sp.join(frequent.select("product_id"), "product_id", "left_semi")
     session = ["device_id", "session_start"]
     sizes = sp.groupBy(*session).agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") >= 2)
     blocks = sizes.withColumn("_k", F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(split))).cast("int"))
