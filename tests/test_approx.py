@@ -49,11 +49,36 @@ def test_heavy_hitters_with_few_counters(spark, medium):
         assert exact[p] - n / 6 <= c <= exact[p]
 
 
-def test_quantiles_are_observed_counts(spark, medium):
+def test_quantiles_are_observed_counts_of_close_rank(spark, medium):
+    import math
+    from collections import defaultdict
+
+    from clickstar.functions import epochs
+
     q = approx.approx_views_per_device_quantiles(spark, medium).collect()
-    assert q
+    views = Inputs(spark, medium).views(fields=["device_id", "time_stamp"])
+    ts = F.col("time_stamp")
+    per_device = (
+        views.where(F.col("device_id").isNotNull() & epochs.usable(ts))
+        .groupBy("device_id", epochs.utc_date(ts).alias("event_date")).count().collect()
+    )
+    by_day = defaultdict(list)
+    for r in per_device:
+        by_day[r["event_date"]].append(r["count"])
+    assert len(q) == len(by_day)
     for r in q:
-        assert r["p50"] <= r["p90"] <= r["p99"]
+        counts = sorted(by_day[r["event_date"]])
+        n = len(counts)
+        assert r["n_devices"] == n
+        slack = max(1, 0.01 * n)
+        for col, p in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
+            value = r[col]
+            assert value in counts
+            exact_rank = max(1, math.ceil(p * n))
+            # Ranks (1-based) the returned value occupies among the sorted counts.
+            lo = counts.index(value) + 1
+            hi = n - counts[::-1].index(value)
+            assert lo - slack <= exact_rank <= hi + slack, (col, value, exact_rank, lo, hi)
 
 
 def test_sample_is_reproducible_and_sized(spark, medium):
