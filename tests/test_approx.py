@@ -93,3 +93,21 @@ def test_sample_is_reproducible_and_sized(spark, medium):
     assert abs(k - 0.2 * n) <= 4 * sd
     full = load.fact_views_build(spark, medium)
     assert a.exceptAll(full).count() == 0
+
+
+def test_distinct_ips_per_day_within_bounds(spark, medium):
+    from clickstar.functions import epochs
+
+    views = Inputs(spark, medium).views(fields=["ip", "time_stamp"])
+    ts = F.col("time_stamp")
+    exact = views.where(epochs.usable(ts)).groupBy(epochs.utc_date(ts).alias("event_date")).agg(
+        F.count(F.lit(1)).alias("views"), F.count_distinct("ip").alias("ips")
+    )
+    rows = approx.approx_distinct_ips_per_day(spark, medium).join(exact, "event_date").collect()
+    assert len(rows) == exact.count()
+    for r in rows:
+        assert r["n_views"] == r["views"]
+        assert abs(r["n_ips_est"] - r["ips"]) <= 0.15 * r["ips"]
+        if r["ips"] <= 10:
+            assert r["n_ips_est"] == r["ips"]
+    assert sum(abs(r["n_ips_est"] - r["ips"]) <= 0.05 * r["ips"] for r in rows) >= 0.95 * len(rows)
