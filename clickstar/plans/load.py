@@ -235,10 +235,12 @@ def reload_date_range(
     from_date: dt.date | str = "2026-05-02",
     to_date: dt.date | str = "2026-05-08",
     load_ts=None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Backfill event days ``from_date``..``to_date`` (UTC, inclusive): the stored
     facts of those days are replaced by the facts rebuilt from the topic; rows of
-    other days and rows without a usable day are untouched."""
+    other days and rows without a usable day are untouched.  The reloaded fact
+    table is written as a new version (``out_dir``) and returned as read back."""
     inputs = Inputs(spark, folder)
     first = dt.date.fromisoformat(str(from_date))
     last = dt.date.fromisoformat(str(to_date))
@@ -252,7 +254,10 @@ def reload_date_range(
 
     stored = inputs.table("dw_fact_views").select(*FACT_COLUMNS)
     rebuilt = facts.fact_rows(inputs.views(), _load_time(inputs, load_ts))
-    return stored.where(~in_days).unionByName(rebuilt.where(in_days))
+    reloaded = stored.where(~in_days).unionByName(rebuilt.where(in_days))
+    out = out_dir or new_work_dir(spark, "fact-reload")
+    reloaded.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).select(*FACT_COLUMNS)
 
 
 # Reference result of fact_views_partitioned_export, as DuckDB SQL over the stored tables.
