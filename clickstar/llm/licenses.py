@@ -12,12 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickstar.llm.words import lower_words
 from clickstar.session import materialize
 from clickstar.sources.tables import read_table
 
-#: A word is a run of letters and digits, any character beyond ASCII included.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-
 #: Licence names that count wherever they stand.
 NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
@@ -89,10 +87,8 @@ def scan(docs: DataFrame, text: str = "text", rare_words: int = RARE_WORDS) -> D
     stand in place.  Both are empty for a null or empty text.  ASCII letters match
     in either case; all other characters only themselves.
     """
-    # The Kelvin sign is the only other character that lower() turns into an ASCII letter.
-    lowered = F.lower(F.replace(F.coalesce(F.col(text), F.lit("")), F.lit("K"), F.lit("ĸ")))
     tokens = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("doc"),
-                         F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0)).alias("words"))
+                         lower_words(text).alias("words"))
     found = tokens.select("doc", "words", F.array_intersect("words", _strings(VOCABULARY)).alias("licence_words"))
     # Only files that hold every word of some name or key phrase can match; the others drop their words here.
     phrases = sorted({*NAMES, *(key for _, _, key in NOTICES)})
