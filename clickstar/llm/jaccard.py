@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickstar.llm.storage import stored
 from clickstar.llm.tokens import Words, gram_hashes, mixed, slices
 from clickstar.operators.components import components
-from clickstar.session import new_work_dir
 from clickstar.sources.tables import read_table
 
 SHINGLE = 3
@@ -38,13 +38,6 @@ FREQUENT, MOST_FREQUENT = 32, 1_000_000
 FILTER_BITS = 24
 
 
-def _stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and go on from the written table."""
-    folder = new_work_dir(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def shingle_sets(texts: pa.Array, shingle: int = SHINGLE) -> Iterator[np.ndarray]:
     """The set of shingles of each text, sorted in the common order.
 
@@ -155,9 +148,9 @@ def link_sets(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             pa.array(np.concatenate(entries).view(np.int64)), pa.array(np.repeat(np.array([set_id(x) for x in found]), counts)),
             pa.array(np.repeat(np.array([len(x) for x in found], np.int32), counts))], ["entry", "set_id", "n"])
 
-    entries = _stored(_map_sets(docs, "entry long, set_id long, n int", entries_of), "entries")
+    entries = stored(_map_sets(docs, "entry long, set_id long, n int", entries_of), "entries")
     shared = entries.groupBy("entry").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).where("least <> most")
-    entries = _stored(entries.join(shared.select("entry"), "entry", "left_semi").distinct(), "shared-entries")
+    entries = stored(entries.join(shared.select("entry"), "entry", "left_semi").distinct(), "shared-entries")
 
     # One bit for each set to compare: false hits only cost a little space.
     bit = F.shiftrightunsigned("set_id", 64 - FILTER_BITS)
@@ -174,14 +167,14 @@ def link_sets(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 kept[key] = x
         return pa.RecordBatch.from_arrays([pa.array(np.array(list(kept), np.int64)), _lists(list(kept.values()))], ["set_id", "shingles"])
 
-    full = _stored(_map_sets(docs, "set_id long, shingles array<long>", full_sets).dropDuplicates(["set_id"]), "sets")
+    full = stored(_map_sets(docs, "set_id long, shingles array<long>", full_sets).dropDuplicates(["set_id"]), "sets")
 
     near = lambda n, m: F.least(n, m) * 100 >= F.greatest(n, m) * percent
     links = spark.createDataFrame([], "a long, b long")
     turn = 0
     while True:
         # Each set is compared with one other: the pivot that most of its entries name.
-        still_open = _stored(_labelled(entries, links), "open-entries")
+        still_open = stored(_labelled(entries, links), "open-entries")
         order = F.xxhash64("set_id", F.lit(turn))
         pivots = still_open.groupBy("entry").agg(F.min_by(F.struct("set_id", "n", "component"), order).alias("pivot"))
         votes = (
@@ -189,8 +182,8 @@ def link_sets(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .groupBy("set_id", F.col("pivot.set_id").alias("pivot")).count()
         )
         pairs = votes.groupBy("set_id").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b")).select(F.col("set_id").alias("a"), "b")
-        pairs = _stored(pairs, "pairs")
-        found = _stored(_similar(pairs, full, percent), "links")
+        pairs = stored(pairs, "pairs")
+        found = stored(_similar(pairs, full, percent), "links")
         links = links.unionByName(found)
         turn += 1
         # Go on while this joins a good part of what is left.
@@ -201,7 +194,7 @@ def link_sets(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     other = rest.select("entry", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
     pairs = rest.join(other, "entry").where((F.col("set_id") < F.col("b")) & (F.col("component") != F.col("other")) & near(F.col("n"), F.col("m")))
     pairs = pairs.select(F.col("set_id").alias("a"), "b").distinct()
-    return links.unionByName(_stored(_similar(pairs, full, percent), "links"))
+    return links.unionByName(stored(_similar(pairs, full, percent), "links"))
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -220,7 +213,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             _lists([x[:_slack(len(x), percent) + 1] if _slack(len(x), percent) else x[:0] for x in found])], ["doc_id", "n_shingles", "set_id", "prefix"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    sets = _stored(_map_sets(docs, f"doc_id {id_type}, n_shingles long, set_id long, prefix array<long>", describe), "prefixes")
+    sets = stored(_map_sets(docs, f"doc_id {id_type}, n_shingles long, set_id long, prefix array<long>", describe), "prefixes")
     links = link_sets(docs.select("text"), sets, percent)
     labelled = sets.drop("prefix").join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     with_words = labelled.where("n_shingles > 0")

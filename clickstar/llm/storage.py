@@ -1,0 +1,14 @@
+"""Intermediate tables in the shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from clickstar.session import new_work_dir
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` to the shared folder and go on from the written table."""
+    folder = new_work_dir(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
