@@ -105,12 +105,12 @@ def index_entries(shingles: np.ndarray, frequent: np.ndarray, percent: int = PER
     return np.unique(np.concatenate(entries))
 
 
-def _map_sets(docs: DataFrame, schema: str, rows_of) -> DataFrame:
+def _map_sets(docs: DataFrame, shingle: int, schema: str, rows_of) -> DataFrame:
     """Apply ``rows_of(batch, sets)`` to slices of ``docs`` with their shingle sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                yield rows_of(part, list(shingle_sets(part.column("text"))))
+                yield rows_of(part, list(shingle_sets(part.column("text"), shingle)))
 
     return docs.mapInArrow(run, schema)
 
@@ -134,7 +134,7 @@ def _labelled(entries: DataFrame, links: DataFrame) -> DataFrame:
     return labelled.join(open_entries.select("entry"), "entry", "left_semi")
 
 
-def link_sets(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def link_sets(docs: DataFrame, sets: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links (a, b) between set ids that connect all similar sets of ``docs`` (text)."""
     spark = docs.sparkSession
     prefixes = sets.select(F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") > FREQUENT)
@@ -148,7 +148,7 @@ def link_sets(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             pa.array(np.concatenate(entries).view(np.int64)), pa.array(np.repeat(np.array([set_id(x) for x in found]), counts)),
             pa.array(np.repeat(np.array([len(x) for x in found], np.int32), counts))], ["entry", "set_id", "n"])
 
-    entries = stored(_map_sets(docs, "entry long, set_id long, n int", entries_of), "entries")
+    entries = stored(_map_sets(docs, shingle, "entry long, set_id long, n int", entries_of), "entries")
     shared = entries.groupBy("entry").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).where("least <> most")
     entries = stored(entries.join(shared.select("entry"), "entry", "left_semi").distinct(), "shared-entries")
 
@@ -167,7 +167,7 @@ def link_sets(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 kept[key] = x
         return pa.RecordBatch.from_arrays([pa.array(np.array(list(kept), np.int64)), _lists(list(kept.values()))], ["set_id", "shingles"])
 
-    full = stored(_map_sets(docs, "set_id long, shingles array<long>", full_sets).dropDuplicates(["set_id"]), "sets")
+    full = stored(_map_sets(docs, shingle, "set_id long, shingles array<long>", full_sets).dropDuplicates(["set_id"]), "sets")
 
     near = lambda n, m: F.least(n, m) * 100 >= F.greatest(n, m) * percent
     links = spark.createDataFrame([], "a long, b long")
@@ -197,7 +197,7 @@ def link_sets(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return links.unionByName(stored(_similar(pairs, full, percent), "links"))
 
 
-def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
+def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` of every document: the size of its set and
     the smallest id reachable over links, its own included.
 
@@ -213,8 +213,8 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             _lists([x[:_slack(len(x), percent) + 1] if _slack(len(x), percent) else x[:0] for x in found])], ["doc_id", "n_shingles", "set_id", "prefix"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    sets = stored(_map_sets(docs, f"doc_id {id_type}, n_shingles long, set_id long, prefix array<long>", describe), "prefixes")
-    links = link_sets(docs.select("text"), sets, percent)
+    sets = stored(_map_sets(docs, shingle, f"doc_id {id_type}, n_shingles long, set_id long, prefix array<long>", describe), "prefixes")
+    links = link_sets(docs.select("text"), sets, shingle, percent)
     labelled = sets.drop("prefix").join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     with_words = labelled.where("n_shingles > 0")
     least = with_words.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -222,6 +222,16 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """The rows of ``docs`` with the smallest id of their group of near copies, unchanged.
+
+    Documents without words all stay, as do rows that share the id that stays.
+    """
+    groups = similar_documents(docs, doc_id, text, shingle, percent)
+    staying = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("staying_id")).distinct()
+    return docs.join(staying, F.col(doc_id).eqNullSafe(F.col("staying_id")), "left_semi")
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near copies it belongs to: shingles of three
     words, similarity of 0.9 or more."""
