@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstar.llm.storage import stored
@@ -37,6 +37,9 @@ FREQUENT, MOST_FREQUENT = 32, 1_000_000
 #: Bits of the filter that picks the sets to compare in full.
 FILTER_BITS = 24
 
+#: Shingles of a set are also counted in so many cells: two sets have no more in common than their cells allow.
+CELLS = 256
+
 
 def shingle_sets(texts: pa.Array, shingle: int = SHINGLE) -> Iterator[np.ndarray]:
     """The set of shingles of each text, sorted in the common order.
@@ -120,11 +123,29 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()), pa.array(flat.view(np.int64)))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets are similar."""
-    left, right = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
+def _shorts(parts: list[np.ndarray]) -> pa.Array:
+    """How many shingles of each set fall into each cell."""
+    counts = [np.minimum(np.bincount((mixed(x) % np.uint64(CELLS)).astype(np.int64), minlength=CELLS), 32767) for x in parts]
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(parts) + 1) * CELLS, pa.int32()), pa.array(np.concatenate(counts).astype(np.int16)))
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose sets are similar: first by their cells, then in full."""
+    def side(rows: DataFrame, key: str, column: str, name: str) -> DataFrame:
+        return rows.select(F.col("set_id").alias(key), F.col(column).alias(name))
+
+    def enough(common: Column, n: Column, m: Column) -> Column:
+        return 100 * common >= percent * (n + m - common)
+
+    total = lambda cells: F.aggregate(cells, F.lit(0), lambda s, c: s + c)
+    most = total(F.zip_with("x", "y", lambda c, d: F.least(c, d)))
+    # A cell that is full may hide more, so such sets go on unseen.
+    full_cell = (F.array_max("x") == 32767) | (F.array_max("y") == 32767)
+    pairs = pairs.join(side(sets, "a", "cells", "x"), "a").join(side(sets, "b", "cells", "y"), "b")
+    pairs = stored(pairs.where(full_cell | enough(most, total(F.col("x")), total(F.col("y")))).select("a", "b"), "candidates")
     both = F.size(F.array_intersect("x", "y"))
-    return pairs.join(left, "a").join(right, "b").where(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b")
+    pairs = pairs.join(side(full, "a", "shingles", "x"), "a").join(side(full, "b", "shingles", "y"), "b")
+    return pairs.where(enough(both, F.size("x"), F.size("y"))).select("a", "b").distinct()
 
 
 def _labelled(entries: DataFrame, links: DataFrame) -> DataFrame:
@@ -135,7 +156,10 @@ def _labelled(entries: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def link_sets(docs: DataFrame, sets: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Links (a, b) between set ids that connect all similar sets of ``docs`` (text)."""
+    """Links (a, b) between set ids that connect all similar sets of ``docs`` (doc_id, text).
+
+    ``sets`` describes the set of each document; see ``similar_documents``.
+    """
     spark = docs.sparkSession
     prefixes = sets.select(F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") > FREQUENT)
     top = prefixes.orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).select("shingle").toArrow()
@@ -148,26 +172,26 @@ def link_sets(docs: DataFrame, sets: DataFrame, shingle: int, percent: int) -> D
             pa.array(np.concatenate(entries).view(np.int64)), pa.array(np.repeat(np.array([set_id(x) for x in found]), counts)),
             pa.array(np.repeat(np.array([len(x) for x in found], np.int32), counts))], ["entry", "set_id", "n"])
 
-    entries = stored(_map_sets(docs, shingle, "entry long, set_id long, n int", entries_of), "entries")
+    entries = stored(_map_sets(docs.select("text"), shingle, "entry long, set_id long, n int", entries_of), "entries")
     shared = entries.groupBy("entry").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).where("least <> most")
     entries = stored(entries.join(shared.select("entry"), "entry", "left_semi").distinct(), "shared-entries")
 
-    # One bit for each set to compare: false hits only cost a little space.
-    bit = F.shiftrightunsigned("set_id", 64 - FILTER_BITS)
-    marked = entries.select(bit.alias("bit")).distinct().toArrow().column(0).to_numpy()
-    chosen = np.zeros(1 << FILTER_BITS, bool)
-    chosen[marked] = True
-    chosen = spark.sparkContext.broadcast(np.packbits(chosen))
+    # Each set with a shared entry is taken from one document.  One bit for each picks them; false hits only cost a little space.
+    one_each = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("cells").alias("cells"))
+    one_each = stored(one_each.join(entries.select("set_id").distinct(), "set_id", "left_semi"), "compared")
+    bit = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - FILTER_BITS).alias("bit")
+    blocks = one_each.select(bit).groupBy(F.shiftright("bit", 10).alias("block")).agg(F.collect_set((F.col("bit") % 1024).cast("int")).alias("bits"))
+    chosen = np.zeros((1 << FILTER_BITS - 10, 1024), bool)
+    for row in blocks.toLocalIterator():
+        chosen[row.block, row.bits] = True
+    chosen = chosen.reshape(-1)
+    chosen = spark.sparkContext.broadcast(chosen)
 
     def full_sets(part: pa.RecordBatch, found: list[np.ndarray]) -> pa.RecordBatch:
-        kept = {}
-        for x in found:
-            at = int(np.uint64(np.int64(key := set_id(x)).view(np.uint64)) >> np.uint64(64 - FILTER_BITS))
-            if chosen.value[at >> 3] >> (7 - (at & 7)) & 1:
-                kept[key] = x
-        return pa.RecordBatch.from_arrays([pa.array(np.array(list(kept), np.int64)), _lists(list(kept.values()))], ["set_id", "shingles"])
+        kept = [x for x, at in zip(found, part.column("bit").to_pylist()) if chosen.value[at]]
+        return pa.RecordBatch.from_arrays([pa.array(np.array([set_id(x) for x in kept], np.int64)), _lists(kept)], ["set_id", "shingles"])
 
-    full = stored(_map_sets(docs, shingle, "set_id long, shingles array<long>", full_sets).dropDuplicates(["set_id"]), "sets")
+    full = stored(_map_sets(docs.select("text", bit), shingle, "set_id long, shingles array<long>", full_sets), "sets")
 
     near = lambda n, m: F.least(n, m) * 100 >= F.greatest(n, m) * percent
     links = spark.createDataFrame([], "a long, b long")
@@ -183,7 +207,7 @@ def link_sets(docs: DataFrame, sets: DataFrame, shingle: int, percent: int) -> D
         )
         pairs = votes.groupBy("set_id").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b")).select(F.col("set_id").alias("a"), "b")
         pairs = stored(pairs, "pairs")
-        found = stored(_similar(pairs, full, percent), "links")
+        found = stored(_similar(pairs, one_each, full, percent), "links")
         links = links.unionByName(found)
         turn += 1
         # Go on while this joins a good part of what is left.
@@ -194,7 +218,7 @@ def link_sets(docs: DataFrame, sets: DataFrame, shingle: int, percent: int) -> D
     other = rest.select("entry", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
     pairs = rest.join(other, "entry").where((F.col("set_id") < F.col("b")) & (F.col("component") != F.col("other")) & near(F.col("n"), F.col("m")))
     pairs = pairs.select(F.col("set_id").alias("a"), "b").distinct()
-    return links.unionByName(stored(_similar(pairs, full, percent), "links"))
+    return links.unionByName(stored(_similar(pairs, one_each, full, percent), "links"))
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -210,12 +234,13 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     def describe(part: pa.RecordBatch, found: list[np.ndarray]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([
             part.column("doc_id"), pa.array(np.array([len(x) for x in found], np.int64)), pa.array(np.array([set_id(x) for x in found], np.int64)),
-            _lists([x[:_slack(len(x), percent) + 1] if _slack(len(x), percent) else x[:0] for x in found])], ["doc_id", "n_shingles", "set_id", "prefix"])
+            _lists([x[:_slack(len(x), percent) + 1] if _slack(len(x), percent) else x[:0] for x in found]),
+            _shorts(found)], ["doc_id", "n_shingles", "set_id", "prefix", "cells"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    sets = stored(_map_sets(docs, shingle, f"doc_id {id_type}, n_shingles long, set_id long, prefix array<long>", describe), "prefixes")
-    links = link_sets(docs.select("text"), sets, shingle, percent)
-    labelled = sets.drop("prefix").join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    sets = stored(_map_sets(docs, shingle, f"doc_id {id_type}, n_shingles long, set_id long, prefix array<long>, cells array<short>", describe), "prefixes")
+    links = link_sets(docs, sets, shingle, percent)
+    labelled = sets.drop("prefix", "cells").join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     with_words = labelled.where("n_shingles > 0")
     least = with_words.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return labelled.join(least, "component", "left").select(
