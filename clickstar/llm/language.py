@@ -78,7 +78,7 @@ class Model:
         coded = words.flat.dictionary_encode()
         distinct = pc.utf8_lower(coded.dictionary)
         cells, owners = letter_groups(distinct)
-        scores = np.column_stack([np.bincount(owners, self.groups[cells, k], minlength=len(distinct)) for k in range(len(self.languages))])
+        scores = np.column_stack([np.bincount(owners, self.groups[cells, k], minlength=len(distinct)) for k in range(len(self.languages))]).astype(np.float64)
         scores = np.maximum(scores - scores.max(1, initial=-np.inf, keepdims=True), -MOST_EVIDENCE)
         scripts = word_scripts(distinct)
         # A script that no language was learned in says nothing.

@@ -89,7 +89,7 @@ def repeated_anchors(docs: DataFrame, bits: int) -> np.ndarray:
             found = [Windows(Words(part.column("text"))).anchor_places() for part in slices(batch)]
             for row, cells in enumerate(_cells(np.concatenate(found) if found else np.zeros(0, np.uint64), bits)):
                 cells = np.sort(cells)
-                cells = cells[np.concatenate(([True] * min(2, len(cells)), cells[2:] != cells[:-2]))]  # two of a kind say enough
+                cells = cells[np.concatenate((np.ones(min(2, len(cells)), bool), cells[2:] != cells[:-2]))]  # two of a kind say enough
                 blocks, begin = np.unique(cells >> np.uint64(16), return_index=True)
                 low = cells.astype(np.uint16)
                 parts = [x.tobytes() for x in np.split(low, begin[1:])] if len(blocks) else []
