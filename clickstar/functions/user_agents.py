@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 NO_MATCH_LABEL = "Other"
 
-# A rules table is configuration, not data: refuse one that is not small.
-MAX_RULES = 1000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -29,16 +26,9 @@ class Rule:
     label: str
 
 
-def load_rules(rules: DataFrame, max_rules: int = MAX_RULES) -> list[Rule]:
-    """Read a rules table, checking that it stays within ``max_rules`` rows."""
-    rows = (
-        rules.select("rule_id", "target", "pattern", "label")
-        .orderBy("target", "rule_id")
-        .limit(max_rules + 1)
-        .collect()
-    )
-    if len(rows) > max_rules:
-        raise ValueError(f"rules table holds more than {max_rules} rows")
+def load_rules(rules: DataFrame) -> list[Rule]:
+    """Read a rules table: configuration that people write, so it fits on the driver."""
+    rows = rules.select("rule_id", "target", "pattern", "label").orderBy("target", "rule_id").collect()
     return [Rule(int(r.rule_id), r.target, r.pattern, r.label) for r in rows]
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from clickstar.operators.components import components
 from clickstar.session import materialize
 
 # Width of the time chunks that bound each sort group of one device.
@@ -123,38 +124,8 @@ def co_viewed_pairs(assigned: DataFrame, min_sessions: int = 2, split: int = SPL
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Component of every node of an undirected graph given as (src, dst) string
-    edges: ``group_id`` is the least node id of the component.
-
-    Each round lowers every node's label to the least label among itself and its
-    neighbours, then jumps each label to its own label (pointer jumping), which
-    shortens long chains; it stops when no label changes.  Every round is a few
-    shuffles, and its result is checkpointed to cut the lineage.
-    """
-    both = materialize(
-        edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
-            edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))
-        )
-    )
-    labels = materialize(both.select(F.col("u").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        from_neighbours = both.join(labels.withColumnRenamed("node", "u"), "u").groupBy(
-            F.col("v").alias("node")
-        ).agg(F.min("label").alias("n_label"))
-        lowered = labels.join(from_neighbours, "node", "left").select(
-            "node", F.least("label", F.coalesce("n_label", "label")).alias("label")
-        )
-        jumped = lowered.alias("x").join(
-            lowered.select(F.col("node").alias("label"), F.col("label").alias("l2")), "label", "left"
-        ).select("node", F.least(F.col("label"), F.coalesce("l2", "label")).alias("label"))
-        new_labels = materialize(jumped)
-        changed = new_labels.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("group_id"))
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Connected component of every node of an undirected graph given as (src, dst)
+    edges: ``group_id`` is the least node id of the component."""
+    found = components(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    return found.select("node", F.col("component").alias("group_id"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,13 +31,15 @@ def approx_distinct_ips_per_day(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def approx_heavy_hitter_products(spark: SparkSession, folder: str, share: float = 0.01, k: int = 2000) -> DataFrame:
+def approx_heavy_hitter_products(spark: SparkSession, folder: str, share: float = 0.01, k: int | None = None) -> DataFrame:
     """Products holding at least ``share`` of all views, with estimated counts.
 
     With ``k`` counters the estimates undercount by at most N / (k + 1), so the
     products whose estimate reaches share * N - N / (k + 1) include every product
     at or above the share and, for k >= 1000, none more than 0.001 * N below it.
+    By default ``k`` is 20 / share, so that the error is a twentieth of the share.
     """
+    k = math.ceil(20 / share) if k is None else k
     views = Inputs(spark, folder).views(fields=["product_id"])
     summary, n = heavy_hitter_summary(views, "product_id", k)
     threshold = F.lit(share) * n - n / F.lit(k + 1)

@@ -12,13 +12,16 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When it is unset, the session's SQL warehouse folder is used instead, and it
-    is registered as the checkpoint folder so ``DataFrame.checkpoint`` works.
+    When it is unset, a local session uses its SQL warehouse folder instead, and it
+    is registered as the checkpoint folder so ``DataFrame.checkpoint`` works.  A
+    cluster must name a folder that all its machines share.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_clickstar_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
