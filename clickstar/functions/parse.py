@@ -18,6 +18,9 @@ from clickstar.schema import EVENT_SCHEMA
 # White space allowed around a JSON value (RFC 8259).
 _JSON_WHITESPACE = " \t\r\n"
 
+# Reader options that leave only standard JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def payload_text(value: Column) -> Column:
     """Payload bytes as text.  NULL stays NULL and zero bytes give ''.
@@ -36,29 +39,54 @@ def _trimmed(text: Column) -> Column:
     return F.trim(text, F.lit(_JSON_WHITESPACE))
 
 
+def as_element(text: Column) -> Column:
+    """The text as the only element of a JSON array."""
+    return F.concat(F.lit("["), text, F.lit("]"))
+
+
+def as_member(text: Column) -> Column:
+    """The text as the value of the only key, ``v``, of a JSON object."""
+    return F.concat(F.lit('{"v":'), text, F.lit("}"))
+
+
+def is_one_json_value(text: Column) -> Column:
+    """True when the text is exactly one JSON value.
+
+    Spark's JSON reader stops after the first value, so trailing text would pass.
+    No text but a single value is valid both as an array element and as an
+    object member: whatever follows the value breaks one of the two.
+    """
+    element = F.from_json(as_element(text), "array<string>", STRICT_JSON)
+    member = F.from_json(as_member(text), "map<string,string>", STRICT_JSON)
+    return element.isNotNull() & member.isNotNull()
+
+
 def has_object_shape(text: Column) -> Column:
     """True when the text, without surrounding white space, starts with '{' and
-    ends with '}'.  Spark's JSON reader stops after the first value, so this
-    keeps trailing text after an object from passing as an object."""
+    ends with '}'."""
     t = _trimmed(text)
     return t.startswith("{") & t.endswith("}")
 
 
-def parseable(value: Column) -> Column:
-    """Condition under which a payload is handed to the JSON parser."""
-    text = payload_text(value)
-    return value.isNotNull() & is_utf8(text) & has_object_shape(text)
-
+def parse_event(value: Column, schema: T.StructType = EVENT_SCHEMA) -> Column:
+    """Struct of the event fields; NULL when the payload is not one JSON object.
 
-def is_json_object(value: Column) -> Column:
-    """True when the payload is valid UTF-8 holding exactly one JSON object."""
+    The object is read as a member of a wrapping object, after a check that it is
+    also valid as an array element (see :func:`is_one_json_value`).
+    """
     text = payload_text(value)
-    return F.coalesce(parseable(value) & F.json_object_keys(text).isNotNull(), F.lit(False))
+    element = F.from_json(as_element(text), "array<string>", STRICT_JSON)
+    wrapped = T.StructType([T.StructField("v", schema)])
+    return F.when(
+        value.isNotNull() & is_utf8(text) & has_object_shape(text) & element.isNotNull(),
+        F.from_json(as_member(text), wrapped, STRICT_JSON)["v"],
+    )
 
 
-def parse_event(value: Column, schema: T.StructType = EVENT_SCHEMA) -> Column:
-    """Struct of the event fields; NULL when the payload is not one JSON object."""
-    return F.when(parseable(value), F.from_json(payload_text(value), schema))
+def is_json_object(value: Column) -> Column:
+    """True when the payload is valid UTF-8 holding exactly one JSON object, that
+    is, when :func:`parse_event` gives a struct."""
+    return parse_event(value, event_schema_subset(["_id"])).isNotNull()
 
 
 def event_schema_subset(fields: list[str]) -> T.StructType:
@@ -94,12 +122,11 @@ def malformed_reason(value: Column) -> Column:
     """
     text = payload_text(value)
     is_object = is_json_object(value)
-    one_value = F.try_parse_json(text).isNotNull() | F.json_array_length(text).isNotNull()
     return (
         F.when(value.isNull(), F.lit("null"))
         .when(F.length(value) == 0, F.lit("empty"))
         .when(~is_utf8(text), F.lit("bad_utf8"))
         .when(is_object, F.lit(None).cast("string"))
-        .when(one_value & ~has_object_shape(text), F.lit("not_object"))
+        .when(is_one_json_value(text), F.lit("not_object"))
         .otherwise(F.lit("not_json"))
     )

@@ -24,10 +24,7 @@ def load_time(value: LoadTime) -> Column:
         if value.tzinfo is None:
             value = value.replace(tzinfo=dt.timezone.utc)
         return F.timestamp_micros(F.lit(int(value.timestamp() * 1_000_000)))
-    text = str(value).strip()
-    if not text.endswith("Z") and "+" not in text[10:]:
-        text = text + "Z"
-    return F.to_timestamp(F.lit(text.replace(" ", "T")))
+    return load_time(dt.datetime.fromisoformat(str(value).strip()))
 
 
 def fact_rows(batch_views: DataFrame, load_ts: LoadTime = None) -> DataFrame:

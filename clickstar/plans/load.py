@@ -17,8 +17,8 @@ from clickstar.plans.inputs import Inputs
 from clickstar.plans.star import StarBatch, latest_broker_time, load_batch
 from clickstar.plans.views_sql import with_views
 from clickstar.schema import DIMENSION_KEYS, FACT_COLUMNS, OPTION_FIELDS
-from clickstar.session import new_work_dir
-from clickstar.sinks.warehouse import Seed, Warehouse
+from clickstar.session import materialize, new_work_dir
+from clickstar.sinks.warehouse import FACT_TABLE, Seed, Warehouse
 
 
 def _upsert_sql(stored: str, new_cte: str, keys: list[str], columns: list[str]) -> str:
@@ -203,19 +203,24 @@ def resume_after_stop(
     warehouse_root: str | None = None,
 ) -> DataFrame:
     """Resume a stopped load: load, as one batch, exactly the records that no
-    committed batch of the earlier run covered, record that batch as committed,
-    and return the facts it appended."""
+    committed batch covered, record that batch as committed, and return the facts
+    it appended.
+
+    Both the commit log of the stopped run and that of the warehouse count, so
+    resuming again into the same ``warehouse_root`` loads what has arrived since."""
     inputs = Inputs(spark, folder)
+    warehouse = Warehouse(spark, warehouse_root or new_work_dir(spark, "resume"), Seed(folder))
     log = inputs.table("load_batches")
-    pending = offsets.records_not_done(inputs.records, log)
+    own_log = warehouse.batch_log()
+    if own_log is not None:
+        log = log.unionByName(own_log.select(*log.columns))
     if batch_id is None:
         last = log.agg(F.max("batch_id")).first()[0]
-        batch_id = 0 if last is None else int(last) + 1
-    root = warehouse_root or new_work_dir(spark, "resume")
-    warehouse = Warehouse(spark, root, Seed(folder))
-    load_ts = latest_broker_time(pending) if load_ts is None else load_ts
-    if load_batch(warehouse, pending, inputs.rules, batch_id, load_ts):
+        batch_id = 1 + max([-1 if last is None else int(last), *warehouse.committed_batches(FACT_TABLE)])
+    if not warehouse.has_batch(FACT_TABLE, batch_id):
+        pending = materialize(offsets.records_not_done(inputs.records, log))
         warehouse.write_batch_log(offsets.commit_records(pending, batch_id), batch_id)
+        load_batch(warehouse, pending, inputs.rules, batch_id, latest_broker_time(pending) if load_ts is None else load_ts)
     return warehouse.batch_facts(batch_id)
 
 
@@ -276,18 +281,18 @@ def fact_views_partitioned_export(
     return them as read back (the 15 fact columns plus ``event_date``).  A re-run
     overwrites the folder.
 
-    Rows are not shuffled by day (a day can hold a large share of the data):
-    each task writes the days it holds, files capped at ``MAX_ROWS_PER_FILE``."""
-    facts_df = fact_views_build(spark, folder, load_ts)
+    Rows are rebalanced by day, so a day gives few files and a large one is split
+    over several tasks; files are capped at ``MAX_ROWS_PER_FILE``."""
+    dated = fact_views_build(spark, folder, load_ts).withColumn("event_date", epochs.utc_date(F.col("time_stamp")))
     out = out_dir or new_work_dir(spark, "fact-export")
     (
-        facts_df.withColumn("event_date", epochs.utc_date(F.col("time_stamp")))
+        dated.hint("rebalance", "event_date")
         .write.mode("overwrite")
         .option("maxRecordsPerFile", str(MAX_ROWS_PER_FILE))
         .partitionBy("event_date")
         .parquet(out)
     )
-    return spark.read.parquet(out).select(*FACT_COLUMNS, F.col("event_date").cast("date"))
+    return spark.read.schema(dated.schema).parquet(out)
 
 
 # Reference result of fact_view_options, as DuckDB SQL over the stored tables.

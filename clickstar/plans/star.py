@@ -13,7 +13,6 @@ from clickstar.functions.user_agents import Rule
 from clickstar.operators import dimensions, events, facts
 from clickstar.schema import DIMENSION_ORDER
 from clickstar.sinks.warehouse import FACT_TABLE, Warehouse
-from clickstar.sources.topic import spread
 
 
 def latest_broker_time(records: DataFrame) -> Column:
@@ -71,24 +70,31 @@ def load_batch(
 ) -> bool:
     """Load one batch of topic records: merge the four dimensions, then append
     the facts.  Returns False when the batch was already committed (a replay),
-    in which case nothing is written.
+    in which case no row is added.
 
     The views are computed once and kept for the five writes.  Each dimension
     merge stores only the batch's own rows (a delta, whose keys then override
     the stored rows); an empty batch writes empty deltas, which change nothing.
-    Every ``compact_every``-th batch id folds the deltas into complete versions,
-    so no batch has to list the stored versions to decide.
+    Every ``compact_every``-th batch id then folds the deltas into complete
+    versions.  That follows the facts, so a batch that is replayed after a crash
+    never reads a version it is about to write; if the crash came in between, the
+    replay makes up for the missing versions.
     """
-    if warehouse.has_batch(FACT_TABLE, batch_id):
-        return False
-    views = events.batch_views(spread(records)).persist(StorageLevel.MEMORY_AND_DISK)
+    new = not warehouse.has_batch(FACT_TABLE, batch_id)
+    if new:
+        _write_batch(warehouse, records, rules, batch_id, load_ts)
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        for name in DIMENSION_ORDER:
+            warehouse.compact(name, batch_id)
+    return new
+
+
+def _write_batch(warehouse: Warehouse, records: DataFrame, rules: list[Rule], batch_id: int, load_ts) -> None:
+    views = events.batch_views(records).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         batch = StarBatch(views, rules, load_ts)
         for name in DIMENSION_ORDER:
             warehouse.write_dimension_delta(name, batch.dimension(name), batch_id)
-            if compact_every and (batch_id + 1) % compact_every == 0:
-                warehouse.compact(name, batch_id)
         warehouse.write_facts(batch.fact_views, batch_id)
     finally:
         views.unpersist()
-    return True

@@ -93,5 +93,13 @@ DIMENSION_COLUMNS = {
     "dim_user_agent": ["user_agent", "browser", "os"],
 }
 
+# Column types of the dimensions, for one that has no rows yet.
+DIMENSION_SCHEMAS = {
+    "dim_time": "date date, hour int, day_of_week string",
+    "dim_product": "product_id string, url string",
+    "dim_referrer": "referrer_url string, domain_name string",
+    "dim_user_agent": "user_agent string, browser string, os string",
+}
+
 # Dimensions are written before facts, in this order.
 DIMENSION_ORDER = ["dim_time", "dim_product", "dim_referrer", "dim_user_agent"]

@@ -13,7 +13,7 @@ Every write of batch ``n`` overwrites that batch's folder, so replaying a batch
 
 Dimensions are log-structured: a load batch writes only its own rows, so its
 cost does not grow with the dimension.  Reading a dimension takes the newest
-complete version (or the seed table) and, per key, the row of the newest delta
+complete version (or the seed table, if any) and, per key, the row of the newest delta
 after it.  :meth:`Warehouse.compact` folds the deltas into a new complete
 version.
 """
@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.schema import DIMENSION_COLUMNS, DIMENSION_KEYS, FACT_COLUMNS
+from clickstar.schema import DIMENSION_COLUMNS, DIMENSION_KEYS, DIMENSION_SCHEMAS, FACT_COLUMNS
 from clickstar.sinks import files
 from clickstar.sources.tables import read_table
 
@@ -80,7 +80,8 @@ class Warehouse:
         return base, deltas
 
     def dimension(self, name: str, before: int | None = None) -> DataFrame:
-        """The dimension as of the newest batch (below ``before``)."""
+        """The dimension as of the newest batch (below ``before``); without a seed
+        it starts with no rows."""
         columns = DIMENSION_COLUMNS[name]
         base_id, deltas = self._versions(name, before)
         if base_id is not None:
@@ -88,13 +89,15 @@ class Warehouse:
         elif self.seed is not None:
             base = self.seed.read(self.spark, name).select(*columns)
         else:
-            raise ValueError(f"warehouse has no {name} and no seed")
+            base = self.spark.createDataFrame([], DIMENSION_SCHEMAS[name])
         if not deltas:
             return base
-        versions = base.withColumn("_v", F.lit(-1).cast("long"))
-        for b in deltas:
-            delta = self.spark.read.parquet(self._batch_dir(f"{name}/delta", b)).select(*columns)
-            versions = versions.unionByName(delta.withColumn("_v", F.lit(b).cast("long")))
+        # One scan for all deltas; the folder names give the batch of each row.
+        reader = self.spark.read.option("basePath", self._table_dir(f"{name}/delta"))
+        merged_in = reader.parquet(*[self._batch_dir(f"{name}/delta", b) for b in deltas])
+        versions = base.withColumn("_v", F.lit(-1).cast("long")).unionByName(
+            merged_in.select(*columns, F.col("batch").cast("long").alias("_v"))
+        )
         keys = DIMENSION_KEYS[name]
         others = [c for c in columns if c not in keys]
         return (
@@ -106,12 +109,12 @@ class Warehouse:
 
     def facts(self) -> DataFrame:
         """Seed facts plus the facts of every committed batch."""
-        parts = [self._batch_dir(FACT_TABLE, b) for b in self.committed_batches(FACT_TABLE)]
+        loaded = self.loaded_facts()
         frames = []
         if self.seed is not None:
             frames.append(self.seed.read(self.spark, FACT_TABLE).select(*FACT_COLUMNS))
-        if parts:
-            frames.append(self.spark.read.parquet(*parts).select(*FACT_COLUMNS))
+        if loaded is not None:
+            frames.append(loaded)
         if not frames:
             raise ValueError("warehouse has no facts and no seed")
         out = frames[0]
@@ -119,6 +122,11 @@ class Warehouse:
             out = out.unionByName(f)
         return out
 
+    def loaded_facts(self) -> DataFrame | None:
+        """Facts of every committed batch in one scan; None before the first one."""
+        parts = [self._batch_dir(FACT_TABLE, b) for b in self.committed_batches(FACT_TABLE)]
+        return self.spark.read.parquet(*parts).select(*FACT_COLUMNS) if parts else None
+
     def batch_facts(self, batch_id: int) -> DataFrame:
         return self.spark.read.parquet(self._batch_dir(FACT_TABLE, batch_id)).select(*FACT_COLUMNS)
 
@@ -136,7 +144,13 @@ class Warehouse:
         )
 
     def compact(self, name: str, batch_id: int) -> None:
-        """Fold every delta up to ``batch_id`` into a complete version."""
+        """Fold every delta up to ``batch_id`` into a complete version.
+
+        A version that is already complete stays: it would be overwritten while
+        it is read.  Call this once the facts of ``batch_id`` are committed, so no
+        replay can change its delta afterwards."""
+        if self.has_batch(f"{name}/full", batch_id):
+            return
         merged = self.dimension(name, before=batch_id + 1)
         self.write_dimension(name, merged, batch_id)
 
@@ -149,7 +163,10 @@ class Warehouse:
         log.write.mode("overwrite").parquet(self._batch_dir(BATCH_LOG, batch_id))
 
     def batch_log(self) -> DataFrame | None:
-        parts = [self._batch_dir(BATCH_LOG, b) for b in self.committed_batches(BATCH_LOG)]
+        """Commit records of the batches whose facts are stored.  The log of a batch is
+        written before its facts, so it is never missing and counts only with them."""
+        stored = set(self.committed_batches(FACT_TABLE))
+        parts = [self._batch_dir(BATCH_LOG, b) for b in self.committed_batches(BATCH_LOG) if b in stored]
         return self.spark.read.parquet(*parts) if parts else None
 
 

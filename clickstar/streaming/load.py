@@ -17,7 +17,7 @@ from clickstar.functions.user_agents import Rule
 from clickstar.plans.inputs import Inputs
 from clickstar.plans.star import load_batch
 from clickstar.session import new_work_dir
-from clickstar.sinks.warehouse import FACT_TABLE, Seed, Warehouse
+from clickstar.sinks.warehouse import Seed, Warehouse
 from clickstar.sources.topic import stream_records
 from clickstar.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER, run_until_caught_up, with_trigger
 
@@ -66,11 +66,7 @@ def batch_record_counts(query: StreamingQuery) -> dict[int, int]:
 
 def appended_facts(warehouse: Warehouse) -> DataFrame:
     """The fact rows that loads appended to ``warehouse`` (seed rows excluded)."""
-    batches = warehouse.committed_batches(FACT_TABLE)
-    out = None
-    for b in batches:
-        part = warehouse.batch_facts(b)
-        out = part if out is None else out.unionByName(part)
+    out = warehouse.loaded_facts()
     if out is None:
         raise ValueError("no batch has been loaded")
     return out

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickstar.functions.parse import is_utf8, payload_text
+from clickstar.functions.parse import as_element, as_member, is_utf8, payload_text
 from clickstar.session import new_work_dir
 from clickstar.sources.topic import stream_records
 from clickstar.streaming.runner import (
@@ -27,27 +27,15 @@ from clickstar.streaming.runner import (
     write_batch_output,
 )
 
-_WS = " \t\r\n"
-# A JSON number, or one of the three literals, as the whole (trimmed) text.
-_SCALAR = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$"
-
-
-def _ends_like_it_starts(text: Column) -> Column:
-    """The trimmed text closes the value it opens, so nothing trails it."""
-    t = F.trim(text, F.lit(_WS))
-    first, last = F.substring(t, 1, 1), F.substring(t, -1, 1)
-    return (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', (last == '"') & (F.length(t) > 1))
-        .otherwise(t.rlike(_SCALAR))
-    )
-
-
 def is_valid_json(value: Column) -> Column:
+    """True when the payload is one JSON value without repeated keys: it must parse
+    both as an array element and as an object member, so nothing can trail it."""
     text = payload_text(value)
     return F.coalesce(
-        value.isNotNull() & is_utf8(text) & F.try_parse_json(text).isNotNull() & _ends_like_it_starts(text),
+        value.isNotNull()
+        & is_utf8(text)
+        & F.try_parse_json(as_element(text)).isNotNull()
+        & F.try_parse_json(as_member(text)).isNotNull(),
         F.lit(False),
     )
 

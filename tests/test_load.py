@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from clickstar.operators.facts import load_time
 from clickstar.operators.merge import merge_by_key
 from clickstar.plans import load
 from clickstar.plans.inputs import Inputs
@@ -66,6 +68,66 @@ def test_resume_loads_only_undone_records(spark, small, scratch):
     assert facts.select(*FACT_COLUMNS).count() == facts.select("_id").distinct().count()
 
 
+def test_second_resume_loads_only_what_arrived_since(spark, small, scratch):
+    grown = Inputs(spark, small)
+    middle = grown.records.groupBy("partition").agg(F.percentile_approx("offset", 0.7).alias("middle"))
+    early = grown.records.join(middle, "partition").where("offset <= middle").select(*grown.records.columns)
+    early.write.parquet(scratch + "/early/topic_records.parquet")
+    for name in ("load_batches", "ua_rules", "dw_fact_views", *["dw_" + n for n in DIMENSION_ORDER]):
+        grown.table(name).write.parquet(f"{scratch}/early/{name}.parquet")
+    root = scratch + "/wh"
+    load.resume_after_stop(spark, scratch + "/early", LOAD_TS, warehouse_root=root)
+    load.resume_after_stop(spark, small, LOAD_TS, warehouse_root=root)
+    log = Warehouse(spark, root).batch_log()
+    ranges = sorted((r.partition, r.start_offset, r.end_offset) for r in log.collect())
+    assert log.select("batch_id").distinct().count() == 2
+    assert all(p != q or end <= start for (p, _, end), (q, start, _) in zip(ranges, ranges[1:]))
+    assert load.resume_after_stop(spark, small, LOAD_TS, warehouse_root=root).count() == 0
+
+
+def test_resume_after_a_crash_before_the_facts(spark, small, scratch, monkeypatch):
+    def lost(self, facts, batch_id):
+        raise RuntimeError("lost before the fact write")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Warehouse, "write_facts", lost)
+        with pytest.raises(RuntimeError):
+            load.resume_after_stop(spark, small, LOAD_TS, warehouse_root=scratch + "/wh")
+    assert Warehouse(spark, scratch + "/wh").batch_log() is None
+    again = load.resume_after_stop(spark, small, LOAD_TS, warehouse_root=scratch + "/wh")
+    assert again.count() == load.resume_after_stop(spark, small, LOAD_TS).count() > 0
+    assert Warehouse(spark, scratch + "/wh").batch_log() is not None
+
+
+def test_empty_warehouse_and_replay_of_a_compacting_batch(spark, small, scratch, monkeypatch):
+    inputs = Inputs(spark, small)
+    parts = [inputs.records.where(F.col("offset") % 3 == i) for i in range(3)]
+
+    def lost(self, facts, batch_id):
+        raise RuntimeError("lost before the fact write")
+
+    clean, crashed = Warehouse(spark, scratch + "/clean"), Warehouse(spark, scratch + "/crashed")
+    assert crashed.dimension("dim_time").count() == 0
+    for i, part in enumerate(parts):
+        load_batch(clean, part, inputs.rules, i, LOAD_TS, compact_every=2)
+        if i == 1:
+            with monkeypatch.context() as patched:
+                patched.setattr(Warehouse, "write_facts", lost)
+                with pytest.raises(RuntimeError):
+                    load_batch(crashed, part, inputs.rules, i, LOAD_TS, compact_every=2)
+        assert load_batch(crashed, part, inputs.rules, i, LOAD_TS, compact_every=2)
+        assert not load_batch(crashed, part, inputs.rules, i, LOAD_TS, compact_every=2)
+    assert crashed.committed_batches("dim_product/full") == [1]
+    for name in DIMENSION_ORDER:
+        assert sorted(rows_of(crashed.dimension(name))) == sorted(rows_of(clean.dimension(name)))
+    assert sorted(rows_of(crashed.facts())) == sorted(rows_of(clean.facts()))
+
+
+def test_load_time_with_an_offset(spark):
+    at = spark.range(1).select(load_time("2026-06-01T00:00:00-07:00") == load_time("2026-06-01 07:00:00"))
+    assert at.first()[0]
+
+
 def test_reload_is_repeatable(spark, small):
     a = load.reload_date_range(spark, small, "2026-05-02", "2026-05-08", LOAD_TS)
     b = load.reload_date_range(spark, small, "2026-05-02", "2026-05-08", LOAD_TS)

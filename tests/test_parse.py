@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from clickstar.functions.parse import malformed_reason, parse_records
+from clickstar.functions.parse import is_json_object, malformed_reason, parse_event, parse_records
 from clickstar.streaming.relay import is_valid_json
 
 # All payloads below are made up for the test; the 0xFF bytes are deliberately invalid UTF-8.
@@ -65,6 +65,20 @@ def test_malformed_reasons(spark):
     assert got[6] == "empty" and got[7] == "null" and got[9] == "bad_utf8"
 
 
+def test_only_one_standard_json_object_is_parsed(spark):
+    # Made up for the test: each is nearly one JSON object.
+    bad = [b'{"_id":"a"} {"_id":"b"}', b'{"_id":"a"},{"_id":"b"}', b'{"_id":"a"}] [{"_id":"b"}', b'{"_id":"a"}} {"b":{}',
+           b"{'_id':'a'}", b'{"_id":"a\tb"}', b'{"_id":"a","time_stamp":NaN}', b'{"_id":"a",}']
+    good = [b"{}", b'{"_id":"a"}', b' {"_id":"]}"}\n', b'{"_id":"a","_id":"b"}']
+    rows = spark.createDataFrame([(0, i, v) for i, v in enumerate(bad + good)], "partition int, offset long, value binary")
+    value = F.col("value")
+    got = rows.orderBy("offset").select(
+        parse_event(value).isNotNull(), is_json_object(value), malformed_reason(value), is_valid_json(value)).collect()
+    assert [tuple(r) for r in got[:len(bad)]] == [(False, False, "not_json", False)] * len(bad)
+    assert [tuple(r)[:3] for r in got[len(bad):]] == [(True, True, None)] * len(good)
+    assert [r[3] for r in got[len(bad):]] == [True, True, True, False]
+
+
 def test_relay_validity(spark):
     got = {r["offset"]: r["ok"] for r in _records(spark).select("offset", is_valid_json(F.col("value")).alias("ok")).collect()}
     assert got[0] and got[4] and got[14] and got[11]
