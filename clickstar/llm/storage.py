@@ -6,9 +6,21 @@ from pyspark.sql import DataFrame
 
 from clickstar.session import new_work_dir
 
+#: Whether Spark deletes the shuffle files of a query once it has ended.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and go on from the written table."""
-    folder = new_work_dir(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    """Write ``rows`` to the shared folder and go on from the written table.
+
+    Nothing reads the shuffles of the write afterwards, so their disk is freed at once.
+    """
+    spark = rows.sparkSession
+    folder = new_work_dir(spark, purpose)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(folder)
