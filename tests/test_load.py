@@ -123,6 +123,12 @@ def test_empty_warehouse_and_replay_of_a_compacting_batch(spark, small, scratch,
     assert sorted(rows_of(crashed.facts())) == sorted(rows_of(clean.facts()))
 
 
+def test_export_of_a_topic_without_views(spark, small, scratch):
+    Inputs(spark, small).records.limit(0).write.parquet(scratch + "/topic_records.parquet")
+    exported = load.fact_views_partitioned_export(spark, scratch, LOAD_TS)
+    assert exported.columns == [*FACT_COLUMNS, "event_date"] and exported.count() == 0
+
+
 def test_load_time_with_an_offset(spark):
     at = spark.range(1).select(load_time("2026-06-01T00:00:00-07:00") == load_time("2026-06-01 07:00:00"))
     assert at.first()[0]
