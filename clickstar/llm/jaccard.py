@@ -10,7 +10,9 @@ share an entry are then compared in full.
 Groups of near copies would give a number of pairs that grows with the square of
 their size.  Only whether documents are connected matters here, so sets are first
 compared with one other set of their entries, which joins most of a group; all
-remaining pairs are compared only between sets that are not connected yet.
+remaining pairs are compared only between sets that are not connected yet.  Entries
+held by the very same sets (the shingles of one shared passage) count as one there,
+and pairs whose parity bits differ in too many places are never formed.
 """
 
 from __future__ import annotations
@@ -108,6 +110,20 @@ def index_entries(shingles: np.ndarray, frequent: np.ndarray, percent: int = PER
     return np.unique(np.concatenate(entries))
 
 
+def _parities(cells: pa.Array) -> pa.Array:
+    """Whether each cell's count is odd, as bits of a few numbers.
+
+    Every shingle that only one of two sets has changes one bit, so the sets differ
+    in at least as many shingles as bits.
+    """
+    odd = (cells.flatten().to_numpy() & 1).astype(np.uint8).reshape(-1, CELLS)
+    words = np.packbits(odd, axis=1).view(np.int64)
+    return pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(x)) for x in words.T], [f"w{k}" for k in range(CELLS // 64)])
+
+
+PARITIES = "struct<" + ", ".join(f"w{k}: long" for k in range(CELLS // 64)) + ">"
+
+
 def _map_sets(docs: DataFrame, shingle: int, schema: str, rows_of) -> DataFrame:
     """Apply ``rows_of(batch, sets)`` to slices of ``docs`` with their shingle sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +141,9 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
 
 def _shorts(parts: list[np.ndarray]) -> pa.Array:
     """How many shingles of each set fall into each cell."""
-    counts = [np.minimum(np.bincount((mixed(x) % np.uint64(CELLS)).astype(np.int64), minlength=CELLS), 32767) for x in parts]
+    counts = [np.bincount((mixed(x) % np.uint64(CELLS)).astype(np.int64), minlength=CELLS) for x in parts]
+    # A full cell keeps its parity.
+    counts = [np.where(x > 32767, 32766 + (x & 1), x) for x in counts]
     return pa.ListArray.from_arrays(pa.array(np.arange(len(parts) + 1) * CELLS, pa.int32()), pa.array(np.concatenate(counts).astype(np.int16)))
 
 
@@ -140,7 +158,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -
     total = lambda cells: F.aggregate(cells, F.lit(0), lambda s, c: s + c)
     most = total(F.zip_with("x", "y", lambda c, d: F.least(c, d)))
     # A cell that is full may hide more, so such sets go on unseen.
-    full_cell = (F.array_max("x") == 32767) | (F.array_max("y") == 32767)
+    full_cell = (F.array_max("x") >= 32766) | (F.array_max("y") >= 32766)
     pairs = pairs.join(side(sets, "a", "cells", "x"), "a").join(side(sets, "b", "cells", "y"), "b")
     pairs = stored(pairs.where(full_cell | enough(most, total(F.col("x")), total(F.col("y")))).select("a", "b"), "candidates")
     both = F.size(F.array_intersect("x", "y"))
@@ -175,9 +193,12 @@ def link_sets(docs: DataFrame, sets: DataFrame, shingle: int, percent: int) -> D
     entries = stored(_map_sets(docs.select("text"), shingle, "entry long, set_id long, n int", entries_of), "entries")
     shared = entries.groupBy("entry").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).where("least <> most")
     entries = stored(entries.join(shared.select("entry"), "entry", "left_semi").distinct(), "shared-entries")
+    holders = entries.groupBy("entry").agg(F.count("*").alias("sets"), *(F.bit_xor(F.xxhash64("set_id", F.lit(k))).alias(f"x{k}") for k in (0, 1)))
+    merged = holders.groupBy("sets", "x0", "x1").agg(F.min("entry").alias("entry"), F.count("*").alias("weight"))
+    entries = stored(entries.join(merged.select("entry", "weight"), "entry"), "merged-entries")
 
     # Each set with a shared entry is taken from one document.  One bit for each picks them; false hits only cost a little space.
-    one_each = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("cells").alias("cells"))
+    one_each = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("cells").alias("cells"), F.first("odd").alias("odd"))
     one_each = stored(one_each.join(entries.select("set_id").distinct(), "set_id", "left_semi"), "compared")
     bit = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - FILTER_BITS).alias("bit")
     blocks = one_each.select(bit).groupBy(F.shiftright("bit", 10).alias("block")).agg(F.collect_set((F.col("bit") % 1024).cast("int")).alias("bits"))
@@ -203,7 +224,7 @@ def link_sets(docs: DataFrame, sets: DataFrame, shingle: int, percent: int) -> D
         pivots = still_open.groupBy("entry").agg(F.min_by(F.struct("set_id", "n", "component"), order).alias("pivot"))
         votes = (
             still_open.join(pivots, "entry").where((F.col("component") != F.col("pivot.component")) & near(F.col("n"), F.col("pivot.n")))
-            .groupBy("set_id", F.col("pivot.set_id").alias("pivot")).count()
+            .groupBy("set_id", F.col("pivot.set_id").alias("pivot")).agg(F.sum("weight").alias("count"))
         )
         pairs = votes.groupBy("set_id").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b")).select(F.col("set_id").alias("a"), "b")
         pairs = stored(pairs, "pairs")
@@ -214,9 +235,11 @@ def link_sets(docs: DataFrame, sets: DataFrame, shingle: int, percent: int) -> D
         if found.count() * 10 <= pairs.count():
             break
 
-    rest = _labelled(entries, links)
-    other = rest.select("entry", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    pairs = rest.join(other, "entry").where((F.col("set_id") < F.col("b")) & (F.col("component") != F.col("other")) & near(F.col("n"), F.col("m")))
+    rest = stored(_labelled(entries, links).join(one_each.select("set_id", "odd"), "set_id"), "open-entries")
+    other = rest.select("entry", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"), F.col("odd").alias("odd_b"))
+    apart = sum(F.bit_count(F.col(f"odd.w{k}").bitwiseXOR(F.col(f"odd_b.w{k}"))) for k in range(CELLS // 64))
+    few_apart = apart * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent)
+    pairs = rest.join(other, "entry").where((F.col("set_id") < F.col("b")) & (F.col("component") != F.col("other")) & near(F.col("n"), F.col("m")) & few_apart)
     pairs = pairs.select(F.col("set_id").alias("a"), "b").distinct()
     return links.unionByName(stored(_similar(pairs, one_each, full, percent), "links"))
 
@@ -232,15 +255,16 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
     def describe(part: pa.RecordBatch, found: list[np.ndarray]) -> pa.RecordBatch:
+        cells = _shorts(found)
         return pa.RecordBatch.from_arrays([
             part.column("doc_id"), pa.array(np.array([len(x) for x in found], np.int64)), pa.array(np.array([set_id(x) for x in found], np.int64)),
             _lists([x[:_slack(len(x), percent) + 1] if _slack(len(x), percent) else x[:0] for x in found]),
-            _shorts(found)], ["doc_id", "n_shingles", "set_id", "prefix", "cells"])
+            cells, _parities(cells)], ["doc_id", "n_shingles", "set_id", "prefix", "cells", "odd"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    sets = stored(_map_sets(docs, shingle, f"doc_id {id_type}, n_shingles long, set_id long, prefix array<long>, cells array<short>", describe), "prefixes")
+    sets = stored(_map_sets(docs, shingle, f"doc_id {id_type}, n_shingles long, set_id long, prefix array<long>, cells array<short>, odd {PARITIES}", describe), "prefixes")
     links = link_sets(docs, sets, shingle, percent)
-    labelled = sets.drop("prefix", "cells").join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    labelled = sets.drop("prefix", "cells", "odd").join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     with_words = labelled.where("n_shingles > 0")
     least = with_words.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return labelled.join(least, "component", "left").select(
