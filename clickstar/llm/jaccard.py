@@ -205,11 +205,11 @@ def link_sets(docs: DataFrame, sets: DataFrame, shingle: int, percent: int) -> D
     chosen = np.zeros((1 << FILTER_BITS - 10, 1024), bool)
     for row in blocks.toLocalIterator():
         chosen[row.block, row.bits] = True
-    chosen = chosen.reshape(-1)
-    chosen = spark.sparkContext.broadcast(chosen)
+    chosen = spark.sparkContext.broadcast(np.packbits(chosen, bitorder="little"))
 
     def full_sets(part: pa.RecordBatch, found: list[np.ndarray]) -> pa.RecordBatch:
-        kept = [x for x, at in zip(found, part.column("bit").to_pylist()) if chosen.value[at]]
+        bits = part.column("bit").to_numpy()
+        kept = [x for x, hit in zip(found, chosen.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1) if hit]
         return pa.RecordBatch.from_arrays([pa.array(np.array([set_id(x) for x in kept], np.int64)), _lists(kept)], ["set_id", "shingles"])
 
     full = stored(_map_sets(docs.select("text", bit), shingle, "set_id long, shingles array<long>", full_sets), "sets")

@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame
 
 from clickstar.session import new_work_dir
 
-#: Whether Spark deletes the shuffle files of a query once it has ended.
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: While a table is written, Spark deletes the query's shuffle files once it has ended, and hands
+#: texts to Python in small batches, of which both sides hold several at a time.
+WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+}
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -17,10 +21,12 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_work_dir(spark, purpose)
-    before = spark.conf.get(FREE_SHUFFLES)
-    spark.conf.set(FREE_SHUFFLES, "true")
+    before = {name: spark.conf.get(name) for name in WHILE_WRITING}
     try:
+        for name, value in WHILE_WRITING.items():
+            spark.conf.set(name, value)
         rows.write.parquet(folder)
     finally:
-        spark.conf.set(FREE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(rows.schema).parquet(folder)
