@@ -38,6 +38,24 @@ def test_records_not_done_against_brute_force(spark):
     assert got == want
 
 
+def test_ranges_of_unequal_length_match_like_brute_force(spark):
+    spans = [(0, k * 7, k * 7 + 7) for k in range(60)] + [(0, 100, 40_000), (1, 3, 4)]
+    ranges = spark.createDataFrame(spans, "partition int, start_offset long, end_offset long")
+    places = [(p, o) for p in (0, 1) for o in (0, 3, 4, 99, 100, 418, 419, 420, 39_999, 40_000)]
+    records = spark.createDataFrame(places, "partition int, offset long")
+    got = sorted(map(tuple, offsets.match_ranges(records, ranges, "inner").collect()))
+    assert got == sorted((p, o, s, e) for p, o in places for q, s, e in spans if p == q and s <= o < e)
+    width = offsets.bucket_width(ranges)
+    assert offsets.bucketed_ranges(ranges, width).count() <= 3 * len(spans)
+
+
+def test_no_ranges_match_nothing(spark):
+    ranges = spark.createDataFrame([], "partition int, start_offset long, end_offset long")
+    records = spark.createDataFrame([(0, 1)], "partition int, offset long")
+    assert offsets.match_ranges(records, ranges, "inner").count() == 0
+    assert offsets.match_ranges(records, ranges, "left_anti").count() == 1
+
+
 def test_merge_statements():
     pg = postgres_merge_sql("dim_product", "dim_product_stage_3", ["product_id"], ["product_id", "url"])
     assert pg == (
