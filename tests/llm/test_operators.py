@@ -94,6 +94,16 @@ def test_similar_sets_always_share_an_entry():
             assert np.intersect1d(jaccard.index_entries(x, frequent), jaccard.index_entries(y, frequent)).size or len(y) < 10
 
 
+def test_parity_bits_never_exceed_the_difference():
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 1 << 63, 400, dtype=np.uint64)
+    full = np.full(32_769, base[0])  # made up: one cell counted beyond what it can hold
+    for x, y in [(base, base[:n]) for n in (0, 1, 200, 390, 400)] + [(full, full[:-1])]:
+        odd = jaccard._parities(jaccard._shorts([x, y])).to_pylist()
+        apart = sum(((odd[0][k] ^ odd[1][k]) & (1 << 64) - 1).bit_count() for k in odd[0])
+        assert apart <= len(x) - len(y) and apart % 2 == (len(x) - len(y)) % 2
+
+
 def test_repeated_passages_equal_brute_force(docs, none):
     seen, expected = set(), {}
     for r in sorted(docs.collect(), key=lambda r: r.doc_id):
