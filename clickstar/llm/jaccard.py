@@ -71,6 +71,12 @@ def _slack(n: int, percent: int) -> int:
     return n - -(-percent * n // 100)
 
 
+def _prefix(n: int, percent: int) -> int:
+    """How many shingles of a set of ``n`` a similar but unequal set cannot all lack; 0 if there is no such set."""
+    slack = _slack(n, percent)
+    return slack + 1 if slack or 100 * n >= percent * (n + 1) else 0
+
+
 def _level(n: int) -> int:
     """Classes of frequent shingles for sets of ``n``, a power of two near ``n / 10``."""
     return 1 << max(0, int(n // 10).bit_length() - 1)
@@ -85,20 +91,20 @@ def index_entries(shingles: np.ndarray, frequent: np.ndarray, percent: int = PER
     the set's size; a set takes every number that a similar set may have.
     """
     n = len(shingles)
-    slack = _slack(n, percent)
-    if not slack:
+    prefix = _prefix(n, percent)
+    if not prefix:
         return shingles[:0]
     at = np.minimum(np.searchsorted(frequent, shingles), max(0, len(frequent) - 1))
     common = frequent[at] == shingles if len(frequent) else np.zeros(n, bool)
     rare, common = shingles[~common], shingles[common]
-    if len(rare) > slack:
-        return mixed(rare[:slack + 1])
+    if len(rare) >= prefix:
+        return mixed(rare[:prefix])
     entries = [mixed(rare)]
     for classes in {_level(-(-percent * n // 100)), _level(n), _level(100 * n // percent)}:
         of = mixed(common) % np.uint64(classes)
         first = np.zeros(len(common), bool)
         first[np.unique(of, return_index=True)[1]] = True
-        taken = np.searchsorted(np.cumsum(~first), slack + 1 - len(rare)) + 1
+        taken = np.searchsorted(np.cumsum(~first), prefix - len(rare)) + 1
         order = np.argsort(of[:taken], kind="stable")
         tokens, of = common[:taken][order], of[:taken][order]
         for step in range(1, taken):
@@ -258,7 +264,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         cells = _shorts(found)
         return pa.RecordBatch.from_arrays([
             part.column("doc_id"), pa.array(np.array([len(x) for x in found], np.int64)), pa.array(np.array([set_id(x) for x in found], np.int64)),
-            _lists([x[:_slack(len(x), percent) + 1] if _slack(len(x), percent) else x[:0] for x in found]),
+            _lists([x[:_prefix(len(x), percent)] for x in found]),
             cells, _parities(cells)], ["doc_id", "n_shingles", "set_id", "prefix", "cells", "odd"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()

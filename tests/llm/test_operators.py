@@ -91,7 +91,13 @@ def test_similar_sets_always_share_an_entry():
             frequent = np.sort(rng.permutation(x)[:rng.integers(0, len(x) + 1)])
             lost = jaccard._slack(len(x), 90)
             y = np.sort(rng.permutation(x)[lost:])
-            assert np.intersect1d(jaccard.index_entries(x, frequent), jaccard.index_entries(y, frequent)).size or len(y) < 10
+            assert np.intersect1d(jaccard.index_entries(x, frequent), jaccard.index_entries(y, frequent)).size
+
+
+def test_one_more_word_links_short_documents(spark):
+    short = " ".join(f"word{i}" for i in range(11))
+    rows = spark.createDataFrame([(1, short), (2, short + " more"), (3, "word0 " * 3)], "doc_id long, text string")
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.similar_documents(rows).collect()} == {1: (9, 1), 2: (10, 1), 3: (1, 3)}
 
 
 def test_parity_bits_never_exceed_the_difference():
