@@ -1,10 +1,11 @@
 """Licence scans with a positional index of rare licence words.
 
-The templates below are indexed as postings (word, template, position).  A file
-looks up only its rarest licence words, by how many files of the corpus hold
-them.  Each place of such a word, set against its postings, says where the
-template would have to start; a template is reported where one of its key
-phrases stands at exactly that distance.
+Each template below is indexed under one word of its key phrase, the one that the
+fewest files of the corpus hold, as a posting (word, template, position).  Each
+place of such a word in a file, set against its postings, says where the template
+would have to start; it is reported where its key phrase stands at exactly that
+distance.  Every key phrase holds its own rarest word, so none is missed, however
+many notices a file has.
 """
 
 from __future__ import annotations
@@ -38,9 +39,6 @@ NOTICES = [
     ("all-rights-reserved", "all rights reserved", "all rights reserved"),
 ]
 
-#: Rarest licence words that a file looks up.
-RARE_WORDS = 8
-
 VOCABULARY = sorted({w for _, notice, _ in NOTICES for w in notice.split()} | {w for name in NAMES for w in name.split()})
 
 
@@ -67,9 +65,14 @@ def _names(name: list[str], label: str) -> Column:
     return F.transform(starts, lambda at: F.struct(at.cast("long").alias("start"), F.lit(label).alias("label")))
 
 
+def _key_at(notice: str, key: str) -> int:
+    """Place of the key phrase's first word in the notice."""
+    return notice.split(key)[0].count(" ")
+
+
 def _notices(number: int, label: str, notice: str, key: str) -> Column:
     """Those of ``starts`` where the notice's key phrase stands in its place."""
-    words, key_at = notice.split(), notice.split(key)[0].count(" ")
+    words, key_at = notice.split(), _key_at(notice, key)
 
     def share(start: Column) -> Column:
         return sum((F.coalesce(F.get("words", start + i) == w, F.lit(False)).cast("int") for i, w in enumerate(words)), F.lit(0)) / len(words)
@@ -78,7 +81,7 @@ def _notices(number: int, label: str, notice: str, key: str) -> Column:
     return F.transform(verified, lambda s: F.struct(s.start.cast("long").alias("start"), F.lit(label).alias("label"), share(s.start).alias("share")))
 
 
-def scan(docs: DataFrame, text: str = "text", rare_words: int = RARE_WORDS) -> DataFrame:
+def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     """Every row of ``docs`` as ``(doc, n_words, named, noticed)``.
 
     ``doc`` holds the row's own columns, whatever their names.  ``named`` lists
@@ -103,18 +106,18 @@ def scan(docs: DataFrame, text: str = "text", rare_words: int = RARE_WORDS) -> D
 
     # At most one row per word of the templates.
     n_files = {r.word: r.n for r in files.select(F.explode("licence_words").alias("word")).groupBy("word").agg(F.count("*").alias("n")).collect()}
-    rarest_first = sorted(VOCABULARY, key=lambda w: (n_files.get(w, 0), w))
-    rare = F.slice(F.array_intersect(_strings(rarest_first), F.col("licence_words")), 1, rare_words)
-    postings = F.array(*[
-        F.struct(F.lit(word).alias("word"), F.lit(n).alias("notice"), F.lit(at).alias("at"))
-        for n, (_, notice, _) in enumerate(NOTICES) for at, word in enumerate(notice.split())
-    ])
+    postings = []
+    for n, (_, notice, key) in enumerate(NOTICES):
+        rarest = min(key.split(), key=lambda w: (n_files.get(w, 0), w))
+        postings.append((rarest, n, _key_at(notice, key) + key.split().index(rarest)))
+    rare = sorted({word for word, _, _ in postings})
+    index = F.array(*[F.struct(F.lit(word).alias("word"), F.lit(n).alias("notice"), F.lit(at).alias("at")) for word, n, at in postings])
+    places = F.transform("words", lambda w, i: F.when(w.isin(rare), F.struct(w.alias("word"), i.alias("place"))))
     # Place of the word in the file minus its place in the notice: where the notice would start.
-    starts = F.flatten(F.transform(rare, lambda word: F.flatten(F.transform(
-        _word_places(F.col("words"), word),
-        lambda place: F.transform(F.filter(postings, lambda p: p.word == word), lambda p: F.struct(p.notice.alias("notice"), (place - p.at).alias("start")))))))
+    starts = F.flatten(F.transform(F.filter(places, lambda p: p.isNotNull()), lambda found: F.transform(
+        F.filter(index, lambda p: p.word == found.word), lambda p: F.struct(p.notice.alias("notice"), (found.place - p.at).alias("start")))))
     some = F.size("words") > 0
-    aligned = files.withColumn("starts", F.when(some, F.array_distinct(starts)))
+    aligned = files.withColumn("starts", F.when(some, starts))
 
     named = [_names(name.split(), label) for name, label in NAMES.items()]
     noticed = [_notices(n, *notice) for n, notice in enumerate(NOTICES)]

@@ -64,6 +64,15 @@ def test_licences_are_found_in_place(docs, none):
     assert licenses.scan(none).count() == 0
 
 
+def test_every_notice_of_a_file_is_found(spark):
+    bsd = "All rights reserved. Redistribution and use in source and binary forms, with or without modification, are permitted"
+    mit = "All rights reserved. Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
+    rows = [(1, bsd), (2, mit), (3, f"{mit}\n{bsd}")] + [(i, "all rights reserved") for i in range(10, 20)]
+    found = {r.doc.doc_id: [(m.start, m.label) for m in r.noticed] for r in licenses.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1] == [(0, "all-rights-reserved"), (3, "bsd")] and found[2] == [(0, "all-rights-reserved"), (3, "mit")]
+    assert found[3] == [(0, "all-rights-reserved"), (3, "mit"), (23, "all-rights-reserved"), (26, "bsd")]
+
+
 def test_leaks_tolerate_changed_words(spark, docs, none):
     item = [f"Item{i}" for i in range(30)]
     changed = ["other" if i in (7, 19) else w for i, w in enumerate(item)]
