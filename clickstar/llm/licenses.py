@@ -39,7 +39,10 @@ NOTICES = [
     ("all-rights-reserved", "all rights reserved", "all rights reserved"),
 ]
 
-VOCABULARY = sorted({w for _, notice, _ in NOTICES for w in notice.split()} | {w for name in NAMES for w in name.split()})
+#: Everything in the index; names come first and are their own key phrases.
+TEMPLATES = [(label, name, name) for name, label in NAMES.items()] + NOTICES
+
+VOCABULARY = sorted({w for _, template, _ in TEMPLATES for w in template.split()})
 
 
 def _strings(values: list[str]) -> Column:
@@ -54,31 +57,21 @@ def _stands(words: Column, phrase: list[str], at: Column) -> Column:
     return same
 
 
-def _word_places(words: Column, word: Column) -> Column:
-    places = F.transform(words, lambda w, i: F.when(w == word, i))
-    return F.filter(places, lambda i: i.isNotNull())
-
-
-def _names(name: list[str], label: str) -> Column:
-    """Places of a licence name in ``words``."""
-    starts = F.filter(_word_places(F.col("words"), F.lit(name[0])), lambda at: _stands(F.col("words"), name, at))
-    return F.transform(starts, lambda at: F.struct(at.cast("long").alias("start"), F.lit(label).alias("label")))
-
-
-def _key_at(notice: str, key: str) -> int:
-    """Place of the key phrase's first word in the notice."""
-    return notice.split(key)[0].count(" ")
+def _key_at(template: str, key: str) -> int:
+    """Place of the key phrase's first word in the template."""
+    return template.split(key)[0].count(" ")
 
 
-def _notices(number: int, label: str, notice: str, key: str) -> Column:
-    """Those of ``starts`` where the notice's key phrase stands in its place."""
-    words, key_at = notice.split(), _key_at(notice, key)
+def _found(number: int, label: str, template: str, key: str) -> Column:
+    """Those of ``starts`` where the template's key phrase stands in its place."""
+    words, key_at = template.split(), _key_at(template, key)
 
     def share(start: Column) -> Column:
         return sum((F.coalesce(F.get("words", start + i) == w, F.lit(False)).cast("int") for i, w in enumerate(words)), F.lit(0)) / len(words)
 
-    verified = F.filter("starts", lambda s: (s.notice == number) & _stands(F.col("words"), key.split(), s.start + key_at))
-    return F.transform(verified, lambda s: F.struct(s.start.cast("long").alias("start"), F.lit(label).alias("label"), share(s.start).alias("share")))
+    verified = F.filter("starts", lambda s: (s.template == number) & _stands(F.col("words"), key.split(), s.start + key_at))
+    shares = lambda s: [] if number < len(NAMES) else [share(s.start).alias("share")]
+    return F.transform(verified, lambda s: F.struct(s.start.cast("long").alias("start"), F.lit(label).alias("label"), *shares(s)))
 
 
 def scan(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -94,33 +87,33 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
                          lower_words(text).alias("words"))
     found = tokens.select("doc", "words", F.array_intersect("words", _strings(VOCABULARY)).alias("licence_words"))
     # Only files that hold every word of some name or key phrase can match; the others drop their words here.
-    phrases = sorted({*NAMES, *(key for _, _, key in NOTICES)})
+    phrases = sorted({key for _, _, key in TEMPLATES})
     possible = F.lit(False)
     for phrase in phrases:
-        held = F.lit(True)
+        whole = F.lit(True)
         for word in sorted(set(phrase.split()), key=len, reverse=True):
-            held = held & F.array_contains("licence_words", word)
-        possible = possible | held
+            whole = whole & F.array_contains("licence_words", word)
+        possible = possible | whole
     files = materialize(found.select("doc", F.size("words").cast("long").alias("n_words"), "licence_words",
                                      F.when(possible, F.col("words")).otherwise(F.array().cast("array<string>")).alias("words")))
 
     # At most one row per word of the templates.
     n_files = {r.word: r.n for r in files.select(F.explode("licence_words").alias("word")).groupBy("word").agg(F.count("*").alias("n")).collect()}
     postings = []
-    for n, (_, notice, key) in enumerate(NOTICES):
+    for n, (_, template, key) in enumerate(TEMPLATES):
         rarest = min(key.split(), key=lambda w: (n_files.get(w, 0), w))
-        postings.append((rarest, n, _key_at(notice, key) + key.split().index(rarest)))
+        postings.append((rarest, n, _key_at(template, key) + key.split().index(rarest)))
     rare = sorted({word for word, _, _ in postings})
-    index = F.array(*[F.struct(F.lit(word).alias("word"), F.lit(n).alias("notice"), F.lit(at).alias("at")) for word, n, at in postings])
-    places = F.transform("words", lambda w, i: F.when(w.isin(rare), F.struct(w.alias("word"), i.alias("place"))))
-    # Place of the word in the file minus its place in the notice: where the notice would start.
-    starts = F.flatten(F.transform(F.filter(places, lambda p: p.isNotNull()), lambda found: F.transform(
-        F.filter(index, lambda p: p.word == found.word), lambda p: F.struct(p.notice.alias("notice"), (found.place - p.at).alias("start")))))
+    index = F.array(*[F.struct(F.lit(word).alias("word"), F.lit(n).alias("template"), F.lit(at).alias("at")) for word, n, at in postings])
+    held = F.transform("words", lambda w, i: F.when(w.isin(rare), F.struct(w.alias("word"), i.alias("place"))))
+    # Place of the word in the file minus its place in the template: where the template would start.
+    starts = F.flatten(F.transform(F.filter(held, lambda p: p.isNotNull()), lambda found: F.transform(
+        F.filter(index, lambda p: p.word == found.word), lambda p: F.struct(p.template.alias("template"), (found.place - p.at).alias("start")))))
     some = F.size("words") > 0
     aligned = files.withColumn("starts", F.when(some, starts))
 
-    named = [_names(name.split(), label) for name, label in NAMES.items()]
-    noticed = [_notices(n, *notice) for n, notice in enumerate(NOTICES)]
+    places = [_found(n, *template) for n, template in enumerate(TEMPLATES)]
+    named, noticed = places[:len(NAMES)], places[len(NAMES):]
     return aligned.select(
         "doc", "n_words",
         F.when(some, F.array_sort(F.flatten(F.array(*named)))).otherwise(F.array().cast("array<struct<start:bigint,label:string>>")).alias("named"),

@@ -73,6 +73,13 @@ def test_every_notice_of_a_file_is_found(spark):
     assert found[3] == [(0, "all-rights-reserved"), (3, "mit"), (23, "all-rights-reserved"), (26, "bsd")]
 
 
+def test_licence_names_equal_brute_force(spark):
+    texts = ["license MIT license", "mit mit license, Apache License apache", "GNU general public license; general public licenses", "license", "general general public license apache license"]
+    for r in licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        own = re.findall("[a-z]+", texts[r.doc.doc_id].lower())
+        assert [(m.start, m.label) for m in r.named] == [(i, label) for i in range(len(own)) for name, label in licenses.NAMES.items() if own[i:i + len(name.split())] == name.split()]
+
+
 def test_leaks_tolerate_changed_words(spark, docs, none):
     item = [f"Item{i}" for i in range(30)]
     changed = ["other" if i in (7, 19) else w for i, w in enumerate(item)]
