@@ -4,7 +4,8 @@ Lines go down a tree of fixed depth: numbers become a placeholder, then the numb
 of words and the first words choose a leaf.  In a leaf, places where most lines
 agree are fixed and the others are variable fields.  A line goes when it follows
 the fixed part of a leaf found in many documents, or when it is found in many
-documents itself.
+documents itself.  The words that choose the leaf agree in any case, and a number's
+placeholder stands for any number, so neither shows that a line is a template.
 """
 
 from __future__ import annotations
@@ -19,21 +20,46 @@ from clickstar.sources.tables import read_table
 LEADING = 3
 #: Documents that a template must be found in.
 DOCUMENTS = 10
-#: Least share of a leaf's lines that agree on a fixed word, and of fixed words in a template.
+#: Least share of a leaf's lines that agree on a fixed word, and of fixed words in a template after the leading ones.
 AGREE, FIXED = 0.5, 0.5
+#: Least number of those fixed words.
+LEAST_FIXED = 2
 
 #: Leaves up to this number are sent to every executor (about 100 MB); more are joined by shuffling.
 MOST_SENT = 2_000_000
 
 
 def _lines(text: str) -> Column:
-    """The lines of a text with numbers replaced, as (leaf, line), numbered by place; null for a line without words."""
+    """The lines of a text as (leaf, line, exact), numbered by place; null for a line without words.
+
+    ``line`` has its numbers replaced, ``exact`` is a hash of the words as they stand.
+    """
+    def replaced(words: Column) -> Column:
+        return F.regexp_replace(words, "[0-9]+", "0")
+
     def parse(line: Column) -> Column:
         words = F.array_remove(F.split(line, r"[\x20\x09-\x0D]+"), "")
-        return F.get(F.transform(F.array(words), lambda w: F.when(
-            F.size(w) > 0, F.struct(F.xxhash64(F.size(w), *[F.get(w, F.lit(i)) for i in range(LEADING)]).alias("leaf"), F.array_join(w, " ").alias("line")))), F.lit(0))
+        return F.get(F.transform(F.array(words), lambda w: F.when(F.size(w) > 0, F.struct(
+            F.xxhash64(F.size(w), *[replaced(F.get(w, F.lit(i))) for i in range(LEADING)]).alias("leaf"),
+            replaced(F.array_join(w, " ")).alias("line"), F.xxhash64(F.array_join(w, " ")).alias("exact")))), F.lit(0))
+
+    return F.transform(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), parse)
+
+
+def _is_fixed(word: Column) -> Column:
+    """Whether a word holds no number."""
+    return ~word.contains("0")
+
+
+def _tells(line: str) -> Column:
+    """Whether enough words of a line hold no number."""
+    words = F.split(line, " ")
+    return F.size(F.filter(words, _is_fixed)) >= FIXED * F.size(words)
+
 
-    return F.transform(F.split(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), "[0-9]+", "0"), "\n"), parse)
+def _least_fixed(n_words: Column) -> Column:
+    """Fixed words that a template of so many words needs after the leading ones."""
+    return F.greatest(F.lit(LEAST_FIXED), F.ceil(FIXED * (n_words - LEADING)))
 
 
 def template_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", documents: int = DOCUMENTS) -> DataFrame:
@@ -56,13 +82,19 @@ def template_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
     # A leaf has one field for each word of its lines.
     templates = fixed.groupBy("leaf").agg(F.array_sort(F.collect_list("field")).alias("fields"))
-    templates = templates.where(F.size(F.filter("fields", lambda f: f["word"].isNotNull())) >= FIXED * F.size("fields"))
+    shown = F.filter("fields", lambda f: (f["at"] >= LEADING) & F.coalesce(_is_fixed(f["word"]), F.lit(False)))
+    templates = templates.where(F.size(shown) >= _least_fixed(F.size("fields")))
     follows = F.forall(F.arrays_zip(F.col("fields.word").alias("want"), F.split("line", " ").alias("have")), lambda x: x["want"].isNull() | (x["want"] == x["have"]))
     matched = counted.join(templates, "leaf", "left").withColumn("follows", F.coalesce(follows, F.lit(False)))
     matched = matched.groupBy("leaf", "line").agg(F.max("n").alias("n"), F.max("follows").alias("follows"))
     in_leaf = matched.where("follows").groupBy("leaf").agg(F.sum("n").alias("n_following"))
-    dropped = matched.join(in_leaf, "leaf", "left").where((F.col("n") >= documents) | (F.col("follows") & (F.col("n_following") >= documents)))
-    return lines.join(dropped.select("leaf", "line"), ["leaf", "line"]).groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places"))
+    dropped = matched.join(in_leaf, "leaf", "left").where(((F.col("n") >= documents) & _tells("line")) | (F.col("follows") & (F.col("n_following") >= documents)))
+    # Lines of little but numbers go only where the numbers recur as well.
+    numbers = lines.where(~_tells("line"))
+    recurring = numbers.select("exact", "doc_id", "text_hash").distinct().groupBy("exact").agg(F.count("*").alias("n")).where(F.col("n") >= documents)
+    places = lines.join(dropped.select("leaf", "line"), ["leaf", "line"], "left_semi").select("doc_id", "text_hash", "place")
+    places = places.unionByName(numbers.join(recurring, "exact", "left_semi").select("doc_id", "text_hash", "place"))
+    return places.groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places"))
 
 
 def without_templates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", documents: int = DOCUMENTS) -> DataFrame:

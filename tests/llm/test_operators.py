@@ -181,6 +181,13 @@ def test_recurring_templates_go(spark, none):
     assert found[50].kept is None and found[51].kept == "" and templates.without_templates(none).count() == 0
 
 
+def test_lines_that_share_only_their_opening_stay(spark):
+    verse = lambda i: "\n".join(["It was a " + " ".join(f"{w}{chr(97 + i)}" for w in ("fine", "day", "out")[:n]) for n in (1, 2, 3)] + [f"{i} {i * 7}", f"It was a good {chr(97 + i)}"])
+    rows = [(i, f"{verse(i)}\n12 7 99\nAll prices in euro") for i in range(20)]
+    found = templates.without_templates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc.doc_id: r.kept for r in found} == {i: verse(i) for i in range(20)}
+
+
 def test_audit_finds_exactly_the_damage(spark):
     pages = spark.range(600).select(F.col("id").alias("page_id"), F.lit("http://shop").alias("url"), F.repeat(F.lit("body "), F.col("id").cast("int")).alias("html"))
     damaged = pages.withColumn("html", F.when(F.col("page_id") == 77, F.replace("html", F.lit("b"), F.lit("c"))).otherwise(F.col("html")))
