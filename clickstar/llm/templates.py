@@ -1,11 +1,16 @@
 """Dropping lines made from a template that many documents share.
 
 Lines go down a tree of fixed depth: numbers become a placeholder, then the number
-of words and the first words choose a leaf.  In a leaf, places where most lines
-agree are fixed and the others are variable fields.  A line goes when it follows
-the fixed part of a leaf found in many documents, or when it is found in many
-documents itself.  The words that choose the leaf agree in any case, and a number's
-placeholder stands for any number, so neither shows that a line is a template.
+of words and the first words choose a leaf.  A leaf may hold several templates.  The
+words that most lines of the leaf have in their place come first in each line, and
+just as many of them as a template needs are the line's pattern.  A pattern found in
+many documents is a template, and every line that holds its words follows it.  Those
+lines leave, and the rest is searched again, because the fields of a common template
+can hide the fixed words of a rare one.
+
+A line goes when it follows a template, or when it is found in many documents itself.
+The words that choose the leaf agree in any case, and a number's placeholder stands
+for any number, so neither shows that a line is a template.
 """
 
 from __future__ import annotations
@@ -20,15 +25,19 @@ from clickstar.sources.tables import read_table
 LEADING = 3
 #: Documents that a template must be found in.
 DOCUMENTS = 10
-#: Least share of a leaf's lines that agree on a fixed word, and of fixed words in a template after the leading ones.
-AGREE, FIXED = 0.5, 0.5
+#: Least share of fixed words in a template, the leading ones left out.
+FIXED = 0.5
 #: Least number of those fixed words.
 LEAST_FIXED = 2
 
-#: Leaves up to this number are sent to every executor (about 100 MB); more are joined by shuffling.
+#: Tables up to this number of rows are sent to every executor (about 100 MB); larger ones are joined by shuffling.
 MOST_SENT = 2_000_000
 
 
+def _sent(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if rows.count() <= MOST_SENT else rows
+
+
 def _lines(text: str) -> Column:
     """The lines of a text as (leaf, line, exact), numbered by place; null for a line without words.
 
@@ -62,6 +71,33 @@ def _least_fixed(n_words: Column) -> Column:
     return F.greatest(F.lit(LEAST_FIXED), F.ceil(FIXED * (n_words - LEADING)))
 
 
+def _following(counted: DataFrame, lines: DataFrame, documents: int) -> DataFrame:
+    """Hashes (``id``) of those lines of ``counted`` (leaf, line, n) that follow a template."""
+    words = F.split("line", " ")
+    fields = F.filter(F.transform(words, lambda w, i: F.when((i >= LEADING) & _is_fixed(w), F.xxhash64("leaf", i, w))), lambda f: f.isNotNull())
+    left = counted.select(F.xxhash64("line").alias("id"), "n", _least_fixed(F.size(words)).cast("int").alias("least"), fields.alias("fields"))
+    left = stored(left.where(F.size("fields") >= F.col("least")), "open-lines")
+    holders = lines.select(F.xxhash64("line").alias("id"), F.xxhash64("doc_id", "text_hash").alias("document"))
+    found = left.select("id").where("false")
+    while True:
+        each = left.select("id", "n", "least", "fields", F.explode("fields").alias("field"))
+        weights = stored(each.groupBy("field").agg(F.sum("n").alias("weight")).where(F.col("weight") >= documents), "weights")
+        ranked = each.drop("fields").join(_sent(weights), "field").groupBy("id", "n", "least").agg(F.array_sort(F.collect_list(F.struct(-F.col("weight"), "field"))).alias("ranked"))
+        pattern = F.slice(F.transform("ranked", lambda x: x["field"]), 1, F.col("least"))
+        patterns = stored(ranked.where(F.size("ranked") >= F.col("least")).select("id", "n", pattern.alias("pattern")), "patterns")
+        # A line in many documents is proof enough; only the documents of the others are told apart.
+        shared = patterns.where(F.col("n") < documents).join(holders, "id").select("pattern", "document").distinct().groupBy("pattern").agg(F.count("*").alias("n"))
+        templates = patterns.select("pattern", "n").unionByName(shared).where(F.col("n") >= documents).select("pattern", F.element_at("pattern", -1).alias("field")).distinct()
+        templates = stored(templates, "templates")
+        # The rarest word of a template leads to the lines that may follow it.
+        follows = F.size(F.array_except("pattern", "fields")) == 0
+        followers = stored(each.join(_sent(templates), "field").where(follows).select("id").distinct(), "followers")
+        if followers.isEmpty():
+            return found
+        found = found.unionByName(followers)
+        left = stored(left.join(followers, "id", "left_anti"), "open-lines")
+
+
 def template_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", documents: int = DOCUMENTS) -> DataFrame:
     """``(doc_id, text_hash, places)``: the places (from 0) of lines to drop, for documents that have any."""
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), _lines(text).alias("lines"))
@@ -71,28 +107,17 @@ def template_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
     leaves = stored(leaves, "leaves")
     lines = rows.select("doc_id", "text_hash", F.posexplode("lines").alias("place", "entry")).select("doc_id", "text_hash", "place", "entry.*").where("leaf is not null")
-    lines = stored(lines.join(F.broadcast(leaves) if leaves.count() <= MOST_SENT else leaves, "leaf"), "lines")
+    lines = stored(lines.join(_sent(leaves), "leaf"), "lines")
 
     counted = lines.groupBy("leaf", "line", "doc_id", "text_hash").agg(F.lit(1)).groupBy("leaf", "line").agg(F.count("*").alias("n"))
     counted = stored(counted, "counted")
-    words = counted.select("leaf", "n", F.posexplode(F.split("line", " ")).alias("at", "word")).groupBy("leaf", "at", "word").agg(F.sum("n").alias("n"))
-    fixed = (
-        words.groupBy("leaf", "at").agg(F.sum("n").alias("all"), F.max_by("word", F.struct("n", "word")).alias("word"), F.max("n").alias("n"))
-        .select("leaf", F.struct("at", F.when(F.col("n") > AGREE * F.col("all"), F.col("word")).alias("word")).alias("field"))
-    )
-    # A leaf has one field for each word of its lines.
-    templates = fixed.groupBy("leaf").agg(F.array_sort(F.collect_list("field")).alias("fields"))
-    shown = F.filter("fields", lambda f: (f["at"] >= LEADING) & F.coalesce(_is_fixed(f["word"]), F.lit(False)))
-    templates = templates.where(F.size(shown) >= _least_fixed(F.size("fields")))
-    follows = F.forall(F.arrays_zip(F.col("fields.word").alias("want"), F.split("line", " ").alias("have")), lambda x: x["want"].isNull() | (x["want"] == x["have"]))
-    matched = counted.join(templates, "leaf", "left").withColumn("follows", F.coalesce(follows, F.lit(False)))
-    matched = matched.groupBy("leaf", "line").agg(F.max("n").alias("n"), F.max("follows").alias("follows"))
-    in_leaf = matched.where("follows").groupBy("leaf").agg(F.sum("n").alias("n_following"))
-    dropped = matched.join(in_leaf, "leaf", "left").where(((F.col("n") >= documents) & _tells("line")) | (F.col("follows") & (F.col("n_following") >= documents)))
+    following = _following(counted, lines, documents)
+    recurring_lines = counted.where((F.col("n") >= documents) & _tells("line")).select(F.xxhash64("line").alias("id"))
+    dropped = following.unionByName(recurring_lines).distinct()
     # Lines of little but numbers go only where the numbers recur as well.
     numbers = lines.where(~_tells("line"))
     recurring = numbers.select("exact", "doc_id", "text_hash").distinct().groupBy("exact").agg(F.count("*").alias("n")).where(F.col("n") >= documents)
-    places = lines.join(dropped.select("leaf", "line"), ["leaf", "line"], "left_semi").select("doc_id", "text_hash", "place")
+    places = lines.withColumn("id", F.xxhash64("line")).join(dropped, "id", "left_semi").select("doc_id", "text_hash", "place")
     places = places.unionByName(numbers.join(recurring, "exact", "left_semi").select("doc_id", "text_hash", "place"))
     return places.groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places"))
 

@@ -188,6 +188,19 @@ def test_lines_that_share_only_their_opening_stay(spark):
     assert {r.doc.doc_id: r.kept for r in found} == {i: verse(i) for i in range(20)}
 
 
+def test_a_leaf_may_hold_several_templates(spark):
+    names = [f"name{chr(97 + i)}" for i in range(20)]
+    shoes, match, prose = "Read more about our new shoes from ", "Read more about last night's match by ", "Read more about "
+    # Made-up lines: one template is as common as the other for ids under 100, and far more common after that.
+    rows = [(i, f"{shoes if i % 2 else match}{names[i // 2 % 20]}") for i in range(40)]
+    rows += [(100 + i, f"Seen {'at the old shop with' if i < 20 else 'at the big fair near'} {names[i % 20]}") for i in range(600)]
+    rows += [(1000 + i, prose + " ".join(f"{w}{chr(97 + i)}" for w in "vwxyz")) for i in range(20)]
+    # One document with many lines of a kind is no template.
+    rows += [(2000, "\n".join(f"Call us now for one free {n}" for n in names))]
+    found = {r.doc.doc_id: r.n_dropped for r in templates.without_templates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: int(i < 1000) for i, _ in rows}
+
+
 def test_audit_finds_exactly_the_damage(spark):
     pages = spark.range(600).select(F.col("id").alias("page_id"), F.lit("http://shop").alias("url"), F.repeat(F.lit("body "), F.col("id").cast("int")).alias("html"))
     damaged = pages.withColumn("html", F.when(F.col("page_id") == 77, F.replace("html", F.lit("b"), F.lit("c"))).otherwise(F.col("html")))
