@@ -3,11 +3,15 @@
 A seed is a fixed mask over a few neighbouring words that ignores some of them,
 so a changed word spoils only the seeds that look at it.  Seeds of the benchmark
 and of the documents are hashed and joined; around each hit, document and item
-are compared word by word, and an overlap counts when enough words agree.
+are compared word by word, and an overlap counts when enough words agree.  The
+masks are chosen so that every overlap that counts holds a seed without a changed
+word.  Items too short for that are looked up whole.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +19,10 @@ from clickstar.llm.words import lower_words
 from clickstar.session import materialize
 from clickstar.sources.tables import read_table
 
-#: Word positions that each seed looks at; all seeds span as many words.
-SEEDS = ((0, 1, 2, 5, 8), (0, 2, 6, 7, 8))
-SPAN = 9
+#: Word positions that each seed looks at.
+SEEDS = ((0, 1, 2, 4), (0, 6, 7, 8))
+#: Items of fewer words must stand in a document unchanged.
+SHORTEST = 9
 
 #: An overlap is a stretch of this many words of an item of which at least so many agree.
 STRETCH, AGREE = 13, 10
@@ -26,18 +31,18 @@ STRETCH, AGREE = 13, 10
 BITS_PER_SEED, MOST_BITS = 64, 1 << 21
 
 
-def seed_hashes(words: str) -> Column:
+def seed_hashes(words: str, masks: Sequence[Sequence[int]]) -> Column:
     """Hashes of every seed at every place of ``words``: all places of the first
-    seed, then all of the next, ``size(words) - SPAN + 1`` each."""
+    mask, then all of the next, ``size(words)`` each; null where a mask does not fit."""
     def at_places(hashes: Column) -> Column:
-        places = F.sequence(F.lit(0), F.size(hashes) - SPAN)
         return F.concat(*[
-            F.transform(places, lambda i: F.xxhash64(F.lit(n), *[F.get(hashes, i + at) for at in seed])) for n, seed in enumerate(SEEDS)
+            F.transform(hashes, lambda _, i: F.when(i + mask[-1] < F.size(hashes), F.xxhash64(F.lit(str(tuple(mask))), *[F.get(hashes, i + at) for at in mask])))
+            for mask in masks
         ])
 
     # Binding the word hashes as a lambda's argument computes them once per text.
     one = F.array(F.transform(words, lambda w: F.xxhash64(w)))
-    return F.when(F.size(words) >= SPAN, F.get(F.transform(one, at_places), F.lit(0)))
+    return F.get(F.transform(one, at_places), F.lit(0))
 
 
 def seed_bitmap(seeds: DataFrame, bits: int) -> Column:
@@ -51,18 +56,18 @@ def seed_bitmap(seeds: DataFrame, bits: int) -> Column:
     return F.split(F.lit(text), ",").cast("array<bigint>")
 
 
-def _seeded(rows: DataFrame, *columns: str, bitmap: Column | None = None, bits: int = 0) -> DataFrame:
+def _seeded(rows: DataFrame, masks: Sequence[Sequence[int]], *columns: str, bitmap: Column | None = None, bits: int = 0) -> DataFrame:
     """``columns`` with ``seed`` (hash) and ``place`` of every seed of ``words``, or of those that ``bitmap`` holds."""
     def entry(seed: Column, nth: Column) -> Column:
         found = F.struct(nth.alias("nth"), seed.alias("seed"))
         if bitmap is None:
-            return found
+            return F.when(seed.isNotNull(), found)
         at = F.shiftrightunsigned(seed, 64 - bits)
         long = F.get(bitmap, F.shiftrightunsigned(at, 6).cast("int"))
         return F.when(F.getbit(long, at.bitwiseAND(63).cast("int")) == 1, found)
 
-    entries = F.filter(F.transform(seed_hashes("words"), entry), lambda e: e.isNotNull())
-    keyed = rows.select(*columns, (F.size("words") - SPAN + 1).alias("places"), F.explode(entries).alias("entry"))
+    entries = F.filter(F.transform(seed_hashes("words", masks), entry), lambda e: e.isNotNull())
+    keyed = rows.select(*columns, F.size("words").alias("places"), F.explode(entries).alias("entry"))
     return keyed.select(*columns, "entry.seed", (F.col("entry.nth") % F.col("places")).alias("place"))
 
 
@@ -72,19 +77,25 @@ def leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: s
     One row per document and item, at the place with most agreeing words;
     ``text_hash`` tells apart documents that share an id or have none.  Of equal
     items the smallest id stands for all.  An item shorter than ``stretch`` needs
-    the same share of its words; items under ``SPAN`` words prove nothing and are
-    never reported, nor are null texts.
+    the same share of its words, and one under ``SHORTEST`` all of them in a row,
+    so an item of a word or two is found wherever these stand.  Items without words
+    and null texts are never reported.
     """
     items = (
-        benchmark.select(F.col("item_id"), lower_words("text").alias("item")).where(F.size("item") >= SPAN)
+        benchmark.select(F.col("item_id"), lower_words("text").alias("item")).where(F.size("item") > 0)
         .groupBy("item").agg(F.min("item_id").alias("item_id"))
     )
     items = materialize(items)
-    item_seeds = materialize(_seeded(items.withColumnRenamed("item", "words"), "item_id").withColumnRenamed("place", "item_place"))
+    rows = items.withColumnRenamed("item", "words")
+    item_seeds, masks = _seeded(rows.where(F.size("words") >= SHORTEST), SEEDS, "item_id"), list(SEEDS)
+    for (n,) in items.where(F.size("item") < SHORTEST).select(F.size("item")).distinct().collect():
+        item_seeds = item_seeds.unionByName(_seeded(rows.where(F.size("words") == n), [range(n)], "item_id"))
+        masks.append(range(n))
+    item_seeds = materialize(item_seeds.withColumnRenamed("place", "item_place"))
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     bits = min(MOST_BITS, max(1 << 10, BITS_PER_SEED * item_seeds.count())).bit_length() - 1
     bitmap = seed_bitmap(item_seeds, bits)
-    doc_seeds = _seeded(texts.select("doc_id", "text_hash", lower_words("text").alias("words")), "doc_id", "text_hash", bitmap=bitmap, bits=bits)
+    doc_seeds = _seeded(texts.select("doc_id", "text_hash", lower_words("text").alias("words")), masks, "doc_id", "text_hash", bitmap=bitmap, bits=bits)
     hits = doc_seeds.join(item_seeds, "seed").select(
         "doc_id", "text_hash", "item_id", (F.col("place") - F.col("item_place")).alias("start")).distinct()
     hits = materialize(hits)

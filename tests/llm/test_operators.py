@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -92,6 +93,22 @@ def test_leaks_tolerate_changed_words(spark, docs, none):
     assert decontamination.leaks(none, benchmark).count() == 0 and decontamination.leaks(docs, benchmark.where("false")).count() == 0
 
 
+def test_every_overlap_that_counts_holds_a_seed():
+    for n in range(decontamination.SHORTEST, decontamination.STRETCH + 1):
+        changes = n - -(-n * decontamination.AGREE // decontamination.STRETCH)
+        for changed in combinations(range(n), changes):
+            assert any(not {i + at for at in seed} & set(changed) for seed in decontamination.SEEDS for i in range(n - seed[-1]))
+
+
+def test_short_items_leak_too(spark):
+    nine, five = [f"nine{i}" for i in range(9)], [f"five{i}" for i in range(5)]
+    rows = [(i, " ".join(["a", *("other" if k in (i, 8) else w for k, w in enumerate(nine)), "b"])) for i in range(8)]
+    rows += [(20, " ".join(["a", *five, "b"])), (21, " ".join(["a", *five[:4], "b"])), (22, " ".join(nine[:6])), (23, "one"), (24, None)]
+    benchmark = spark.createDataFrame([(1, " ".join(nine)), (2, " ".join(five)), (3, "one"), (4, "")], "item_id long, text string")
+    found = decontamination.leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.place, r.n_same) for r in found} == {*((i, 1, 1, 7) for i in range(8)), (20, 2, 1, 5), (23, 3, 0, 1)}
+
+
 def test_groups_of_near_copies_equal_brute_force(docs, none):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.similar_documents(docs).collect()}
     assert found == {1: (98, 1), 2: (98, 1), 3: (99, 1), 4: (103, 4), 5: (0, 5), 6: (0, 6), 7: (0, 7), 8: (200, 8), 9: (1, 9), 10: (2, 10), 11: (78, 11)}
