@@ -36,9 +36,6 @@ PERCENT = 90
 #: A shingle in more prefixes than this is frequent; the most frequent ones (8 MB of them at most) are indexed in pairs.
 FREQUENT, MOST_FREQUENT = 32, 1_000_000
 
-#: Bits of the filter that picks the sets to compare in full.
-FILTER_BITS = 24
-
 #: Shingles of a set are also counted in so many cells: two sets have no more in common than their cells allow.
 CELLS = 256
 
@@ -203,22 +200,17 @@ def link_sets(docs: DataFrame, sets: DataFrame, shingle: int, percent: int) -> D
     merged = holders.groupBy("sets", "x0", "x1").agg(F.min("entry").alias("entry"), F.count("*").alias("weight"))
     entries = stored(entries.join(merged.select("entry", "weight"), "entry"), "merged-entries")
 
-    # Each set with a shared entry is taken from one document.  One bit for each picks them; false hits only cost a little space.
+    # Each set with a shared entry is taken from one document.
     one_each = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("cells").alias("cells"), F.first("odd").alias("odd"))
     one_each = stored(one_each.join(entries.select("set_id").distinct(), "set_id", "left_semi"), "compared")
-    bit = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - FILTER_BITS).alias("bit")
-    blocks = one_each.select(bit).groupBy(F.shiftright("bit", 10).alias("block")).agg(F.collect_set((F.col("bit") % 1024).cast("int")).alias("bits"))
-    chosen = np.zeros((1 << FILTER_BITS - 10, 1024), bool)
-    for row in blocks.toLocalIterator():
-        chosen[row.block, row.bits] = True
-    chosen = spark.sparkContext.broadcast(np.packbits(chosen, bitorder="little"))
+    # Documents without an id cannot be told apart and all stay; a set taken twice only costs space.
+    chosen = docs.join(one_each.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
+    chosen = chosen.unionByName(docs.where("doc_id is null").select("text"))
 
     def full_sets(part: pa.RecordBatch, found: list[np.ndarray]) -> pa.RecordBatch:
-        bits = part.column("bit").to_numpy()
-        kept = [x for x, hit in zip(found, chosen.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1) if hit]
-        return pa.RecordBatch.from_arrays([pa.array(np.array([set_id(x) for x in kept], np.int64)), _lists(kept)], ["set_id", "shingles"])
+        return pa.RecordBatch.from_arrays([pa.array(np.array([set_id(x) for x in found], np.int64)), _lists(found)], ["set_id", "shingles"])
 
-    full = stored(_map_sets(docs.select("text", bit), shingle, "set_id long, shingles array<long>", full_sets), "sets")
+    full = stored(_map_sets(chosen, shingle, "set_id long, shingles array<long>", full_sets), "sets")
 
     near = lambda n, m: F.least(n, m) * 100 >= F.greatest(n, m) * percent
     links = spark.createDataFrame([], "a long, b long")

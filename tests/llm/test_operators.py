@@ -133,6 +133,13 @@ def test_one_more_word_links_short_documents(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.similar_documents(rows).collect()} == {1: (9, 1), 2: (10, 1), 3: (1, 3)}
 
 
+def test_near_copies_without_an_id_still_link(spark):
+    base = " ".join(f"word{i}" for i in range(60))
+    rows = spark.createDataFrame([(None, base), (None, base + " more"), (7, base + " other"), (7, "something else here")], "doc_id long, text string")
+    found = {(r.doc_id, r.n_shingles, r.component_id) for r in jaccard.similar_documents(rows).collect()}
+    assert found == {(None, 58, 7), (None, 59, 7), (7, 59, 7), (7, 1, 7)}
+
+
 def test_parity_bits_never_exceed_the_difference():
     rng = np.random.default_rng(5)
     base = rng.integers(0, 1 << 63, 400, dtype=np.uint64)
