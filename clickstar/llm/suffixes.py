@@ -1,18 +1,18 @@
 """Removing byte strings that stand anywhere else in the corpus, with a sparse suffix array.
 
 A text of ``n`` bytes has nearly ``n`` suffixes, too many to sort.  Neighbouring
-suffixes repeat together, though, so they are taken in runs: all whose next anchor
-(a place chosen by the bytes that follow it) is the same.  A run stands in the array
-as the suffix of its anchor, with two leading tokens: the bytes that all its strings
-share (``core``) and those that any of them covers (``whole``), both hashed.
+suffixes repeat together, though, so they are taken in runs: all that have the same
+anchor, the place ahead of them whose bytes have the least hash.  A run stands in the
+array as one suffix with two leading tokens: the bytes that all its strings share (``core``)
+and those that any of them covers (``whole``), both hashed.
 
 The array is cut into buckets at sampled splitters; each bucket is sorted by one
 token after the other, and only runs that tie in the first are compared in the
 next.  A core found once means that no string of the run repeats; a whole found
 twice means that all do.  Where cores agree and wholes differ, a match ends inside
-the run.  One run of each such whole is opened, and its own suffixes are sorted in
-the same way.  Equal suffixes may fill many buckets, so each bucket is also compared
-with the next one at their boundary.
+the run.  One run of each such whole is opened: it is cut into shorter runs, in the
+end single suffixes, which are sorted in the same way.  Equal suffixes may fill many
+buckets, so each bucket is also compared with the next one at their boundary.
 """
 
 from __future__ import annotations
@@ -33,14 +33,17 @@ from clickstar.sources.tables import read_table
 
 LENGTH = 400
 
-#: An anchor is told by so many bytes.
+#: Bytes hashed at once.  An anchor is told by three times as many, as long as strings are not very short.
 GRAM = 8
 
+#: A run that is opened is first cut into so many.
+PIECES = 20
+
 #: Suffixes that one task sorts (about 32 bytes each), once there are more than the session's partitions take.
 BUCKET = 1 << 22
 
 #: Texts are taken in slices of about this many bytes; each byte needs some 100 bytes of memory for a moment.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -81,25 +84,42 @@ class Strings:
 
 
 def _core(length: int) -> int:
+    """Least number of bytes from the anchor of a string to its end."""
     return max(GRAM, length // 6)
 
 
-def runs(texts: Strings, length: int) -> tuple[np.ndarray, ...]:
-    """``(anchor, first, last)`` of every run of string starts with the same next anchor.
-
-    A string without an anchor before its core would end is a run of its own.  What
-    the next anchor is depends only on the string itself, so equal strings have it
-    at the same place.
+def _anchors(texts: Strings, length: int) -> np.ndarray:
+    """The anchor of each string: the place of the least hash ahead, the first of several."""
+    marks = texts.grams.copy()
+    if _core(length) >= 3 * GRAM:
+        with np.errstate(over="ignore"):
+            for k in (1, 2):
+                marks[:-k * GRAM] += texts.grams[k * GRAM:] * np.uint64(2 * k + 1)
+            marks = mixed(marks)
+    marks = marks >> np.uint64(32) << np.uint64(32) | np.arange(len(marks), dtype=np.uint64)
+    width, seen = length - _core(length) + 1, 1
+    while seen < width:
+        step = min(seen, width - seen)
+        marks = np.minimum(marks[:-step], marks[step:])
+        seen += step
+    return (marks & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
+def runs(texts: Strings, starts: np.ndarray, length: int, width: int) -> tuple[np.ndarray, ...]:
+    """``(core, whole, first, last)`` of every run among the string ``starts``: those with the
+    same anchor, in pieces of ``width`` counted back from it.
+
+    The anchor depends only on the string itself, so equal strings have it at the
+    same place and stand at the same place of their runs.
     """
-    starts = texts.starts(length)
     if not len(starts):
-        return starts, starts, starts
-    chosen = np.flatnonzero(texts.grams < np.uint64((1 << 64) // _core(length)))
-    following = np.append(chosen, len(texts.bytes) + length)[np.searchsorted(chosen, starts)]
-    anchor = np.where(following - starts <= length - _core(length), following, starts)
+        return starts, starts, starts, starts
+    anchor = _anchors(texts, length)[starts]
+    anchor -= (anchor - starts) // width * width
     cut = np.flatnonzero((np.diff(anchor) != 0) | (np.diff(starts) != 1))
-    first, last = np.concatenate(([0], cut + 1)), np.append(cut, len(starts) - 1)
-    return anchor[first], starts[first], starts[last]
+    first, last = starts[np.concatenate(([0], cut + 1))], starts[np.append(cut, len(starts) - 1)]
+    shared = anchor[np.append(cut, len(starts) - 1)]
+    return texts.hashes(shared, shared - width + 1 + length), texts.hashes(first, last + length), first, last
 
 
 def _rows(texts: Strings, docs: pa.Array, core: np.ndarray, whole: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
@@ -139,10 +159,12 @@ def _sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     edge = np.zeros(len(order), bool)
     edge[[0, np.searchsorted(group, group[-1]), -1]] = True
     kept = np.flatnonzero(repeated | opened | edge)
-    rows = table.take(pa.array(order[kept]))
-    columns = [*rows.columns, pa.array(repeated[kept]), pa.array(opened[kept]),
+    rows = table.select(["doc", "first", "last"]).take(pa.array(order[kept]))
+    # Only edges are compared again.
+    tokens = [pa.array(token[kept], mask=~edge[kept]) for token in (core, whole)]
+    columns = [*tokens, *rows.columns, pa.array(repeated[kept]), pa.array(opened[kept]),
                pa.array(np.full(len(kept), TaskContext.get().partitionId(), np.int32), mask=~edge[kept]), pa.array(kept)]
-    yield from pa.table(columns, [*rows.column_names, "repeated", "opened", "bucket", "place"]).to_batches()
+    yield from pa.table(columns, ["core", "whole", *rows.column_names, "repeated", "opened", "bucket", "place"]).to_batches()
 
 
 def _across(edges: list[Row]) -> list[dict]:
@@ -187,22 +209,16 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     # Rows are told apart by a hash: ids may be missing or repeated.
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(doc_id, text).alias("doc"))
 
-    def as_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, most=SLICE_BYTES):
-                texts = Strings(part.column("text"))
-                texts.hash_all()
-                anchor, first, last = runs(texts, length)
-                yield _rows(texts, part.column("doc"), texts.hashes(anchor, anchor + _core(length)), texts.hashes(first, last + length), first, last)
+    def cut_into_runs(width: int):
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in slices(batch, most=SLICE_BYTES):
+                    texts = Strings(part.column("text"))
+                    texts.hash_all()
+                    starts = _every(*_places(part.column("opened"), texts)) if "opened" in part.schema.names else texts.starts(length)
+                    yield _rows(texts, part.column("doc"), *runs(texts, starts, length, width))
 
-    def as_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, most=SLICE_BYTES):
-                texts = Strings(part.column("text"))
-                texts.hash_all()
-                first, last = _places(part.column("opened"), texts)
-                start = _every(first, last)
-                yield _rows(texts, part.column("doc"), texts.hashes(start, start + length // 2), texts.hashes(start, start + length), start, start)
+        return cut
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -222,12 +238,14 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(n_bytes), pa.array(n_removed), pa.array(n_spans), kept],
                                                  ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    long_texts = docs.where(F.octet_length("text") >= length)
-    found = sort_suffixes(stored(long_texts.select("text", "doc").mapInArrow(as_runs, RUNS), "runs"))
-    opened = _by_document(found.where("opened"), "opened")
-    # Rows that are repeated are opened once each, as their copies are.
-    suffixes = stored(long_texts.join(opened, "doc").select("text", "doc", "opened").mapInArrow(as_suffixes, RUNS), "runs")
-    repeated = found.where("repeated").unionByName(sort_suffixes(suffixes).where("repeated"))
+    to_cut = long_texts = docs.where(F.octet_length("text") >= length).select("text", "doc")
+    repeated = []
+    longest = length - _core(length) + 1
+    for width in (longest, max(1, longest // PIECES), 1):
+        found = sort_suffixes(stored(to_cut.mapInArrow(cut_into_runs(width), RUNS), "runs"))
+        repeated.append(found.where("repeated").select("doc", "first", "last"))
+        to_cut = long_texts.join(_by_document(found.where("opened"), "opened"), "doc").select("text", "doc", "opened")
+    repeated = repeated[0].unionByName(repeated[1]).unionByName(repeated[2])
     marked = docs.join(_by_document(repeated, "repeated"), "doc", "left").select("doc_id", "text", "repeated")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return marked.mapInArrow(cut, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
