@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from clickstar.plans import approx, audits, load, reports, sessions, star_schema
+from clickstar.plans import approx, audits, daily, load, reports, sessions, star_schema, upkeep
 from clickstar.streaming import feeds, relay, taps
 from clickstar.streaming import load as stream_load
 from clickstar.streaming import sessions as stream_sessions
 
-MODULES = [load, star_schema, audits, reports, sessions, approx, taps, relay, stream_load, feeds, stream_sessions]
+MODULES = [load, star_schema, upkeep, daily, audits, reports, sessions, approx, taps, relay, stream_load, feeds, stream_sessions]
 
 
 def catalogue() -> dict:

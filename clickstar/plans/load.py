@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from clickstar.functions import epochs
 from clickstar.operators import dimensions, facts, offsets
-from clickstar.operators.merge import merge_by_key
 from clickstar.plans import views_sql as sql
 from clickstar.plans.inputs import Inputs
-from clickstar.plans.star import StarBatch, latest_broker_time, load_batch
+from clickstar.plans.star import NEWEST_RECORD, StarBatch, latest_broker_time, load_batch
 from clickstar.plans.views_sql import with_views
-from clickstar.schema import DIMENSION_KEYS, FACT_COLUMNS, OPTION_FIELDS
+from clickstar.schema import OPTION_FIELDS
 from clickstar.session import materialize, new_work_dir
-from clickstar.sinks.warehouse import FACT_TABLE, Seed, Warehouse
+from clickstar.sinks.warehouse import FACT_TABLE, OPTION_TABLE, Seed, Warehouse
 
 
 def _upsert_sql(stored: str, new_cte: str, keys: list[str], columns: list[str]) -> str:
@@ -96,12 +95,13 @@ def dim_user_agent_build(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).agents()
 
 
-def _upsert(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def _upsert(spark: SparkSession, folder: str, name: str, warehouse_root: str | None) -> DataFrame:
     inputs = Inputs(spark, folder)
     batch = StarBatch(inputs.views(), inputs.rules)
-    warehouse = Warehouse(spark, new_work_dir(spark, "upsert-" + name), Seed(folder))
-    merged = merge_by_key(warehouse.dimension(name), batch.dimension(name), DIMENSION_KEYS[name])
-    warehouse.write_dimension(name, merged, batch_id=0)
+    warehouse = Warehouse(spark, warehouse_root or new_work_dir(spark, "upsert-" + name), Seed(folder))
+    change = warehouse.change()
+    change.merge(name, materialize(batch.dimension(name)))
+    change.commit()
     return warehouse.dimension(name)
 
 
@@ -114,9 +114,9 @@ UPSERT_DIM_TIME_SQL = _upsert_sql(
 )
 
 
-def upsert_dim_time(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_dim_time(spark: SparkSession, folder: str, warehouse_root: str | None = None) -> DataFrame:
     """Merge the batch's time dimension into the stored one and return the result."""
-    return _upsert(spark, folder, "dim_time")
+    return _upsert(spark, folder, "dim_time", warehouse_root)
 
 
 # Reference result of upsert_dim_product, as DuckDB SQL over the stored tables.
@@ -128,9 +128,9 @@ UPSERT_DIM_PRODUCT_SQL = _upsert_sql(
 )
 
 
-def upsert_dim_product(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_dim_product(spark: SparkSession, folder: str, warehouse_root: str | None = None) -> DataFrame:
     """Merge the batch's product dimension (NULL urls included) into the stored one."""
-    return _upsert(spark, folder, "dim_product")
+    return _upsert(spark, folder, "dim_product", warehouse_root)
 
 
 # Reference result of upsert_dim_referrer, as DuckDB SQL over the stored tables.
@@ -142,9 +142,9 @@ UPSERT_DIM_REFERRER_SQL = _upsert_sql(
 )
 
 
-def upsert_dim_referrer(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_dim_referrer(spark: SparkSession, folder: str, warehouse_root: str | None = None) -> DataFrame:
     """Merge the batch's referrer dimension into the stored one."""
-    return _upsert(spark, folder, "dim_referrer")
+    return _upsert(spark, folder, "dim_referrer", warehouse_root)
 
 
 # Reference result of upsert_dim_user_agent, as DuckDB SQL over the stored tables.
@@ -155,9 +155,9 @@ UPSERT_DIM_USER_AGENT_SQL = _upsert_sql(
 )
 
 
-def upsert_dim_user_agent(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_dim_user_agent(spark: SparkSession, folder: str, warehouse_root: str | None = None) -> DataFrame:
     """Merge the batch's user-agent dimension into the stored one."""
-    return _upsert(spark, folder, "dim_user_agent")
+    return _upsert(spark, folder, "dim_user_agent", warehouse_root)
 
 
 # Reference result of star_load_batch, as DuckDB SQL over the stored tables.
@@ -176,23 +176,36 @@ def star_load_batch(
     """Load the whole topic as one batch into a warehouse seeded from the stored
     tables, and return the fact table afterwards (old rows plus the new ones).
 
-    Dimensions are merged and written before the facts.  Loading the same batch
-    id again writes nothing.
+    Dimensions and facts become visible together.  Loading the same batch id again
+    writes nothing.
     """
     inputs = Inputs(spark, folder)
     root = warehouse_root or new_work_dir(spark, "star-load")
     warehouse = Warehouse(spark, root, Seed(folder))
-    load_batch(warehouse, inputs.records, inputs.rules, batch_id, _load_time(inputs, load_ts))
+    load_batch(warehouse, inputs.records, inputs.rules, batch_id, NEWEST_RECORD if load_ts is None else load_ts)
     return warehouse.facts()
 
 
+def load_pending(warehouse: Warehouse, inputs: Inputs, load_ts=None, batch_id: int | None = None) -> None:
+    """Load, as one batch, the records that neither the commit log of the inputs nor
+    that of the warehouse covers.  By default the batch takes the next free id."""
+    log = inputs.table("load_batches")
+    log = log.unionByName(warehouse.batch_log().select(*log.columns))
+    if batch_id is None:
+        last, own = log.agg(F.max("batch_id")).first()[0], warehouse.snapshot()["last_batch"]
+        batch_id = 1 + max(int(x) for x in (last, own, -1) if x is not None)
+    if not warehouse.has_batch(batch_id):
+        pending = materialize(offsets.records_not_done(inputs.records, log))
+        load_batch(warehouse, pending, inputs.rules, batch_id, NEWEST_RECORD if load_ts is None else load_ts)
+
+
 # Reference result of resume_after_stop, as DuckDB SQL over the stored tables.
-RESUME_AFTER_STOP_SQL = (
+PENDING_RECORDS_CTE = (
     "WITH pending_records AS (SELECT * FROM topic_records t WHERE NOT EXISTS ("
     "SELECT 1 FROM load_batches b WHERE b.status = 'committed' AND b.\"partition\" = t.\"partition\" "
     "AND t.\"offset\" >= b.start_offset AND t.\"offset\" < b.end_offset)), "
-    + with_views("SELECT * FROM fact_rows", source="pending_records")[len("WITH "):]
 )
+RESUME_AFTER_STOP_SQL = PENDING_RECORDS_CTE + with_views("SELECT * FROM fact_rows", source="pending_records")[len("WITH "):]
 
 
 def resume_after_stop(
@@ -208,20 +221,9 @@ def resume_after_stop(
 
     Both the commit log of the stopped run and that of the warehouse count, so
     resuming again into the same ``warehouse_root`` loads what has arrived since."""
-    inputs = Inputs(spark, folder)
     warehouse = Warehouse(spark, warehouse_root or new_work_dir(spark, "resume"), Seed(folder))
-    log = inputs.table("load_batches")
-    own_log = warehouse.batch_log()
-    if own_log is not None:
-        log = log.unionByName(own_log.select(*log.columns))
-    if batch_id is None:
-        last = log.agg(F.max("batch_id")).first()[0]
-        batch_id = 1 + max([-1 if last is None else int(last), *warehouse.committed_batches(FACT_TABLE)])
-    if not warehouse.has_batch(FACT_TABLE, batch_id):
-        pending = materialize(offsets.records_not_done(inputs.records, log))
-        warehouse.write_batch_log(offsets.commit_records(pending, batch_id), batch_id)
-        load_batch(warehouse, pending, inputs.rules, batch_id, latest_broker_time(pending) if load_ts is None else load_ts)
-    return warehouse.batch_facts(batch_id)
+    load_pending(warehouse, Inputs(spark, folder), load_ts, batch_id)
+    return warehouse.appended_facts()
 
 
 # Reference result of reload_date_range, as DuckDB SQL over the stored tables.
@@ -239,29 +241,25 @@ def reload_date_range(
     from_date: dt.date | str = "2026-05-02",
     to_date: dt.date | str = "2026-05-08",
     load_ts=None,
-    out_dir: str | None = None,
+    warehouse_root: str | None = None,
 ) -> DataFrame:
     """Backfill event days ``from_date``..``to_date`` (UTC, inclusive): the stored
-    facts of those days are replaced by the facts rebuilt from the topic; rows of
-    other days and rows without a usable day are untouched.  The reloaded fact
-    table is written as a new version (``out_dir``) and returned as read back."""
+    facts of those days are replaced by the facts rebuilt from the topic, and the
+    fact table is returned.  Facts are stored by day, so the files of other days, and
+    of rows without a usable day, stay as they are."""
     inputs = Inputs(spark, folder)
     first = dt.date.fromisoformat(str(from_date))
     last = dt.date.fromisoformat(str(to_date))
     # The days as one range of epoch seconds: a plain comparison on time_stamp
-    # instead of a date computed per row, and one the Parquet reader can check
-    # against row-group statistics.
+    # instead of a date computed per row.
     lo_s = (first - dt.date(1970, 1, 1)).days * epochs.SECONDS_PER_DAY
     hi_s = ((last - dt.date(1970, 1, 1)).days + 1) * epochs.SECONDS_PER_DAY - 1
-
-    in_days = F.coalesce(F.col("time_stamp").between(F.lit(lo_s), F.lit(hi_s)), F.lit(False))
-
-    stored = inputs.table("dw_fact_views").select(*FACT_COLUMNS)
-    rebuilt = facts.fact_rows(inputs.views(), _load_time(inputs, load_ts))
-    reloaded = stored.where(~in_days).unionByName(rebuilt.where(in_days))
-    out = out_dir or new_work_dir(spark, "fact-reload")
-    reloaded.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select(*FACT_COLUMNS)
+    rebuilt = facts.fact_rows(inputs.views(), _load_time(inputs, load_ts)).where(F.col("time_stamp").between(lo_s, hi_s))
+    warehouse = Warehouse(spark, warehouse_root or new_work_dir(spark, "fact-reload"), Seed(folder))
+    change = warehouse.change()
+    change.rewrite(FACT_TABLE, rebuilt, [str(first + dt.timedelta(days=n)) for n in range((last - first).days + 1)])
+    change.commit()
+    return warehouse.facts()
 
 
 # Reference result of fact_views_partitioned_export, as DuckDB SQL over the stored tables.
@@ -303,9 +301,9 @@ FACT_VIEW_OPTIONS_SQL = with_views(
 )
 
 
-def fact_view_options(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def fact_view_options(spark: SparkSession, folder: str, warehouse_root: str | None = None) -> DataFrame:
     """Bridge table: one row per element of each fact view's option array, with
-    its 1-based position; written next to the facts and returned as read back."""
+    its 1-based position; stored in the warehouse next to the facts."""
     views = Inputs(spark, folder).views(fields=["_id", "option"])
     bridge = views.select(
         "_id", F.posexplode(F.col("option")).alias("pos", "element")
@@ -314,6 +312,8 @@ def fact_view_options(spark: SparkSession, folder: str, out_dir: str | None = No
         (F.col("pos") + 1).cast("int").alias("position"),
         *[F.col("element." + f).alias(f) for f in OPTION_FIELDS],
     )
-    out = out_dir or new_work_dir(spark, "fact-view-options")
-    bridge.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    warehouse = Warehouse(spark, warehouse_root or new_work_dir(spark, "fact-view-options"), Seed(folder))
+    change = warehouse.change()
+    change.rewrite(OPTION_TABLE, bridge)
+    change.commit()
+    return warehouse.read(OPTION_TABLE)

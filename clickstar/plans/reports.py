@@ -22,6 +22,7 @@ from clickstar.operators.events import first_per_key
 from clickstar.plans import views_sql as sql
 from clickstar.plans.inputs import Inputs
 from clickstar.plans.load import star_load_batch
+from clickstar.plans.upkeep import relabel_agents, renew_domains
 from clickstar.plans.views_sql import with_views
 from clickstar.session import new_work_dir
 from clickstar.sinks.warehouse import Seed, Warehouse
@@ -508,22 +509,11 @@ RECLASSIFY_USER_AGENTS_SQL = (
 )
 
 
-def reclassify_user_agents(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def reclassify_user_agents(spark: SparkSession, folder: str, warehouse_root: str | None = None) -> DataFrame:
     """Re-label every stored agent with the current rules; report the agents
-    whose labels change, and write the re-labelled dimension."""
-    inputs = Inputs(spark, folder)
-    stored = inputs.table("dw_dim_user_agent").select(
-        "user_agent", F.col("browser").alias("old_browser"), F.col("os").alias("old_os")
-    )
-    relabelled = dimensions.label_agents(stored, inputs.rules).withColumnsRenamed(
-        {"browser": "new_browser", "os": "new_os"}
-    )
-    out = out_dir or new_work_dir(spark, "reclassified-user-agents")
-    relabelled.select("user_agent", F.col("new_browser").alias("browser"), F.col("new_os").alias("os")).write.mode(
-        "overwrite"
-    ).parquet(out)
-    changed = ~F.col("old_browser").eqNullSafe(F.col("new_browser")) | ~F.col("old_os").eqNullSafe(F.col("new_os"))
-    return relabelled.where(changed).select("user_agent", "old_browser", "old_os", "new_browser", "new_os")
+    whose labels change, and store the new labels."""
+    warehouse = Warehouse(spark, warehouse_root or new_work_dir(spark, "reclassified-user-agents"), Seed(folder))
+    return relabel_agents(warehouse, Inputs(spark, folder).rules)
 
 
 # Reference result of rebuild_referrer_domains, as DuckDB SQL over the stored tables.
@@ -533,14 +523,8 @@ REBUILD_REFERRER_DOMAINS_SQL = (
 )
 
 
-def rebuild_referrer_domains(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def rebuild_referrer_domains(spark: SparkSession, folder: str, warehouse_root: str | None = None) -> DataFrame:
     """Recompute every stored referrer's domain with the current rule; report the
-    referrers whose domain changes, and write the rebuilt dimension."""
-    inputs = Inputs(spark, folder)
-    stored = inputs.table("dw_dim_referrer").select("referrer_url", F.col("domain_name").alias("old_domain"))
-    rebuilt = stored.withColumn("new_domain", referrer_domain(F.col("referrer_url")))
-    out = out_dir or new_work_dir(spark, "rebuilt-referrers")
-    rebuilt.select("referrer_url", F.col("new_domain").alias("domain_name")).write.mode("overwrite").parquet(out)
-    return rebuilt.where(~F.col("old_domain").eqNullSafe(F.col("new_domain"))).select(
-        "referrer_url", "old_domain", "new_domain"
-    )
+    referrers whose domain changes, and store the new domains."""
+    changed = renew_domains(Warehouse(spark, warehouse_root or new_work_dir(spark, "rebuilt-referrers"), Seed(folder)))
+    return changed.withColumnsRenamed({"old_domain_name": "old_domain", "new_domain_name": "new_domain"})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -12,7 +14,10 @@ from pyspark.sql import functions as F
 from clickstar.functions.user_agents import Rule
 from clickstar.operators import dimensions, events, facts
 from clickstar.schema import DIMENSION_ORDER
-from clickstar.sinks.warehouse import FACT_TABLE, Warehouse
+from clickstar.sinks.warehouse import FACT_TABLE, LOAD_LOG, LOAD_LOG_SCHEMA, Change, Warehouse
+
+
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def latest_broker_time(records: DataFrame) -> Column:
@@ -56,45 +61,45 @@ class StarBatch:
         return out
 
 
-# Batch ids at multiples of this fold the dimension deltas into complete versions.
-COMPACT_EVERY = 16
-
-
-def load_batch(
-    warehouse: Warehouse,
-    records: DataFrame,
-    rules: list[Rule],
-    batch_id: int,
-    load_ts=None,
-    compact_every: int = COMPACT_EVERY,
-) -> bool:
-    """Load one batch of topic records: merge the four dimensions, then append
-    the facts.  Returns False when the batch was already committed (a replay),
-    in which case no row is added.
-
-    The views are computed once and kept for the five writes.  Each dimension
-    merge stores only the batch's own rows (a delta, whose keys then override
-    the stored rows); an empty batch writes empty deltas, which change nothing.
-    Every ``compact_every``-th batch id then folds the deltas into complete
-    versions.  That follows the facts, so a batch that is replayed after a crash
-    never reads a version it is about to write; if the crash came in between, the
-    replay makes up for the missing versions.
-    """
-    new = not warehouse.has_batch(FACT_TABLE, batch_id)
-    if new:
-        _write_batch(warehouse, records, rules, batch_id, load_ts)
-    if compact_every and (batch_id + 1) % compact_every == 0:
-        for name in DIMENSION_ORDER:
-            warehouse.compact(name, batch_id)
-    return new
+#: Load time of a one-shot batch: the newest broker time of its records, so that re-running it writes identical rows.
+NEWEST_RECORD = "newest record"
+
 
+def merge_dimensions(change: Change, batch: StarBatch, names: list[str], load_ts=None) -> dict[str, int]:
+    """Merge dimensions of a batch and return their row counts.  They don't depend on each
+    other, and small merges leave most of a cluster idle, so they run side by side."""
+    with ThreadPoolExecutor(len(names)) as pool:
+        merges = {name: pool.submit(change.merge, name, batch.dimension(name), load_ts) for name in names}
+        return {name: merge.result() for name, merge in merges.items()}
 
-def _write_batch(warehouse: Warehouse, records: DataFrame, rules: list[Rule], batch_id: int, load_ts) -> None:
+
+def load_batch(warehouse: Warehouse, records: DataFrame, rules: list[Rule], batch_id: int, load_ts=None) -> bool:
+    """Load one batch of topic records: merge the four dimensions, append the facts
+    and log the batch, all visible in one step.  Returns False when the batch was
+    already committed (a replay), in which case nothing is written.
+
+    ``load_ts`` defaults to the time of the load.  The views are computed once and
+    kept for the five writes; offsets are read a second time, without the payloads.
+    """
+    if warehouse.has_batch(batch_id):
+        return False
+    ranges = records.groupBy("partition").agg(
+        F.min("offset").alias("start_offset"), (F.max("offset") + 1).alias("end_offset"),
+        F.count("*").alias("n"), F.unix_micros(F.max("timestamp")).alias("newest")).orderBy("partition").collect()
+    if load_ts == NEWEST_RECORD and ranges:
+        load_ts = EPOCH + dt.timedelta(microseconds=max(r.newest for r in ranges))
+    elif load_ts in (None, NEWEST_RECORD):
+        load_ts = dt.datetime.now(dt.timezone.utc)
     views = events.batch_views(records).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        batch = StarBatch(views, rules, load_ts)
-        for name in DIMENSION_ORDER:
-            warehouse.write_dimension_delta(name, batch.dimension(name), batch_id)
-        warehouse.write_facts(batch.fact_views, batch_id)
+        n_views, change, batch = views.count(), warehouse.change(), StarBatch(views, rules, load_ts)
+        with ThreadPoolExecutor(1) as beside:
+            appended = beside.submit(change.append, FACT_TABLE, batch.fact_views)
+            merged = merge_dimensions(change, batch, DIMENSION_ORDER, load_ts)
+        row = (batch_id, [(r.partition, r.start_offset, r.end_offset) for r in ranges], sum(r.n for r in ranges), *merged.values(), n_views)
+        log = warehouse.spark.createDataFrame([row], LOAD_LOG_SCHEMA.removesuffix(", loaded_at timestamp"))
+        change.append(LOAD_LOG, log.withColumn("loaded_at", facts.load_time(load_ts)))
+        change.commit(batch_id, appended.result())
     finally:
         views.unpersist()
+    return True

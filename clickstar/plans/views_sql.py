@@ -103,6 +103,16 @@ fact_rows AS (
 )"""
 
 
+# Product views of a load with one batch per UTC date of the broker time: one view per
+# date and _id; load_ts is the end of the date.
+DAILY_VIEWS_CTE = """
+daily_views AS (
+  SELECT *, make_timestamptz((loaded_on + 1) * 86400000000) AS load_ts
+  FROM (SELECT *, CAST(floor(epoch_us(broker_time) / 86400000000.0) AS BIGINT) AS loaded_on FROM views)
+  QUALIFY row_number() OVER (PARTITION BY loaded_on, _id ORDER BY "partition", "offset") = 1
+)"""
+
+
 # User-agent labels of a CTE named ``agents`` (column user_agent): the lowest
 # matching rule of each target, Other when none matches.
 AGENT_LABELS_CTE = """

@@ -75,6 +75,9 @@ FACT_COLUMNS = [
     "inserted_at",
 ]
 
+# Column types of the fact table.
+FACT_SCHEMA = ", ".join(f"{c} {({'time_stamp': 'bigint', 'inserted_at': 'timestamp'}).get(c, 'string')}" for c in FACT_COLUMNS)
+
 # Event fields the fact table stores (everything but the load time).
 FACT_EVENT_FIELDS = FACT_COLUMNS[:-1]
 

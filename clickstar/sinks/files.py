@@ -33,3 +33,20 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, jpath = _fs_and_path(spark, path)
+    source = fs.open(jpath)
+    try:
+        return bytes(source.readAllBytes()).decode("utf-8")
+    finally:
+        source.close()
+
+
+def rename(spark: SparkSession, path: str, target: str) -> bool:
+    """Give a file or folder a name that is still free; False if the file system refuses."""
+    fs, jpath = _fs_and_path(spark, path)
+    jtarget = _fs_and_path(spark, target)[1]
+    fs.mkdirs(jtarget.getParent())
+    return bool(fs.rename(jpath, jtarget))

@@ -8,11 +8,14 @@ envelope, which stand in for a topic in backfills and tests.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickstar.schema import ENVELOPE_SCHEMA
+from clickstar.session import new_work_dir
 from clickstar.sources.tables import table_path
 
 TOPIC_TABLE = "topic_records"
@@ -67,3 +70,12 @@ def spread(records: DataFrame) -> DataFrame:
     if records.isStreaming or records.rdd.getNumPartitions() >= cores:
         return records
     return records.repartition(cores)
+
+
+def by_broker_day(records: DataFrame) -> list[tuple[dt.date, str]]:
+    """Write records to one folder per UTC date of their broker timestamp; returns dates and folders in order."""
+    spark, root = records.sparkSession, new_work_dir(records.sparkSession, "topic-days")
+    dated = records.withColumn("_day", F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / 86_400_000_000).cast("int")))
+    dated.hint("rebalance", "_day").write.partitionBy("_day").parquet(root)
+    days = sorted(r["_day"] for r in spark.read.parquet(root).select("_day").distinct().collect()) if not dated.isEmpty() else []
+    return [(day, f"{root}/_day={day}") for day in days]

@@ -1,8 +1,8 @@
 """The streaming warehouse load.
 
 Each micro-batch of topic records is parsed, filtered to product views,
-de-duplicated within the batch and loaded: the four dimensions are merged
-first, then the facts are appended (see :func:`clickstar.plans.star.load_batch`).
+de-duplicated within the batch and loaded: the four dimensions are merged and the
+facts appended in one step (see :func:`clickstar.plans.star.load_batch`).
 The checkpoint records which offsets each batch covered; a batch replayed after
 a restart finds its facts already committed and writes nothing.
 """
@@ -10,16 +10,17 @@ a restart finds its facts already committed and writes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickstar.functions.user_agents import Rule
+from clickstar.plans import views_sql as sql
 from clickstar.plans.inputs import Inputs
 from clickstar.plans.star import load_batch
+from clickstar.plans.views_sql import with_views
 from clickstar.session import new_work_dir
 from clickstar.sinks.warehouse import Seed, Warehouse
 from clickstar.sources.topic import stream_records
-from clickstar.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER, run_until_caught_up, with_trigger
+from clickstar.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER, arriving_by_day, run_until_caught_up, with_trigger
 
 
 def start_star_load(
@@ -36,42 +37,17 @@ def start_star_load(
     ``"available-now"`` to catch up once and stop.  Warehouse batch ids are
     ``first_batch_id`` plus the stream's own batch id, so a new stream (a new
     checkpoint) loading into the same warehouse must start above its last batch.
-    The load time of each batch is the time of its write.  The number of raw
-    records of each batch (malformed and redelivered ones included) is observed
-    in the same pass, as metric ``n_records`` of observation ``"load_batch"`` in
-    the query's progress reports (see :func:`batch_record_counts`).
+    The load time of each batch is the time of its write.  What each batch read and
+    wrote stands in the warehouse's load log.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         load_batch(warehouse, batch, rules, first_batch_id + batch_id, load_ts=None)
 
-    observed = records.observe(BATCH_OBSERVATION, F.count(F.lit(1)).alias("n_records"))
-    writer = observed.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = records.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
 
 
-BATCH_OBSERVATION = "load_batch"
-
-
-def batch_record_counts(query: StreamingQuery) -> dict[int, int]:
-    """Raw records per micro-batch of a running or finished load, from its
-    recent progress reports (batches with no new data report nothing)."""
-    out = {}
-    for progress in query.recentProgress:
-        metrics = progress.observedMetrics.get(BATCH_OBSERVATION) if progress.observedMetrics else None
-        if metrics is not None and progress.numInputRows:
-            out[progress.batchId] = int(metrics["n_records"])
-    return out
-
-
-def appended_facts(warehouse: Warehouse) -> DataFrame:
-    """The fact rows that loads appended to ``warehouse`` (seed rows excluded)."""
-    out = warehouse.loaded_facts()
-    if out is None:
-        raise ValueError("no batch has been loaded")
-    return out
-
-
 def stream_star_load(
     spark: SparkSession,
     folder: str,
@@ -89,4 +65,34 @@ def stream_star_load(
         warehouse, inputs.rules, root + "/checkpoint", trigger,
     )
     run_until_caught_up(query)
-    return appended_facts(warehouse)
+    return warehouse.loaded_facts()
+
+
+# Reference result of load_batch_audit_trail without loaded_at, as DuckDB SQL over the stored tables.
+LOAD_BATCH_AUDIT_TRAIL_SQL = with_views(
+    "SELECT row_number() OVER (ORDER BY loaded_on) - 1 AS batch_id, offset_ranges, n_records, coalesce(n_dim_time, 0) AS n_dim_time, "
+    "coalesce(n_dim_product, 0) AS n_dim_product, coalesce(n_dim_referrer, 0) AS n_dim_referrer, coalesce(n_dim_user_agent, 0) AS n_dim_user_agent, "
+    "coalesce(n_fact_views, 0) AS n_fact_views FROM read_records LEFT JOIN written USING (loaded_on)",
+    sql.DAILY_VIEWS_CTE,
+    'ranges AS (SELECT CAST(floor(epoch_us("timestamp") / 86400000000.0) AS BIGINT) AS loaded_on, "partition", min("offset") AS start_offset, '
+    'max("offset") + 1 AS end_offset, count(*) AS n FROM topic_records GROUP BY ALL)',
+    "read_records AS (SELECT loaded_on, list(struct_pack(\"partition\", start_offset, end_offset) ORDER BY \"partition\") AS offset_ranges, "
+    "CAST(sum(n) AS BIGINT) AS n_records FROM ranges GROUP BY loaded_on)",
+    f"written AS (SELECT loaded_on, count(DISTINCT CASE WHEN {sql.usable()} THEN row({sql.utc_date()}, {sql.utc_hour()}) END) AS n_dim_time, "
+    "count(DISTINCT product_id) AS n_dim_product, count(DISTINCT referrer_url) AS n_dim_referrer, count(DISTINCT user_agent) AS n_dim_user_agent, "
+    "count(*) AS n_fact_views FROM daily_views GROUP BY loaded_on)",
+)
+
+
+def load_batch_audit_trail(spark: SparkSession, folder: str, warehouse_root: str | None = None) -> DataFrame:
+    """Stream the topic into an empty warehouse, one micro-batch per UTC date of the
+    broker timestamp, and return the log that the load wrote: per batch its offsets, the
+    rows written to each table and the load time.
+
+    The stream stops after each date and goes on from its checkpoint with the next."""
+    inputs = Inputs(spark, folder)
+    root = warehouse_root or new_work_dir(spark, "audit-trail")
+    warehouse = Warehouse(spark, root + "/warehouse")
+    for _, records in arriving_by_day(inputs.records, root + "/topic"):
+        run_until_caught_up(start_star_load(records, warehouse, inputs.rules, root + "/checkpoint", AVAILABLE_NOW))
+    return warehouse.load_log()

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from clickstar.operators.facts import load_time
@@ -11,7 +10,7 @@ from clickstar.plans import load
 from clickstar.plans.inputs import Inputs
 from clickstar.plans.star import load_batch
 from clickstar.schema import DIMENSION_ORDER, FACT_COLUMNS
-from clickstar.sinks.warehouse import FACT_TABLE, Seed, Warehouse
+from clickstar.sinks.warehouse import Seed, Warehouse
 from tests.compare import rows_of
 
 LOAD_TS = dt.datetime(2026, 6, 1, 0, 0, 0)
@@ -38,7 +37,7 @@ def test_star_load_replay_writes_nothing(spark, small, scratch):
     assert not load_batch(wh, inputs.records, inputs.rules, 7, LOAD_TS)
     assert sorted(rows_of(wh.facts())) == facts
     assert {name: sorted(rows_of(wh.dimension(name))) for name in DIMENSION_ORDER} == first
-    new = wh.batch_facts(7)
+    new = wh.appended_facts()
     assert new.where(F.col("inserted_at") != F.lit(LOAD_TS)).count() == 0
     assert wh.facts().count() == inputs.table("dw_fact_views").count() + new.count()
 
@@ -56,14 +55,14 @@ def test_second_batch_merges_from_first(spark, small, scratch):
     assert dim.count() == dim.select("referrer_url").distinct().count()
     seen = load.dim_referrer_build(spark, small).select("referrer_url")
     assert seen.join(dim, "referrer_url", "left_anti").count() == 0
-    assert wh.committed_batches(FACT_TABLE) == [0, 1]
+    assert sorted(r.batch_id for r in wh.load_log().collect()) == [0, 1]
 
 
 def test_resume_loads_only_undone_records(spark, small, scratch):
     facts = load.resume_after_stop(spark, small, load_ts=LOAD_TS, warehouse_root=scratch + "/wh")
     wh = Warehouse(spark, scratch + "/wh", Seed(small))
     log = wh.batch_log()
-    assert log is not None and log.where(F.col("status") == "committed").count() > 0
+    assert log.where(F.col("status") == "committed").count() > 0
     # Facts of the resumed run never carry an id whose only view record was done.
     assert facts.select(*FACT_COLUMNS).count() == facts.select("_id").distinct().count()
 
@@ -85,44 +84,6 @@ def test_second_resume_loads_only_what_arrived_since(spark, small, scratch):
     assert load.resume_after_stop(spark, small, LOAD_TS, warehouse_root=root).count() == 0
 
 
-def test_resume_after_a_crash_before_the_facts(spark, small, scratch, monkeypatch):
-    def lost(self, facts, batch_id):
-        raise RuntimeError("lost before the fact write")
-
-    with monkeypatch.context() as patched:
-        patched.setattr(Warehouse, "write_facts", lost)
-        with pytest.raises(RuntimeError):
-            load.resume_after_stop(spark, small, LOAD_TS, warehouse_root=scratch + "/wh")
-    assert Warehouse(spark, scratch + "/wh").batch_log() is None
-    again = load.resume_after_stop(spark, small, LOAD_TS, warehouse_root=scratch + "/wh")
-    assert again.count() == load.resume_after_stop(spark, small, LOAD_TS).count() > 0
-    assert Warehouse(spark, scratch + "/wh").batch_log() is not None
-
-
-def test_empty_warehouse_and_replay_of_a_compacting_batch(spark, small, scratch, monkeypatch):
-    inputs = Inputs(spark, small)
-    parts = [inputs.records.where(F.col("offset") % 3 == i) for i in range(3)]
-
-    def lost(self, facts, batch_id):
-        raise RuntimeError("lost before the fact write")
-
-    clean, crashed = Warehouse(spark, scratch + "/clean"), Warehouse(spark, scratch + "/crashed")
-    assert crashed.dimension("dim_time").count() == 0
-    for i, part in enumerate(parts):
-        load_batch(clean, part, inputs.rules, i, LOAD_TS, compact_every=2)
-        if i == 1:
-            with monkeypatch.context() as patched:
-                patched.setattr(Warehouse, "write_facts", lost)
-                with pytest.raises(RuntimeError):
-                    load_batch(crashed, part, inputs.rules, i, LOAD_TS, compact_every=2)
-        assert load_batch(crashed, part, inputs.rules, i, LOAD_TS, compact_every=2)
-        assert not load_batch(crashed, part, inputs.rules, i, LOAD_TS, compact_every=2)
-    assert crashed.committed_batches("dim_product/full") == [1]
-    for name in DIMENSION_ORDER:
-        assert sorted(rows_of(crashed.dimension(name))) == sorted(rows_of(clean.dimension(name)))
-    assert sorted(rows_of(crashed.facts())) == sorted(rows_of(clean.facts()))
-
-
 def test_export_of_a_topic_without_views(spark, small, scratch):
     Inputs(spark, small).records.limit(0).write.parquet(scratch + "/topic_records.parquet")
     exported = load.fact_views_partitioned_export(spark, scratch, LOAD_TS)
@@ -149,44 +110,3 @@ def test_results_do_not_depend_on_time_zone(spark, small):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert before == after
-
-
-def test_deltas_and_compaction_agree(spark, small, scratch):
-    inputs = Inputs(spark, small)
-    records = inputs.records
-    parts = [records.where(F.col("offset") % 3 == i) for i in range(3)]
-    # One warehouse folds every delta at once, the other keeps them all.
-    eager = Warehouse(spark, scratch + "/eager", Seed(small))
-    lazy = Warehouse(spark, scratch + "/lazy", Seed(small))
-    for i, part in enumerate(parts):
-        load_batch(eager, part, inputs.rules, i, LOAD_TS, compact_every=1)
-        load_batch(lazy, part, inputs.rules, i, LOAD_TS, compact_every=100)
-    for name in DIMENSION_ORDER:
-        assert sorted(rows_of(eager.dimension(name))) == sorted(rows_of(lazy.dimension(name)))
-    one = Warehouse(spark, scratch + "/one", Seed(small))
-    load_batch(one, records, inputs.rules, 0, LOAD_TS)
-    # Dimensions whose rows do not depend on batch order agree with a one-batch load.
-    for name in ("dim_time", "dim_referrer", "dim_user_agent"):
-        assert sorted(rows_of(one.dimension(name))) == sorted(rows_of(lazy.dimension(name)))
-
-
-def test_failure_before_facts_then_replay_equals_clean_run(spark, small, scratch):
-    inputs = Inputs(spark, small)
-
-    class FailingFacts(Warehouse):
-        def write_facts(self, facts, batch_id):
-            raise RuntimeError("lost before the fact write")
-
-    crashed = FailingFacts(spark, scratch + "/crashed", Seed(small))
-    try:
-        load_batch(crashed, inputs.records, inputs.rules, 3, LOAD_TS)
-    except RuntimeError:
-        pass
-    # The restart replays the same batch id against the same folder.
-    restarted = Warehouse(spark, scratch + "/crashed", Seed(small))
-    assert load_batch(restarted, inputs.records, inputs.rules, 3, LOAD_TS)
-    clean = Warehouse(spark, scratch + "/clean", Seed(small))
-    load_batch(clean, inputs.records, inputs.rules, 3, LOAD_TS)
-    for name in DIMENSION_ORDER:
-        assert sorted(rows_of(restarted.dimension(name))) == sorted(rows_of(clean.dimension(name)))
-    assert sorted(rows_of(restarted.facts())) == sorted(rows_of(clean.facts()))

@@ -9,6 +9,8 @@ from tests.compare import assert_same
 
 MODULES = [
     "clickstar.plans.load",
+    "clickstar.plans.upkeep",
+    "clickstar.plans.daily",
     "clickstar.plans.audits",
     "clickstar.plans.reports",
     "clickstar.plans.sessions",

@@ -47,12 +47,11 @@ def test_stream_load_laws(spark, small, scratch):
     records = stream_records(spark, folder, name="topic_records-*.parquet", max_files_per_trigger=1)
     query = stream_load.start_star_load(records, wh, rules, scratch + "/ck", AVAILABLE_NOW)
     run_until_caught_up(query)
-    appended = stream_load.appended_facts(wh)
-    assert len(wh.committed_batches("fact_views")) == 4
-    # Per-batch record counts, observed in the load's own pass, add up to the table.
-    counts = stream_load.batch_record_counts(query)
-    assert len(counts) == 4
-    assert sum(counts.values()) == spark.read.parquet(f"{small}/topic_records.parquet").count()
+    appended = wh.loaded_facts()
+    log = {r.batch_id: r for r in wh.load_log().collect()}
+    assert sorted(log) == [0, 1, 2, 3] and sum(r.n_fact_views for r in log.values()) == appended.count()
+    # Records read per batch, malformed and redelivered ones included, add up to the table.
+    assert sum(r.n_records for r in log.values()) == spark.read.parquet(f"{small}/topic_records.parquet").count()
     batch = load.fact_views_build(spark, small)
     ids = lambda df: {r[0] for r in df.select("_id").distinct().collect()}
     assert ids(appended) == ids(batch)
@@ -68,7 +67,7 @@ def test_stream_load_laws(spark, small, scratch):
     run_until_caught_up(stream_load.start_star_load(
         stream_records(spark, folder, name="topic_records-*.parquet", max_files_per_trigger=1),
         wh, rules, scratch + "/ck", AVAILABLE_NOW))
-    assert stream_load.appended_facts(wh).count() == before
+    assert wh.loaded_facts().count() == before
 
 
 def test_stream_dedup_emits_each_id_once(spark, small, scratch):
