@@ -116,8 +116,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: s
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that hold no passage of the benchmark, unchanged."""
-    found = leaks(docs, benchmark, doc_id, text).select(F.col("doc_id").alias("leaked_id"), "text_hash").distinct()
-    return docs.join(found, F.col(doc_id).eqNullSafe(F.col("leaked_id")) & (F.xxhash64(F.col(text)) == F.col("text_hash")), "left_anti")
+    found = leaks(docs, benchmark, doc_id, text).select("doc_id", "text_hash").distinct()
+    # The rows travel as one column, so that none of theirs can clash with the keys.
+    rows = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"), F.struct(*docs.columns).alias("row"))
+    return rows.join(found, rows["id"].eqNullSafe(found["doc_id"]) & (rows["hash"] == found["text_hash"]), "left_anti").select("row.*")
 
 
 def leaked_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,8 @@ share an entry are then compared in full.
 Groups of near copies would give a number of pairs that grows with the square of
 their size.  Only whether documents are connected matters here, so sets are first
 compared with one other set of their entries, which joins most of a group; all
-remaining pairs are compared only between sets that are not connected yet.  Entries
+remaining pairs are compared only between sets that are not connected yet, each once,
+however many entries it shares.  Entries
 held by the very same sets (the shingles of one shared passage) count as one there,
 and pairs whose parity bits differ in too many places are never formed.
 """
@@ -169,9 +170,14 @@ def _similar(pairs: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -
     return pairs.where(enough(both, F.size("x"), F.size("y"))).select("a", "b").distinct()
 
 
-def _labelled(entries: DataFrame, links: DataFrame) -> DataFrame:
+def _connected(links: DataFrame) -> DataFrame:
+    """Links that connect the same sets as ``links`` do, from each set to the smallest of its component."""
+    return stored(components(links).select(F.col("node").alias("a"), F.col("component").alias("b")), "components")
+
+
+def _labelled(entries: DataFrame, connected: DataFrame) -> DataFrame:
     """Entries with the component of their set, without those whose sets are all connected."""
-    labelled = entries.join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    labelled = entries.join(connected.select(F.col("a").alias("set_id"), F.col("b").alias("component")), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     open_entries = labelled.groupBy("entry").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
     return labelled.join(open_entries.select("entry"), "entry", "left_semi")
 
@@ -213,11 +219,11 @@ def link_sets(docs: DataFrame, sets: DataFrame, shingle: int, percent: int) -> D
     full = stored(_map_sets(chosen, shingle, "set_id long, shingles array<long>", full_sets), "sets")
 
     near = lambda n, m: F.least(n, m) * 100 >= F.greatest(n, m) * percent
-    links = spark.createDataFrame([], "a long, b long")
+    connected = spark.createDataFrame([], "a long, b long")
     turn = 0
     while True:
         # Each set is compared with one other: the pivot that most of its entries name.
-        still_open = stored(_labelled(entries, links), "open-entries")
+        still_open = stored(_labelled(entries, connected), "open-entries")
         order = F.xxhash64("set_id", F.lit(turn))
         pivots = still_open.groupBy("entry").agg(F.min_by(F.struct("set_id", "n", "component"), order).alias("pivot"))
         votes = (
@@ -227,19 +233,25 @@ def link_sets(docs: DataFrame, sets: DataFrame, shingle: int, percent: int) -> D
         pairs = votes.groupBy("set_id").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b")).select(F.col("set_id").alias("a"), "b")
         pairs = stored(pairs, "pairs")
         found = stored(_similar(pairs, one_each, full, percent), "links")
-        links = links.unionByName(found)
+        connected = _connected(connected.unionByName(found))
         turn += 1
         # Go on while this joins a good part of what is left.
         if found.count() * 10 <= pairs.count():
             break
 
-    rest = stored(_labelled(entries, links).join(one_each.select("set_id", "odd"), "set_id"), "open-entries")
-    other = rest.select("entry", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"), F.col("odd").alias("odd_b"))
+    frequent.destroy()
+    rest = stored(_labelled(entries, connected), "open-entries")
+    # Pairs share dozens of entries, so each set brings a list of its own, and a pair is formed at the first it shares.
+    own = rest.groupBy("set_id").agg(F.collect_list("entry").alias("own"))
+    rest = stored(rest.join(own, "set_id").join(one_each.select("set_id", "odd"), "set_id"), "open-entries")
+    other = rest.select("entry", *(F.col(c).alias(f"{c}_b") for c in ("set_id", "n", "component", "odd", "own")))
     apart = sum(F.bit_count(F.col(f"odd.w{k}").bitwiseXOR(F.col(f"odd_b.w{k}"))) for k in range(CELLS // 64))
-    few_apart = apart * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent)
-    pairs = rest.join(other, "entry").where((F.col("set_id") < F.col("b")) & (F.col("component") != F.col("other")) & near(F.col("n"), F.col("m")) & few_apart)
-    pairs = pairs.select(F.col("set_id").alias("a"), "b").distinct()
-    return links.unionByName(stored(_similar(pairs, one_each, full, percent), "links"))
+    few_apart = apart * (100 + percent) <= (F.col("n") + F.col("n_b")) * (100 - percent)
+    pairs = rest.join(other, "entry").where(
+        (F.col("set_id") < F.col("set_id_b")) & (F.col("component") != F.col("component_b")) & near(F.col("n"), F.col("n_b")) & few_apart
+        & (F.array_min(F.array_intersect("own", "own_b")) == F.col("entry")))
+    pairs = pairs.select(F.col("set_id").alias("a"), F.col("set_id_b").alias("b"))
+    return connected.unionByName(stored(_similar(pairs, one_each, full, percent), "links"))
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -276,7 +288,9 @@ def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shi
     """
     groups = similar_documents(docs, doc_id, text, shingle, percent)
     staying = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("staying_id")).distinct()
-    return docs.join(staying, F.col(doc_id).eqNullSafe(F.col("staying_id")), "left_semi")
+    # The rows travel as one column, so that none of theirs can clash with the id.
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.struct(*docs.columns).alias("row"))
+    return rows.join(staying, rows["doc_id"].eqNullSafe(staying["staying_id"]), "left_semi").select("row.*")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
