@@ -37,9 +37,10 @@ def approx_heavy_hitter_products(spark: SparkSession, folder: str, share: float
     With ``k`` counters the estimates undercount by at most N / (k + 1), so the
     products whose estimate reaches share * N - N / (k + 1) include every product
     at or above the share and, for k >= 1000, none more than 0.001 * N below it.
-    By default ``k`` is 20 / share, so that the error is a twentieth of the share.
+    By default ``k`` is 20 / share, at least 1000, so that the error is neither above a
+    twentieth of the share nor above 0.001 * N.
     """
-    k = math.ceil(20 / share) if k is None else k
+    k = max(1000, math.ceil(20 / share)) if k is None else k
     views = Inputs(spark, folder).views(fields=["product_id"])
     summary, n = heavy_hitter_summary(views, "product_id", k)
     threshold = F.lit(share) * n - n / F.lit(k + 1)

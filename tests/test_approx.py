@@ -111,3 +111,15 @@ def test_distinct_ips_per_day_within_bounds(spark, medium):
         if r["ips"] <= 10:
             assert r["n_ips_est"] == r["ips"]
     assert sum(abs(r["n_ips_est"] - r["ips"]) <= 0.05 * r["ips"] for r in rows) >= 0.95 * len(rows)
+
+
+def test_heavy_hitters_of_a_large_share_keep_the_error_bound(spark, scratch):
+    # Made-up views: one product in ten records, the others all different.
+    value = F.to_json(F.struct(F.col("id").cast("string").alias("_id"), F.lit("view_product_detail").alias("collection"),
+                               F.when(F.col("id") % 10 == 0, "hot").otherwise(F.col("id").cast("string")).alias("product_id")))
+    spark.range(40_000).select(
+        F.lit(None).cast("binary").alias("key"), value.cast("binary").alias("value"), F.lit("t").alias("topic"), F.lit(0).alias("partition"),
+        F.col("id").alias("offset"), F.timestamp_seconds("id").alias("timestamp"), F.lit(0).alias("timestampType"),
+    ).write.parquet(scratch + "/topic_records.parquet")
+    found = {r.product_id: r.n_views_est for r in approx.approx_heavy_hitter_products(spark, scratch, share=0.05).collect()}
+    assert set(found) == {"hot"} and 4000 - 40 <= found["hot"] <= 4000

@@ -11,6 +11,7 @@ MODULES = [
     "clickstar.plans.load",
     "clickstar.plans.upkeep",
     "clickstar.plans.daily",
+    "clickstar.plans.journeys",
     "clickstar.plans.audits",
     "clickstar.plans.reports",
     "clickstar.plans.sessions",
