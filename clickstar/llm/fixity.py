@@ -69,6 +69,9 @@ def audit(master: DataFrame, copy: DataFrame) -> DataFrame:
     """Records in which ``copy`` differs from ``master`` (both as ``archive_index`` gives them):
     ``(file, offset, page_id, length, fault)`` with the fault ``changed``, ``missing`` or ``extra``.
 
+    A record that changes its length moves all later ones of its file, so the records of
+    differing ranges are matched by page, not by offset; one that only moved is no fault.
+    Of several records of a page, equal ones are matched first and the rest in file order.
     Sound or empty archives give no rows.
     """
     master, copy = stored(master, "master"), stored(copy, "copy")
@@ -83,10 +86,16 @@ def audit(master: DataFrame, copy: DataFrame) -> DataFrame:
         ]
         suspects = stored(_different(*below, ["file", "range"]), "suspects")
     sides = [
-        index.withColumn("range", F.shiftright("offset", LEAF_BITS)).join(suspects, ["file", "range"], "left_semi")
-        .select("file", "offset", F.struct("page_id", "length", "digest").alias(name)) for name, index in (("master", master), ("copy", copy))
+        index.withColumn("range", F.shiftright("offset", LEAF_BITS)).join(suspects, ["file", "range"], "left_semi").select(
+            "file", "page_id", "digest", F.lit(name).alias("side"), F.struct("offset", "length", "digest").alias("record"))
+        for name, index in (("master", master), ("copy", copy))
     ]
-    fault = F.when(F.col("copy").isNull(), "missing").when(F.col("master").isNull(), "extra").when(F.col("master.digest") != F.col("copy.digest"), "changed")
+    nth = F.row_number().over(W.partitionBy("side", "file", "page_id", "digest").orderBy("record"))
+    alone = sides[0].unionByName(sides[1]).withColumn("nth", nth).groupBy("file", "page_id", "digest", "nth").agg(
+        F.count("*").alias("n_sides"), F.first("side").alias("side"), F.first("record").alias("record")).where("n_sides = 1")
+    nth = F.row_number().over(W.partitionBy("side", "file", "page_id").orderBy("record"))
+    pairs = alone.withColumn("nth", nth).groupBy("file", "page_id", "nth").agg(
+        *[F.first(F.when(F.col("side") == name, F.col("record")), ignorenulls=True).alias(name) for name in ("master", "copy")])
+    fault = F.when(F.col("copy").isNull(), "missing").when(F.col("master").isNull(), "extra").otherwise("changed")
     known = F.coalesce("master", "copy")
-    return sides[0].join(sides[1], ["file", "offset"], "full").withColumn("fault", fault).where("fault is not null").select(
-        "file", "offset", known["page_id"].alias("page_id"), known["length"].alias("length"), "fault")
+    return pairs.select("file", known["offset"].alias("offset"), "page_id", known["length"].alias("length"), fault.alias("fault"))
