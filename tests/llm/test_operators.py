@@ -50,6 +50,16 @@ def test_mix_takes_whole_copies_near_the_targets(spark, docs, none):
     assert mixing.mix(none, ["doc_id"]).count() == 0
 
 
+def test_long_documents_do_not_throw_a_source_off_its_target(spark):
+    # Source a: one document with most of the words; b: three long ones; c: a hundred equal ones.
+    sizes = [("a", 9000)] + [("a", 40)] * 100 + [("b", n) for n in (5000, 3000, 2500)] + [("b", 10)] * 400 + [("c", 200)] * 100 + [("c", 0)] * 3
+    rows = mixing.copies(spark.createDataFrame([(i, *r) for i, r in enumerate(sizes)], "doc_id long, source string, n long"), F.col("n"), ["doc_id"]).collect()
+    assert len(rows) == len(sizes) and all(0 <= r.copies <= 3 for r in rows)
+    for source in "abc":
+        own = [r for r in rows if r.doc.source == source]
+        assert sum(r.copies * r.size for r in own) == pytest.approx(own[0].target, rel=0.03)
+
+
 def test_a_full_source_shares_its_excess(spark):
     sources = spark.createDataFrame([("a", 10), ("b", 100), ("c", 290), (None, 0)], "source string, source_size long")
     targets = {r.source: r.target for r in mixing.source_targets(sources).collect()}
@@ -231,3 +241,14 @@ def test_audit_finds_exactly_the_damage(spark):
     master, copy = fixity.archive_index(pages, 2), fixity.archive_index(damaged, 2).where("page_id <> 300")
     assert {(r.page_id, r.fault) for r in fixity.audit(master, copy).collect()} == {(77, "changed"), (300, "missing")}
     assert fixity.audit(master, master).count() == 0 and fixity.audit(master.where("false"), copy.where("false")).count() == 0
+
+
+def test_an_audit_matches_moved_records_by_page(spark):
+    pages = spark.range(400).select(F.col("id").alias("page_id"), F.lit("http://a/").alias("url"), F.repeat(F.lit("text "), (F.col("id") % 70).cast("int")).alias("html"))
+    twice = pages.unionByName(pages.where("page_id in (5, 6)"))
+    longer = twice.withColumn("html", F.when(F.col("page_id") == 77, F.concat("html", F.lit("x"))).otherwise(F.col("html")))
+    master, copy = fixity.archive_index(twice, 2), fixity.archive_index(longer.where("page_id <> 300"), 2)
+    assert sorted((r.page_id, r.fault) for r in fixity.audit(master, copy).collect()) == [(77, "changed"), (300, "missing")]
+    once = fixity.archive_index(pages, 2)
+    assert sorted((r.page_id, r.fault) for r in fixity.audit(once, master).collect()) == [(5, "extra"), (6, "extra")]
+    assert sorted((r.page_id, r.fault) for r in fixity.audit(master, once).collect()) == [(5, "missing"), (6, "missing")]
