@@ -9,11 +9,11 @@ share an entry are then compared in full.
 
 Groups of near copies would give a number of pairs that grows with the square of
 their size.  Only whether documents are connected matters here, so sets are first
-compared with one other set of their entries, which joins most of a group; all
-remaining pairs are compared only between sets that are not connected yet, each once,
-however many entries it shares.  Entries
-held by the very same sets (the shingles of one shared passage) count as one there,
-and pairs whose parity bits differ in too many places are never formed.
+compared with one other set of their entries, which joins most of a group, then with
+a few random ones, which joins most outliers.  All remaining pairs are compared only
+between sets that are not connected yet, each once, however many entries it shares.
+Entries held by the very same sets (the shingles of one shared passage) count as one
+there, and pairs whose parity bits differ in too many places are never formed.
 """
 
 from __future__ import annotations
@@ -40,6 +40,9 @@ FREQUENT, MOST_FREQUENT = 32, 1_000_000
 #: Shingles of a set are also counted in so many cells: two sets have no more in common than their cells allow.
 CELLS = 256
 
+#: Random partners of each set in the largest group left, on average, before all pairs that are still open are formed.
+PARTNERS = 64
+
 
 def shingle_sets(texts: pa.Array, shingle: int = SHINGLE) -> Iterator[np.ndarray]:
     """The set of shingles of each text, sorted in the common order.
@@ -182,6 +185,31 @@ def _labelled(entries: DataFrame, connected: DataFrame) -> DataFrame:
     return labelled.join(open_entries.select("entry"), "entry", "left_semi")
 
 
+def _near(n: Column, m: Column, percent: int) -> Column:
+    """Whether sets of these sizes can be similar."""
+    return F.least(n, m) * 100 >= F.greatest(n, m) * percent
+
+
+def _open_pairs(entries: DataFrame, connected: DataFrame, one_each: DataFrame, percent: int, share: float = 1.0) -> DataFrame:
+    """Pairs (a, b) of sets that share an entry, are not connected yet and may be similar.
+
+    With a ``share`` below 1, only so many of all sets, picked at random, serve as partners of the others.
+    """
+    rest = stored(_labelled(entries, connected), "open-entries")
+    # Pairs share dozens of entries, so each set brings a list of its own, and a pair is formed at the first it shares.
+    own = rest.groupBy("set_id").agg(F.collect_list("entry").alias("own"))
+    picked = F.pmod(F.xxhash64("set_id", F.lit("partner")), F.lit(1 << 30)) < int(share * (1 << 30))
+    rest = stored(rest.join(own, "set_id").join(one_each.select("set_id", "odd"), "set_id").withColumn("picked", picked), "open-entries")
+    other = rest.where("picked").select("entry", *(F.col(c).alias(f"{c}_b") for c in ("set_id", "n", "component", "odd", "own")))
+    apart = sum(F.bit_count(F.col(f"odd.w{k}").bitwiseXOR(F.col(f"odd_b.w{k}"))) for k in range(CELLS // 64))
+    few_apart = apart * (100 + percent) <= (F.col("n") + F.col("n_b")) * (100 - percent)
+    once = ~F.col("picked") | (F.col("set_id") < F.col("set_id_b"))
+    pairs = rest.join(other, "entry").where(
+        once & (F.col("component") != F.col("component_b")) & _near(F.col("n"), F.col("n_b"), percent) & few_apart
+        & (F.array_min(F.array_intersect("own", "own_b")) == F.col("entry")))
+    return pairs.select(F.col("set_id").alias("a"), F.col("set_id_b").alias("b"))
+
+
 def link_sets(docs: DataFrame, sets: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links (a, b) between set ids that connect all similar sets of ``docs`` (doc_id, text).
 
@@ -218,7 +246,6 @@ def link_sets(docs: DataFrame, sets: DataFrame, shingle: int, percent: int) -> D
 
     full = stored(_map_sets(chosen, shingle, "set_id long, shingles array<long>", full_sets), "sets")
 
-    near = lambda n, m: F.least(n, m) * 100 >= F.greatest(n, m) * percent
     connected = spark.createDataFrame([], "a long, b long")
     turn = 0
     while True:
@@ -227,7 +254,7 @@ def link_sets(docs: DataFrame, sets: DataFrame, shingle: int, percent: int) -> D
         order = F.xxhash64("set_id", F.lit(turn))
         pivots = still_open.groupBy("entry").agg(F.min_by(F.struct("set_id", "n", "component"), order).alias("pivot"))
         votes = (
-            still_open.join(pivots, "entry").where((F.col("component") != F.col("pivot.component")) & near(F.col("n"), F.col("pivot.n")))
+            still_open.join(pivots, "entry").where((F.col("component") != F.col("pivot.component")) & _near(F.col("n"), F.col("pivot.n"), percent))
             .groupBy("set_id", F.col("pivot.set_id").alias("pivot")).agg(F.sum("weight").alias("count"))
         )
         pairs = votes.groupBy("set_id").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b")).select(F.col("set_id").alias("a"), "b")
@@ -240,18 +267,15 @@ def link_sets(docs: DataFrame, sets: DataFrame, shingle: int, percent: int) -> D
             break
 
     frequent.destroy()
-    rest = stored(_labelled(entries, connected), "open-entries")
-    # Pairs share dozens of entries, so each set brings a list of its own, and a pair is formed at the first it shares.
-    own = rest.groupBy("set_id").agg(F.collect_list("entry").alias("own"))
-    rest = stored(rest.join(own, "set_id").join(one_each.select("set_id", "odd"), "set_id"), "open-entries")
-    other = rest.select("entry", *(F.col(c).alias(f"{c}_b") for c in ("set_id", "n", "component", "odd", "own")))
-    apart = sum(F.bit_count(F.col(f"odd.w{k}").bitwiseXOR(F.col(f"odd_b.w{k}"))) for k in range(CELLS // 64))
-    few_apart = apart * (100 + percent) <= (F.col("n") + F.col("n_b")) * (100 - percent)
-    pairs = rest.join(other, "entry").where(
-        (F.col("set_id") < F.col("set_id_b")) & (F.col("component") != F.col("component_b")) & near(F.col("n"), F.col("n_b")) & few_apart
-        & (F.array_min(F.array_intersect("own", "own_b")) == F.col("entry")))
-    pairs = pairs.select(F.col("set_id").alias("a"), F.col("set_id_b").alias("b"))
-    return connected.unionByName(stored(_similar(pairs, one_each, full, percent), "links"))
+    holders = _labelled(entries, connected).groupBy("entry").agg(F.count("*").alias("n")).agg(F.max("n")).first()[0] or 0
+    # Outliers of a large group are similar to many of its sets, so a few random partners connect most of them.
+    # When only sets without such partners are left, each is compared with all others that share an entry.
+    share = PARTNERS / max(holders, 1)
+    while share < 1:
+        found = stored(_similar(_open_pairs(entries, connected, one_each, percent, share), one_each, full, percent), "links")
+        connected = _connected(connected.unionByName(found))
+        share *= PARTNERS
+    return connected.unionByName(stored(_similar(_open_pairs(entries, connected, one_each, percent), one_each, full, percent), "links"))
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
