@@ -97,6 +97,8 @@ def copies(docs: DataFrame, size: Column, key: list[str | Column], source: str =
     is_long = F.col("size") * LONG > F.col("source_size")
     targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     targets = targets.withColumn("origin", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).drop("source")
+    # Spark knows the size of a written table, so it copies a small one to all tasks and leaves the rows of a hot source where they are.
+    targets = stored(targets, "targets")
     # Fewer than LONG documents of a source can be long.
     longest = sizes.join(targets, "origin").where(is_long).groupBy("origin").agg(F.sort_array(F.collect_list("size"), asc=False).alias("long"))
     placed = _place_long(F.coalesce("long", F.array().cast("array<long>")), F.col("target"), F.col("source_size"), most)
