@@ -68,8 +68,8 @@ def has_object_shape(text: Column) -> Column:
     return t.startswith("{") & t.endswith("}")
 
 
-def parse_event(value: Column, schema: T.StructType = EVENT_SCHEMA) -> Column:
-    """Struct of the event fields; NULL when the payload is not one JSON object.
+def parse_event(value: Column, schema: T.StructType | T.MapType = EVENT_SCHEMA) -> Column:
+    """Struct of the event fields, or a map of all fields; NULL when the payload is not one JSON object.
 
     The object is read as a member of a wrapping object, after a check that it is
     also valid as an array element (see :func:`is_one_json_value`).
