@@ -4,9 +4,15 @@
     python -m clickstar run JOB FOLDER OUTPUT [--param name=value ...]
     python -m clickstar stream-load --warehouse DIR --checkpoint DIR --rules PATH \\
         [--seed FOLDER] [--trigger "30 seconds"|available-now] --kafka name=value ...
-
-``run`` writes the job's result as Parquet to OUTPUT.  ``stream-load`` starts
-the streaming warehouse load from Kafka and blocks until it stops.
+    python -m clickstar tap raw|parsed --checkpoint DIR [--keep DIR] (--kafka name=value ... | --files FOLDER)
+    python -m clickstar relay --checkpoint DIR --rejects DIR (--to-files DIR | --to-topic NAME --to name=value ...) \\
+        (--kafka name=value ... | --files FOLDER)
+    python -m clickstar archive DIR (--kafka name=value ... | --files FOLDER)
+
+``run`` writes the job's result as Parquet to OUTPUT.  The other commands start a
+stream and block until it stops: the warehouse load, a viewer that prints records to
+the console, the relay to another topic, and the archive of raw records.  They read Kafka
+or, with ``--files``, the Parquet topic table of a folder.
 """
 
 from __future__ import annotations
@@ -41,6 +47,45 @@ def _typed(fn, params: dict[str, str]) -> dict:
     return out
 
 
+def _source(spark: SparkSession, args: argparse.Namespace):
+    from clickstar.sources.topic import stream_kafka, stream_records
+
+    return stream_records(spark, args.files) if args.files else stream_kafka(spark, _pairs(args.kafka))
+
+
+def _start_stream(spark: SparkSession, args: argparse.Namespace):
+    """The viewer, relay or archive that the command line asks for."""
+    from clickstar.streaming import archive, relay, taps
+
+    records = _source(spark, args)
+    if args.command == "tap":
+        rows = taps.raw_payloads(records) if args.rows == "raw" else taps.parsed_payloads(records)
+        return taps.start_tap(rows, args.checkpoint, args.trigger, keep=args.keep)
+    if args.command == "archive":
+        return archive.start_archive(records, args.folder, args.trigger)
+    target = relay.FileTarget(args.to_files) if args.to_files else relay.KafkaTarget(args.to_topic, _pairs(args.to))
+    return relay.start_relay(records, target, relay.FileTarget(args.rejects), args.checkpoint, args.trigger)
+
+
+def _add_streams(sub) -> None:
+    tap, relay, archive = (sub.add_parser(name) for name in ("tap", "relay", "archive"))
+    tap.add_argument("rows", choices=["raw", "parsed"])
+    tap.add_argument("--keep")
+    archive.add_argument("folder")
+    relay.add_argument("--rejects", required=True)
+    target = relay.add_mutually_exclusive_group(required=True)
+    target.add_argument("--to-files")
+    target.add_argument("--to-topic")
+    relay.add_argument("--to", action="append")
+    for command in (tap, relay, archive):
+        if command is not archive:
+            command.add_argument("--checkpoint", required=True)
+        command.add_argument("--trigger")
+        source = command.add_mutually_exclusive_group(required=True)
+        source.add_argument("--kafka", action="append")
+        source.add_argument("--files")
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="clickstar")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -58,6 +103,7 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--trigger", default="30 seconds")
     stream.add_argument("--first-batch-id", type=int, default=0)
     stream.add_argument("--kafka", action="append", required=True)
+    _add_streams(sub)
     args = parser.parse_args(argv)
 
     from clickstar.jobs import catalogue
@@ -71,6 +117,9 @@ def main(argv: list[str] | None = None) -> None:
         fn = catalogue()[args.job]
         fn(spark, args.folder, **_typed(fn, _pairs(args.param))).write.mode("overwrite").parquet(args.output)
         return
+    if args.command != "stream-load":
+        _start_stream(spark, args).awaitTermination()
+        return
     from clickstar.functions.user_agents import load_rules
     from clickstar.sinks.warehouse import Seed, Warehouse
     from clickstar.sources.topic import stream_kafka

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickstar.schema import EVENT_SCHEMA
+from clickstar.schema import EVENT_SCHEMA, OPTION_FIELDS
 
 # White space allowed around a JSON value (RFC 8259).
 _JSON_WHITESPACE = " \t\r\n"
@@ -68,6 +68,18 @@ def has_object_shape(text: Column) -> Column:
     return t.startswith("{") & t.endswith("}")
 
 
+def quote_numbers(text: Column, fields: list[str]) -> Column:
+    """Put quotes around numbers that the JSON reader would rewrite (1.50 as 1.5, 1e2 as 100.0) where
+    they are the value of one of the text ``fields``.
+
+    A field name between an unescaped quote and a quote with a colon is always a key: inside a
+    JSON string each quote has a backslash.  Numbers inside an object or array that a text field holds
+    are still rewritten.
+    """
+    number = r"-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+)|-0"
+    return F.regexp_replace(text, rf'(?<!\\)("(?:{"|".join(fields)})"\s*:\s*)({number})(?=\s*[,}}])', '$1"$2"')
+
+
 def parse_event(value: Column, schema: T.StructType | T.MapType = EVENT_SCHEMA) -> Column:
     """Struct of the event fields, or a map of all fields; NULL when the payload is not one JSON object.
 
@@ -77,9 +89,13 @@ def parse_event(value: Column, schema: T.StructType | T.MapType = EVENT_SCHEMA)
     text = payload_text(value)
     element = F.from_json(as_element(text), "array<string>", STRICT_JSON)
     wrapped = T.StructType([T.StructField("v", schema)])
+    exact = text
+    if isinstance(schema, T.StructType):
+        members = OPTION_FIELDS if "option" in schema.names else []
+        exact = quote_numbers(text, [f.name for f in schema if f.dataType == T.StringType()] + members)
     return F.when(
         value.isNotNull() & is_utf8(text) & has_object_shape(text) & element.isNotNull(),
-        F.from_json(as_member(text), wrapped, STRICT_JSON)["v"],
+        F.from_json(as_member(exact), wrapped, STRICT_JSON)["v"],
     )
 
 

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from clickstar.plans import approx, audits, daily, journeys, load, reports, sessions, star_schema, upkeep
-from clickstar.streaming import feeds, relay, taps
+from clickstar.streaming import archive, feeds, relay, revisions, taps
 from clickstar.streaming import load as stream_load
 from clickstar.streaming import sessions as stream_sessions
 
-MODULES = [load, star_schema, upkeep, daily, audits, reports, sessions, journeys, approx, taps, relay, stream_load, feeds, stream_sessions]
+MODULES = [load, star_schema, upkeep, daily, audits, reports, sessions, journeys, approx, taps, relay, archive, stream_load, feeds, stream_sessions, revisions]
 
 
 def catalogue() -> dict:

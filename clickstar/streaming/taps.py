@@ -12,7 +12,7 @@ from clickstar.plans.views_sql import with_views
 from clickstar.schema import EVENT_FIELDS
 from clickstar.session import new_work_dir
 from clickstar.sources.topic import stream_records
-from clickstar.streaming.runner import AVAILABLE_NOW, run_until_caught_up, with_trigger
+from clickstar.streaming.runner import AVAILABLE_NOW, read_batch_outputs, run_until_caught_up, with_trigger, write_batch_output
 
 
 def raw_payloads(records: DataFrame) -> DataFrame:
@@ -25,31 +25,31 @@ def parsed_payloads(records: DataFrame) -> DataFrame:
     return parse_records(records)
 
 
-def start_console(rows: DataFrame, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    """Print every row of a stream to the console, untruncated."""
-    writer = (
-        rows.writeStream.format("console")
-        .outputMode("append")
-        .option("truncate", "false")
-        .option("numRows", str(2**31 - 1))
-        .option("checkpointLocation", checkpoint)
-    )
+def start_tap(
+    rows: DataFrame, checkpoint: str, trigger: str | None = None, shown: int = 20, keep: str | None = None
+) -> StreamingQuery:
+    """Print the first rows of every micro-batch to the console, untruncated, and keep
+    all rows in the folder ``keep`` if one is given.  Only the printed rows reach the driver."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch.show(shown, truncate=False)
+        if keep:
+            write_batch_output(batch, keep, batch_id)
+
+    writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
 
 
-def _capture(spark: SparkSession, rows: DataFrame, purpose: str, out_dir: str | None) -> DataFrame:
-    """Run a tap over everything available into a Parquet file sink and read it back."""
+def _tap(spark: SparkSession, rows: DataFrame, purpose: str, out_dir: str | None) -> DataFrame:
+    """Show everything available and read back what was shown and kept."""
     out = out_dir or new_work_dir(spark, purpose)
-    writer = rows.writeStream.format("parquet").outputMode("append").option("path", out + "/rows").option(
-        "checkpointLocation", out + "/checkpoint"
-    )
-    run_until_caught_up(with_trigger(writer, AVAILABLE_NOW).start())
-    return spark.read.parquet(out + "/rows")
+    run_until_caught_up(start_tap(rows, out + "/checkpoint", AVAILABLE_NOW, keep=out + "/rows"))
+    return read_batch_outputs(spark, out + "/rows", rows.schema).drop("batch")
 
 
 def tap_raw(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Stream every raw payload of the topic as text, and return what the tap saw."""
-    return _capture(spark, raw_payloads(stream_records(spark, folder)), "tap-raw", out_dir)
+    return _tap(spark, raw_payloads(stream_records(spark, folder)), "tap-raw", out_dir)
 
 
 # Reference result of tap_parsed, as DuckDB SQL over the stored tables.
@@ -58,4 +58,4 @@ TAP_PARSED_SQL = with_views('SELECT "partition", "offset", ' + ", ".join(EVENT_F
 
 def tap_parsed(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Stream every topic record parsed into the event fields, and return what the tap saw."""
-    return _capture(spark, parsed_payloads(stream_records(spark, folder)), "tap-parsed", out_dir)
+    return _tap(spark, parsed_payloads(stream_records(spark, folder)), "tap-parsed", out_dir)

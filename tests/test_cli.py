@@ -17,3 +17,14 @@ def test_run_writes_the_result(spark, small, scratch):
     got = spark.read.parquet(scratch + "/top")
     assert got.agg({"rank": "max"}).first()[0] <= 2
     assert got.count() > 0
+
+
+def test_commands_start_viewer_relay_and_archive(spark, small, scratch, capfd):
+    source = ["--files", small, "--trigger", "available-now"]
+    main(["tap", "raw", "--checkpoint", scratch + "/tap", "--keep", scratch + "/seen", *source])
+    # A whole payload stands on one line of the console.
+    assert any(len(line) > 400 for line in capfd.readouterr().out.splitlines())
+    main(["relay", "--checkpoint", scratch + "/relay", "--to-files", scratch + "/sent", "--rejects", scratch + "/bad", *source])
+    main(["archive", scratch + "/archive", *source])
+    count = lambda folder: spark.read.parquet(f"{scratch}/{folder}").count()
+    assert count("seen") == count("sent") + count("bad") == count("archive/topic_records.parquet") > 0

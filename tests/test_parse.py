@@ -86,3 +86,13 @@ def test_relay_validity(spark):
     dup = spark.createDataFrame([(b'{"a":1,"a":2}',), (b"12",), (b"12 13",)], "value binary")
     flags = [r[0] for r in dup.select(is_valid_json(F.col("value"))).collect()]
     assert flags == [False, True, False]
+
+
+def test_text_fields_keep_numbers_as_written(spark):
+    # Payloads made up for the test: numbers as values, and text that only looks like a number field.
+    payload = rb'{"ip": 1.50, "store_id":1e2 ,"api_version":-0,"user_id_db":12,"time_stamp":1.0,"local_time":":2.50,","user_agent":"\"ip\":3.10,","option":[{"option_id":7.0}]}'
+    e = spark.createDataFrame([(payload,), (b'{"ip":1.50x}',)], "value binary").select(parse_event(F.col("value")).alias("e")).collect()
+    r = e[0].e
+    assert (r.ip, r.store_id, r.api_version, r.user_id_db, r.time_stamp) == ("1.50", "1e2", "-0", "12", None)
+    assert (r.local_time, r.user_agent, r.option[0].option_id) == (":2.50,", '"ip":3.10,', "7.0")
+    assert e[1].e is None

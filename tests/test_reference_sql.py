@@ -19,6 +19,8 @@ MODULES = [
     "clickstar.streaming.relay",
     "clickstar.streaming.taps",
     "clickstar.streaming.sessions",
+    "clickstar.streaming.archive",
+    "clickstar.streaming.revisions",
 ]
 
 
