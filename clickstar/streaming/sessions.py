@@ -15,7 +15,8 @@ Sessions are stored partitioned by the day they end.  A session a new view can
 touch ends at most ``gap_s`` before that view, so a batch reads and rewrites
 only the days from its earliest view (or the previous event-time high mark)
 on, never the whole history.  A session closes once the greatest event time
-seen passes its end by more than ``gap_s``; each batch emits the sessions that
+seen passes its end by more than ``gap_s``; a view dated after its arrival counts
+with its broker time there, so a wrong clock closes nothing.  Each batch emits the sessions that
 closed in it, and the closed sessions a late view changed, as revisions.
 
 Matching views and sessions by device and time is an equi-join on (device,
@@ -178,8 +179,10 @@ class SessionStore:
 
 
 def process_batch(store: SessionStore, new: DataFrame, batch_id: int, gap_s: int) -> None:
-    """Fold one micro-batch of views (device_id, product_id, t) into ``store``."""
-    bounds = new.agg(F.min("t").alias("lo"), F.max("t").alias("hi")).first()
+    """Fold one micro-batch of views (device_id, product_id, t and, if known, the broker time ``arrived``) into ``store``."""
+    seen = F.least("t", "arrived") if "arrived" in new.columns else F.col("t")
+    bounds = new.agg(F.min("t").alias("lo"), F.max(seen).alias("hi")).first()
+    new = new.drop("arrived")
     if bounds["lo"] is None:
         return
     previous_mark = store.high_mark(before=batch_id)
@@ -228,9 +231,9 @@ def start_device_sessions(
     records: DataFrame, store: SessionStore, checkpoint: str, gap_s: int = 1800, trigger: str | None = None
 ) -> StreamingQuery:
     """Sessionise the views of a record stream into ``store``."""
-    views = unique_views(records, fields=["device_id", "product_id", "time_stamp"])
+    views = unique_views(records, fields=["device_id", "product_id", "time_stamp"], keep=("timestamp",))
     timed = views.where(F.col("device_id").isNotNull() & epochs.usable(F.col("time_stamp"))).select(
-        "device_id", "product_id", F.col("time_stamp").alias("t")
+        "device_id", "product_id", F.col("time_stamp").alias("t"), F.unix_seconds("timestamp").alias("arrived")
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:

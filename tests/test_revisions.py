@@ -9,6 +9,7 @@ from clickstar.plans.load import fact_views_build
 from clickstar.schema import ENVELOPE_SCHEMA
 from clickstar.streaming import revisions
 from clickstar.streaming.archive import topic_archive
+from clickstar.streaming.sessions import SessionStore, process_batch
 from tests.compare import rows_of
 
 DAY = 86400
@@ -49,6 +50,15 @@ def test_late_views_revise_merge_and_withdraw_sessions(spark, scratch):
     }
 
 
+def test_a_view_from_the_future_closes_no_session(spark, scratch):
+    store = SessionStore(spark, scratch)
+    columns = "device_id string, product_id string, t long, arrived long"
+    process_batch(store, spark.createDataFrame([("d", "p", 1000, 1001), ("e", "p", 4102444800, 1002)], columns), 0, 1800)
+    process_batch(store, spark.createDataFrame([("f", "p", 9000, 9001)], columns), 1, 1800)
+    assert [(r.device_id, r.status, r.batch) for r in store.emitted().collect()] == [("d", "closed", 1)]
+    assert store.sessions().count() == 3
+
+
 def test_empty_topic_has_no_changes(spark, scratch):
     os.makedirs(scratch, exist_ok=True)
     spark.createDataFrame([], ENVELOPE_SCHEMA).write.parquet(scratch + "/topic_records.parquet")
