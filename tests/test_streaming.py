@@ -4,6 +4,7 @@ import os
 import time
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from clickstar.plans import load
@@ -40,6 +41,18 @@ def _split_topic(src_folder: str, dest: str, parts: int = 4) -> str:
     return dest
 
 
+#: Jobs that read the topic as a stream.
+STREAMED = [
+    feeds.stream_dedup_exactly_once,
+]
+
+
+@pytest.mark.parametrize("job", STREAMED)
+def test_a_topic_stored_as_a_folder_is_streamed_whole(spark, small, scratch, job):
+    read_records(spark, small).repartition(3).write.parquet(f"{scratch}/topic_records.parquet")
+    assert job(spark, scratch).count() == job(spark, small).count() > 0
+
+
 def test_stream_load_laws(spark, small, scratch):
     folder = _split_topic(small, scratch + "/topic")
     rules = load_rules(read_table(spark, folder, "ua_rules"))
