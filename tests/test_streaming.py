@@ -44,6 +44,7 @@ def _split_topic(src_folder: str, dest: str, parts: int = 4) -> str:
 #: Jobs that read the topic as a stream.
 STREAMED = [
     feeds.stream_dedup_exactly_once,
+    feeds.stream_late_event_monitor,
 ]
 
 
