@@ -45,6 +45,7 @@ def _split_topic(src_folder: str, dest: str, parts: int = 4) -> str:
 STREAMED = [
     feeds.stream_dedup_exactly_once,
     feeds.stream_late_event_monitor,
+    feeds.stream_trending_products,
 ]
 
 
