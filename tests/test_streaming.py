@@ -46,6 +46,7 @@ STREAMED = [
     feeds.stream_dedup_exactly_once,
     feeds.stream_late_event_monitor,
     feeds.stream_trending_products,
+    feeds.stream_windowed_view_counts,
 ]
 
 
