@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickstar.plans import load
 from clickstar.sinks.warehouse import Seed, Warehouse
 from clickstar.sources.tables import read_table
-from clickstar.streaming import feeds, relay
+from clickstar.streaming import archive, feeds, relay
 from clickstar.streaming import load as stream_load
 from clickstar.streaming.runner import AVAILABLE_NOW, run_until_caught_up
 from clickstar.sources.topic import stream_records
@@ -47,6 +47,7 @@ STREAMED = [
     feeds.stream_late_event_monitor,
     feeds.stream_trending_products,
     feeds.stream_windowed_view_counts,
+    archive.topic_archive,
 ]
 
 
