@@ -7,13 +7,13 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstar.functions.user_agents import Rule
 from clickstar.operators import dimensions, events, facts
 from clickstar.schema import DIMENSION_ORDER
+from clickstar.session import new_work_dir
 from clickstar.sinks.warehouse import FACT_TABLE, LOAD_LOG, LOAD_LOG_SCHEMA, Change, Warehouse
 
 
@@ -78,8 +78,9 @@ def load_batch(warehouse: Warehouse, records: DataFrame, rules: list[Rule], batc
     and log the batch, all visible in one step.  Returns False when the batch was
     already committed (a replay), in which case nothing is written.
 
-    ``load_ts`` defaults to the time of the load.  The views are computed once and
-    kept for the five writes; offsets are read a second time, without the payloads.
+    ``load_ts`` defaults to the time of the load.  The views are written once, in as few
+    files as their size needs, and each of the five tables reads only its columns;
+    offsets are read a second time, without the payloads.
     """
     if warehouse.has_batch(batch_id):
         return False
@@ -90,16 +91,15 @@ def load_batch(warehouse: Warehouse, records: DataFrame, rules: list[Rule], batc
         load_ts = EPOCH + dt.timedelta(microseconds=max(r.newest for r in ranges))
     elif load_ts in (None, NEWEST_RECORD):
         load_ts = dt.datetime.now(dt.timezone.utc)
-    views = events.batch_views(records).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n_views, change, batch = views.count(), warehouse.change(), StarBatch(views, rules, load_ts)
-        with ThreadPoolExecutor(1) as beside:
-            appended = beside.submit(change.append, FACT_TABLE, batch.fact_views)
-            merged = merge_dimensions(change, batch, DIMENSION_ORDER, load_ts)
-        row = (batch_id, [(r.partition, r.start_offset, r.end_offset) for r in ranges], sum(r.n for r in ranges), *merged.values(), n_views)
-        log = warehouse.spark.createDataFrame([row], LOAD_LOG_SCHEMA.removesuffix(", loaded_at timestamp"))
-        change.append(LOAD_LOG, log.withColumn("loaded_at", facts.load_time(load_ts)))
-        change.commit(batch_id, appended.result())
-    finally:
-        views.unpersist()
+    folder = new_work_dir(warehouse.spark, "load-views")
+    events.batch_views(records).write.parquet(folder)
+    views = warehouse.spark.read.parquet(folder)
+    n_views, change, batch = views.count(), warehouse.change(), StarBatch(views, rules, load_ts)
+    with ThreadPoolExecutor(1) as beside:
+        appended = beside.submit(change.append, FACT_TABLE, batch.fact_views)
+        merged = merge_dimensions(change, batch, DIMENSION_ORDER, load_ts)
+    row = (batch_id, [(r.partition, r.start_offset, r.end_offset) for r in ranges], sum(r.n for r in ranges), *merged.values(), n_views)
+    log = warehouse.spark.createDataFrame([row], LOAD_LOG_SCHEMA.removesuffix(", loaded_at timestamp"))
+    change.append(LOAD_LOG, log.withColumn("loaded_at", facts.load_time(load_ts)))
+    change.commit(batch_id, appended.result())
     return True

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from clickstar.operators.facts import load_time
 from clickstar.operators.merge import merge_by_key
-from clickstar.plans import load
+from clickstar.plans import load, star
 from clickstar.plans.inputs import Inputs
-from clickstar.plans.star import load_batch
+from clickstar.plans.star import StarBatch, load_batch
 from clickstar.schema import DIMENSION_ORDER, FACT_COLUMNS
 from clickstar.sinks.warehouse import Seed, Warehouse
 from tests.compare import rows_of
@@ -42,6 +42,24 @@ def test_star_load_replay_writes_nothing(spark, small, scratch):
     assert wh.facts().count() == inputs.table("dw_fact_views").count() + new.count()
 
 
+def test_a_small_load_is_not_cut_into_every_shuffle_partition(spark, small, scratch, monkeypatch):
+    partitions = []
+
+    def watched(views, *rest):
+        partitions.append(views.rdd.getNumPartitions())
+        return StarBatch(views, *rest)
+
+    monkeypatch.setattr(star, "StarBatch", watched)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        inputs = Inputs(spark, small)
+        assert load_batch(Warehouse(spark, scratch + "/wh"), inputs.records, inputs.rules, 0, LOAD_TS)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert partitions[0] <= 8
+
+
 def test_second_batch_merges_from_first(spark, small, scratch):
     inputs = Inputs(spark, small)
     wh = Warehouse(spark, scratch + "/wh", Seed(small))
