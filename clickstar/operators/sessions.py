@@ -78,16 +78,45 @@ def sessions(assigned: DataFrame) -> DataFrame:
 # one task enumerates at most SPLIT_PRODUCTS**2 / 2 pairs of a long session.
 SPLIT_PRODUCTS = 2000
 
+# Sessions with more distinct products than this, such as a crawler's, are long.
+LONG_PRODUCTS = 500
 
-def co_viewed_pairs(assigned: DataFrame, min_sessions: int = 2, split: int = SPLIT_PRODUCTS) -> DataFrame:
+_SESSION = ["device_id", "session_start"]
+_PAIR = ["product_a", "product_b"]
+
+
+def _count_pairs(sp: DataFrame) -> DataFrame:
+    """Sessions per pair of products, with every pair of every session formed.
+
+    The pairs of a session are produced by a self equi-join on the session; a
+    session cut into ``_k`` hash blocks has block pair (i, j), i <= j, joined in its
+    own task, so a long session is spread over k(k+1)/2 tasks."""
+    left = sp.select(
+        *_SESSION, F.col("product_id").alias("_a"), F.col("_blk").alias("_i"),
+        F.explode(F.sequence(F.col("_blk"), F.col("_k") - 1)).alias("_j"),
+    )
+    right = sp.select(
+        *_SESSION, F.col("product_id").alias("_b"), F.col("_blk").alias("_j"),
+        F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_i"),
+    )
+    pairs = left.join(right, [*_SESSION, "_i", "_j"]).where(
+        (F.col("_i") < F.col("_j")) | (F.col("_a") < F.col("_b"))
+    )
+    ordered = pairs.select(F.least("_a", "_b").alias("product_a"), F.greatest("_a", "_b").alias("product_b"))
+    return ordered.groupBy(*_PAIR).agg(F.count(F.lit(1)).alias("n_sessions"))
+
+
+def co_viewed_pairs(
+    assigned: DataFrame, min_sessions: int = 2, split: int = SPLIT_PRODUCTS, long: int = LONG_PRODUCTS
+) -> DataFrame:
     """Unordered pairs of different products viewed in at least ``min_sessions``
     common sessions, with the number of such sessions.
 
     Products seen in fewer than ``min_sessions`` sessions cannot belong to such
-    a pair and are dropped first.  The pairs of a session are produced by a
-    self equi-join on the session; a session with more than ``split`` products
-    is cut into ``k`` hash blocks and block pair (i, j), i <= j, is joined in its
-    own task, so a crawler's long session is spread over k(k+1)/2 tasks.
+    a pair and are dropped first.  A session of more than ``long`` products holds far
+    more pairs than are ever seen again, so its pairs are not all formed: a pair of
+    the result either occurs in a shorter session, and is then looked up in the long
+    ones, or both its products occur in ``min_sessions`` long sessions.
     """
     sp = materialize(
         assigned.where(F.col("product_id").isNotNull()).select("device_id", "session_start", "product_id").distinct()
@@ -95,33 +124,22 @@ def co_viewed_pairs(assigned: DataFrame, min_sessions: int = 2, split: int = SPL
     frequent = sp.groupBy("product_id").agg(F.count(F.lit(1)).alias("_ns")).where(F.col("_ns") >= min_sessions)
     # Cheap to recompute from the written table, so not written again.
     sp = sp.join(frequent.select("product_id"), "product_id", "left_semi")
-    session = ["device_id", "session_start"]
-    sizes = sp.groupBy(*session).agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") >= 2)
+    sizes = sp.groupBy(*_SESSION).agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") >= 2)
     blocks = sizes.withColumn("_k", F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(split))).cast("int"))
     sp = materialize(
-        sp.join(blocks.select(*session, "_k"), session).withColumn(
-            "_blk", F.pmod(F.xxhash64("product_id"), F.col("_k")).cast("int")
-        )
-    )
-    left = sp.select(
-        *session, F.col("product_id").alias("_a"), F.col("_blk").alias("_i"),
-        F.explode(F.sequence(F.col("_blk"), F.col("_k") - 1)).alias("_j"),
-    )
-    right = sp.select(
-        *session, F.col("product_id").alias("_b"), F.col("_blk").alias("_j"),
-        F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_i"),
-    )
-    pairs = left.join(right, [*session, "_i", "_j"]).where(
-        (F.col("_i") < F.col("_j")) | (F.col("_a") < F.col("_b"))
+        sp.join(blocks, _SESSION).withColumn("_blk", F.pmod(F.xxhash64("product_id"), F.col("_k")).cast("int"))
     )
-    return (
-        pairs.select(
-            F.least("_a", "_b").alias("product_a"), F.greatest("_a", "_b").alias("product_b")
-        )
-        .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("n_sessions"))
-        .where(F.col("n_sessions") >= min_sessions)
+    in_short = materialize(_count_pairs(sp.where(F.col("_size") <= long)))
+    in_long = sp.where(F.col("_size") > long)
+    first = in_long.select(*_SESSION, F.col("product_id").alias("product_a"))
+    second = in_long.select(*_SESSION, F.col("product_id").alias("product_b"))
+    looked_up = in_short.select(*_PAIR).join(first, "product_a").join(second, [*_SESSION, "product_b"])
+    both = in_short.join(looked_up.groupBy(*_PAIR).agg(F.count(F.lit(1)).alias("_n_long")), _PAIR, "left").select(
+        *_PAIR, (F.col("n_sessions") + F.coalesce("_n_long", F.lit(0))).alias("n_sessions")
     )
+    again = in_long.groupBy("product_id").agg(F.count(F.lit(1)).alias("_ns")).where(F.col("_ns") >= min_sessions)
+    only_long = _count_pairs(in_long.join(again.select("product_id"), "product_id", "left_semi")).join(in_short, _PAIR, "left_anti")
+    return both.unionByName(only_long).where(F.col("n_sessions") >= min_sessions)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 import itertools
 from collections import Counter, defaultdict
 
+import pytest
+
 from clickstar.operators import sessions as ops
 
 
@@ -60,6 +62,18 @@ def test_pairs_match_brute_force_with_split_sessions(spark):
     assert got == {k: v for k, v in counts.items() if v >= 2}
 
 
+@pytest.mark.parametrize("min_sessions", [1, 2, 3])
+def test_pairs_of_long_sessions_match_brute_force(spark, min_sessions):
+    # Made-up views: three long sessions that share products, and short ones that repeat some of their pairs.
+    rows = ROWS + [("d", f"p{j}", 10 + j) for j in range(30, 80)] + [("e", "p1", 5), ("e", "p70", 6), ("f", "p70", 5), ("f", "p71", 6)]
+    assigned = ops.assign_sessions(spark.createDataFrame(rows, "device_id string, product_id string, t long"))
+    got = {(r[0], r[1]): r[2] for r in ops.co_viewed_pairs(assigned, min_sessions, split=20, long=10).collect()}
+    counts = Counter()
+    for _, s in _brute_sessions(rows, 1800):
+        counts.update(itertools.combinations(sorted({p for _, p in s if p is not None}), 2))
+    assert got == {k: v for k, v in counts.items() if v >= min_sessions}
+
+
 def test_components_match_union_find(spark):
     edges = [("a", "b"), ("b", "c"), ("d", "e"), ("f", "g"), ("g", "h"), ("h", "i"), ("i", "j"), ("c", "k")]
     chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(40)]
