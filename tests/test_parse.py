@@ -1,8 +1,11 @@
 """Payload parsing: permissive per field, strict per payload."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickstar.functions.parse import is_json_object, malformed_reason, parse_event, parse_records
+from clickstar.operators.events import views
+from clickstar.plans import load
 from clickstar.streaming.relay import is_valid_json
 
 # All payloads below are made up for the test; the 0xFF bytes are deliberately invalid UTF-8.
@@ -96,3 +99,16 @@ def test_text_fields_keep_numbers_as_written(spark):
     assert (r.ip, r.store_id, r.api_version, r.user_id_db, r.time_stamp) == ("1.50", "1e2", "-0", "12", None)
     assert (r.local_time, r.user_agent, r.option[0].option_id) == (":2.50,", '"ip":3.10,', "7.0")
     assert e[1].e is None
+
+
+@pytest.mark.parametrize("job", [load.dim_product_build])
+def test_a_job_parses_each_payload_once(spark, small, job):
+    plan = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(StructField(v,") == 1
+
+
+def test_a_view_whose_type_is_written_with_an_escape_counts(spark):
+    # Made-up payloads; the first spells the "v" of the type as an escape.
+    payloads = [(0, 0, b'{"_id":"a","collection":"\\u0076iew_product_detail"}'), (0, 1, b'{"_id":"b","collection":"checkout"}'), (0, 2, None)]
+    records = spark.createDataFrame(payloads, "partition int, offset long, value binary")
+    assert [r["_id"] for r in views(records, ["_id"]).collect()] == ["a"]
