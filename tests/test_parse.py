@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickstar.functions.parse import is_json_object, malformed_reason, parse_event, parse_records
 from clickstar.operators.events import views
-from clickstar.plans import load, reports
+from clickstar.plans import journeys, load, reports
 from clickstar.streaming.relay import is_valid_json
 
 # All payloads below are made up for the test; the 0xFF bytes are deliberately invalid UTF-8.
@@ -101,7 +101,7 @@ def test_text_fields_keep_numbers_as_written(spark):
     assert e[1].e is None
 
 
-@pytest.mark.parametrize("job", [load.dim_product_build, reports.views_by_weekday_hour])
+@pytest.mark.parametrize("job", [load.dim_product_build, reports.views_by_weekday_hour, journeys.device_retention_cohorts])
 def test_a_job_parses_each_payload_once(spark, small, job):
     plan = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(StructField(v,") == 1
