@@ -101,7 +101,7 @@ def test_text_fields_keep_numbers_as_written(spark):
     assert e[1].e is None
 
 
-@pytest.mark.parametrize("job", [load.dim_product_build, reports.views_by_weekday_hour, journeys.device_retention_cohorts])
+@pytest.mark.parametrize("job", [load.dim_product_build, reports.views_by_weekday_hour, journeys.device_retention_cohorts, reports.bot_traffic_share])
 def test_a_job_parses_each_payload_once(spark, small, job):
     plan = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(StructField(v,") == 1
