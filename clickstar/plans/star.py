@@ -15,6 +15,7 @@ from clickstar.operators import dimensions, events, facts
 from clickstar.schema import DIMENSION_ORDER
 from clickstar.session import new_work_dir
 from clickstar.sinks.warehouse import FACT_TABLE, LOAD_LOG, LOAD_LOG_SCHEMA, Change, Warehouse
+from clickstar.sources.topic import spread
 
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -92,7 +93,7 @@ def load_batch(warehouse: Warehouse, records: DataFrame, rules: list[Rule], batc
     elif load_ts in (None, NEWEST_RECORD):
         load_ts = dt.datetime.now(dt.timezone.utc)
     folder = new_work_dir(warehouse.spark, "load-views")
-    events.batch_views(records).write.parquet(folder)
+    events.batch_views(spread(records)).write.parquet(folder)
     views = warehouse.spark.read.parquet(folder)
     n_views, change, batch = views.count(), warehouse.change(), StarBatch(views, rules, load_ts)
     with ThreadPoolExecutor(1) as beside:
