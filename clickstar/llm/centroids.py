@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.llm.storage import stored
+from clickstar.session import stored
 from clickstar.sources.tables import read_table
 
 DIMENSIONS, CLUSTERS, ROUNDS = 64, 40, 5

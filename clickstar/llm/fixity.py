@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from clickstar.llm.storage import stored
+from clickstar.session import stored
 
 #: Records of an archive file, on average.
 RECORDS = 500

@@ -25,9 +25,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.llm.storage import stored
 from clickstar.llm.tokens import Words, gram_hashes, mixed, slices
 from clickstar.operators.components import components
+from clickstar.session import discard, stored
 from clickstar.sources.tables import read_table
 
 SHINGLE = 3
@@ -167,15 +167,21 @@ def _similar(pairs: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -
     # A cell that is full may hide more, so such sets go on unseen.
     full_cell = (F.array_max("x") >= 32766) | (F.array_max("y") >= 32766)
     pairs = pairs.join(side(sets, "a", "cells", "x"), "a").join(side(sets, "b", "cells", "y"), "b")
-    pairs = stored(pairs.where(full_cell | enough(most, total(F.col("x")), total(F.col("y")))).select("a", "b"), "candidates")
+    candidates = stored(pairs.where(full_cell | enough(most, total(F.col("x")), total(F.col("y")))).select("a", "b"), "candidates")
     both = F.size(F.array_intersect("x", "y"))
-    pairs = pairs.join(side(full, "a", "shingles", "x"), "a").join(side(full, "b", "shingles", "y"), "b")
-    return pairs.where(enough(both, F.size("x"), F.size("y"))).select("a", "b").distinct()
+    pairs = candidates.join(side(full, "a", "shingles", "x"), "a").join(side(full, "b", "shingles", "y"), "b")
+    links = stored(pairs.where(enough(both, F.size("x"), F.size("y"))).select("a", "b").distinct(), "links")
+    discard(candidates)
+    return links
 
 
-def _connected(links: DataFrame) -> DataFrame:
-    """Links that connect the same sets as ``links`` do, from each set to the smallest of its component."""
-    return stored(components(links).select(F.col("node").alias("a"), F.col("component").alias("b")), "components")
+def _connected(before: DataFrame, found: DataFrame) -> DataFrame:
+    """Links that connect the same sets as both tables do, from each set to the smallest of its component.
+
+    They take the place of both, which are discarded."""
+    connected = stored(components(before.unionByName(found)).select(F.col("node").alias("a"), F.col("component").alias("b")), "components")
+    discard(before, found)
+    return connected
 
 
 def _labelled(entries: DataFrame, connected: DataFrame) -> DataFrame:
@@ -190,16 +196,17 @@ def _near(n: Column, m: Column, percent: int) -> Column:
     return F.least(n, m) * 100 >= F.greatest(n, m) * percent
 
 
-def _open_pairs(entries: DataFrame, connected: DataFrame, one_each: DataFrame, percent: int, share: float = 1.0) -> DataFrame:
-    """Pairs (a, b) of sets that share an entry, are not connected yet and may be similar.
+def _open_links(entries: DataFrame, connected: DataFrame, one_each: DataFrame, full: DataFrame, percent: int, share: float = 1.0) -> DataFrame:
+    """Pairs (a, b) of similar sets that share an entry and are not connected yet.
 
     With a ``share`` below 1, only so many of all sets, picked at random, serve as partners of the others.
     """
-    rest = stored(_labelled(entries, connected), "open-entries")
+    still_open = stored(_labelled(entries, connected), "open-entries")
     # Pairs share dozens of entries, so each set brings a list of its own, and a pair is formed at the first it shares.
-    own = rest.groupBy("set_id").agg(F.collect_list("entry").alias("own"))
+    own = still_open.groupBy("set_id").agg(F.collect_list("entry").alias("own"))
     picked = F.pmod(F.xxhash64("set_id", F.lit("partner")), F.lit(1 << 30)) < int(share * (1 << 30))
-    rest = stored(rest.join(own, "set_id").join(one_each.select("set_id", "odd"), "set_id").withColumn("picked", picked), "open-entries")
+    rest = stored(still_open.join(own, "set_id").join(one_each.select("set_id", "odd"), "set_id").withColumn("picked", picked), "open-entries")
+    discard(still_open)
     other = rest.where("picked").select("entry", *(F.col(c).alias(f"{c}_b") for c in ("set_id", "n", "component", "odd", "own")))
     apart = sum(F.bit_count(F.col(f"odd.w{k}").bitwiseXOR(F.col(f"odd_b.w{k}"))) for k in range(CELLS // 64))
     few_apart = apart * (100 + percent) <= (F.col("n") + F.col("n_b")) * (100 - percent)
@@ -207,13 +214,16 @@ def _open_pairs(entries: DataFrame, connected: DataFrame, one_each: DataFrame, p
     pairs = rest.join(other, "entry").where(
         once & (F.col("component") != F.col("component_b")) & _near(F.col("n"), F.col("n_b"), percent) & few_apart
         & (F.array_min(F.array_intersect("own", "own_b")) == F.col("entry")))
-    return pairs.select(F.col("set_id").alias("a"), F.col("set_id_b").alias("b"))
+    links = _similar(pairs.select(F.col("set_id").alias("a"), F.col("set_id_b").alias("b")), one_each, full, percent)
+    discard(rest)
+    return links
 
 
 def link_sets(docs: DataFrame, sets: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links (a, b) between set ids that connect all similar sets of ``docs`` (doc_id, text).
 
-    ``sets`` describes the set of each document; see ``similar_documents``.
+    ``sets`` describes the set of each document; see ``similar_documents``.  It is discarded
+    once the sets to compare are taken from it.
     """
     spark = docs.sparkSession
     prefixes = sets.select(F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") > FREQUENT)
@@ -227,16 +237,20 @@ def link_sets(docs: DataFrame, sets: DataFrame, shingle: int, percent: int) -> D
             pa.array(np.concatenate(entries).view(np.int64)), pa.array(np.repeat(np.array([set_id(x) for x in found]), counts)),
             pa.array(np.repeat(np.array([len(x) for x in found], np.int32), counts))], ["entry", "set_id", "n"])
 
-    entries = stored(_map_sets(docs.select("text"), shingle, "entry long, set_id long, n int", entries_of), "entries")
-    shared = entries.groupBy("entry").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).where("least <> most")
-    entries = stored(entries.join(shared.select("entry"), "entry", "left_semi").distinct(), "shared-entries")
-    holders = entries.groupBy("entry").agg(F.count("*").alias("sets"), *(F.bit_xor(F.xxhash64("set_id", F.lit(k))).alias(f"x{k}") for k in (0, 1)))
+    every = stored(_map_sets(docs.select("text"), shingle, "entry long, set_id long, n int", entries_of), "entries")
+    frequent.destroy()
+    shared = every.groupBy("entry").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).where("least <> most")
+    shared = stored(every.join(shared.select("entry"), "entry", "left_semi").distinct(), "shared-entries")
+    discard(every)
+    holders = shared.groupBy("entry").agg(F.count("*").alias("sets"), *(F.bit_xor(F.xxhash64("set_id", F.lit(k))).alias(f"x{k}") for k in (0, 1)))
     merged = holders.groupBy("sets", "x0", "x1").agg(F.min("entry").alias("entry"), F.count("*").alias("weight"))
-    entries = stored(entries.join(merged.select("entry", "weight"), "entry"), "merged-entries")
+    entries = stored(shared.join(merged.select("entry", "weight"), "entry"), "merged-entries")
+    discard(shared)
 
     # Each set with a shared entry is taken from one document.
     one_each = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("cells").alias("cells"), F.first("odd").alias("odd"))
     one_each = stored(one_each.join(entries.select("set_id").distinct(), "set_id", "left_semi"), "compared")
+    discard(sets)
     # Documents without an id cannot be told apart and all stay; a set taken twice only costs space.
     chosen = docs.join(one_each.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
     chosen = chosen.unionByName(docs.where("doc_id is null").select("text"))
@@ -259,23 +273,26 @@ def link_sets(docs: DataFrame, sets: DataFrame, shingle: int, percent: int) -> D
         )
         pairs = votes.groupBy("set_id").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b")).select(F.col("set_id").alias("a"), "b")
         pairs = stored(pairs, "pairs")
-        found = stored(_similar(pairs, one_each, full, percent), "links")
-        connected = _connected(connected.unionByName(found))
+        discard(still_open)
+        found = _similar(pairs, one_each, full, percent)
+        few = found.count() * 10 <= pairs.count()
+        discard(pairs)
+        connected = _connected(connected, found)
         turn += 1
         # Go on while this joins a good part of what is left.
-        if found.count() * 10 <= pairs.count():
+        if few:
             break
 
-    frequent.destroy()
     holders = _labelled(entries, connected).groupBy("entry").agg(F.count("*").alias("n")).agg(F.max("n")).first()[0] or 0
     # Outliers of a large group are similar to many of its sets, so a few random partners connect most of them.
     # When only sets without such partners are left, each is compared with all others that share an entry.
     share = PARTNERS / max(holders, 1)
     while share < 1:
-        found = stored(_similar(_open_pairs(entries, connected, one_each, percent, share), one_each, full, percent), "links")
-        connected = _connected(connected.unionByName(found))
+        connected = _connected(connected, _open_links(entries, connected, one_each, full, percent, share))
         share *= PARTNERS
-    return connected.unionByName(stored(_similar(_open_pairs(entries, connected, one_each, percent), one_each, full, percent), "links"))
+    connected = _connected(connected, _open_links(entries, connected, one_each, full, percent))
+    discard(entries, one_each, full)
+    return connected
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -296,9 +313,10 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             cells, _parities(cells)], ["doc_id", "n_shingles", "set_id", "prefix", "cells", "odd"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    sets = stored(_map_sets(docs, shingle, f"doc_id {id_type}, n_shingles long, set_id long, prefix array<long>, cells array<short>, odd {PARITIES}", describe), "prefixes")
-    links = link_sets(docs, sets, shingle, percent)
-    labelled = sets.drop("prefix", "cells", "odd").join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    described = stored(_map_sets(docs, shingle, f"doc_id {id_type}, n_shingles long, set_id long, prefix array<long>, cells array<short>, odd {PARITIES}", describe), "prefixes")
+    sets = stored(described.select("doc_id", "n_shingles", "set_id"), "set-ids")
+    links = link_sets(docs, described, shingle, percent)
+    labelled = sets.join(links.select(F.col("a").alias("set_id"), F.col("b").alias("component")), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     with_words = labelled.where("n_shingles > 0")
     least = with_words.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return labelled.join(least, "component", "left").select(

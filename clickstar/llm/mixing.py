@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from clickstar.llm.storage import stored
+from clickstar.session import stored
 from clickstar.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)

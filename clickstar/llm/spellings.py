@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.llm.storage import stored
+from clickstar.session import stored
 from clickstar.sources.tables import read_table
 
 #: Words of fewer letters or fewer occurrences are not looked at; a form is so many times as frequent as its variants.

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.llm.storage import stored
+from clickstar.session import stored
 from clickstar.sources.tables import read_table
 
 #: Leading words that choose a leaf.

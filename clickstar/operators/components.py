@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstar.session import materialize
+from clickstar.session import discard, stored
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -30,10 +30,12 @@ def components(edges: DataFrame) -> DataFrame:
     component's smallest node.  Their number grows with the logarithm of the
     longest chain, and no node's neighbours are gathered in one place.
     """
-    edges = materialize(edges.select("a", "b").where("a <> b").distinct())
+    edges = stored(edges.select("a", "b").where("a <> b").distinct(), "edges")
     before = None
     while True:
-        edges = materialize(_small_star(_large_star(edges)))
+        stars = stored(_small_star(_large_star(edges)), "edges")
+        discard(edges)
+        edges = stars
         # Unchanged stars mean that no node has anything smaller to point at.
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if now == before:

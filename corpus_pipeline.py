@@ -13,7 +13,7 @@ from clickstar.llm.jaccard import one_of_each
 from clickstar.llm.mixing import mix
 from clickstar.llm.quality import fit_on_labels, judge
 from clickstar.llm.sharding import assign_shards
-from clickstar.llm.storage import stored
+from clickstar.session import stored
 from clickstar.sources.tables import read_table
 
 

@@ -5,6 +5,8 @@ import random
 import pytest
 
 from clickstar.llm.jaccard import similar_documents
+from clickstar.session import checkpoint_root, discard, stored
+from clickstar.sinks.files import exists, list_dirs
 
 
 def brute_force(texts, shingle, percent):
@@ -39,3 +41,21 @@ def test_groups_with_outliers_equal_brute_force(spark, shingle, percent, edits):
     found = {r.doc_id: r.component_id for r in similar_documents(rows, shingle=shingle, percent=percent).collect()}
     expected = brute_force(texts, shingle, percent)
     assert found == expected and len(set(expected.values())) > 4
+
+
+def test_tables_between_steps_are_freed(spark, docs):
+    root = checkpoint_root(spark)
+    before = set(list_dirs(spark, root))
+    found = similar_documents(docs)
+    left = {name.rsplit("-", 1)[0] for name in set(list_dirs(spark, root)) - before}
+    # Only what the result is still read from stays: no shingles, entries or pairs.
+    assert left <= {"set-ids", "components", "edges"}
+    assert found.count() == 11
+
+
+def test_only_tables_of_this_run_are_freed(spark, scratch):
+    spark.range(3).write.parquet(scratch + "/given")
+    given, own = spark.read.parquet(scratch + "/given"), stored(spark.range(3), "own")
+    folder = own.inputFiles()[0].rsplit("/", 1)[0]
+    discard(given, own)
+    assert exists(spark, scratch + "/given") and not exists(spark, folder)
