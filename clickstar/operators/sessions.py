@@ -106,18 +106,11 @@ def _count_pairs(sp: DataFrame) -> DataFrame:
     return ordered.groupBy(*_PAIR).agg(F.count(F.lit(1)).alias("n_sessions"))
 
 
-def co_viewed_pairs(
-    assigned: DataFrame, min_sessions: int = 2, split: int = SPLIT_PRODUCTS, long: int = LONG_PRODUCTS
-) -> DataFrame:
-    """Unordered pairs of different products viewed in at least ``min_sessions``
-    common sessions, with the number of such sessions.
+def _products_of_sessions(assigned: DataFrame, min_sessions: int, split: int) -> DataFrame:
+    """Distinct products of each session with its size, written once.
 
-    Products seen in fewer than ``min_sessions`` sessions cannot belong to such
-    a pair and are dropped first.  A session of more than ``long`` products holds far
-    more pairs than are ever seen again, so its pairs are not all formed: a pair of
-    the result either occurs in a shorter session, and is then looked up in the long
-    ones, or both its products occur in ``min_sessions`` long sessions.
-    """
+    Products seen in fewer than ``min_sessions`` sessions cannot belong to a pair of the
+    result and are dropped first."""
     sp = materialize(
         assigned.where(F.col("product_id").isNotNull()).select("device_id", "session_start", "product_id").distinct()
     )
@@ -126,20 +119,93 @@ def co_viewed_pairs(
     sp = sp.join(frequent.select("product_id"), "product_id", "left_semi")
     sizes = sp.groupBy(*_SESSION).agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") >= 2)
     blocks = sizes.withColumn("_k", F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(split))).cast("int"))
-    sp = materialize(
+    return materialize(
         sp.join(blocks, _SESSION).withColumn("_blk", F.pmod(F.xxhash64("product_id"), F.col("_k")).cast("int"))
     )
+
+
+def _common(pairs: DataFrame, sp: DataFrame) -> DataFrame:
+    """Number of sessions in ``sp`` that hold both products, for each pair with any.
+
+    The sessions are those of the pair's rarer product, as a popular one is in nearly all."""
+    seen = sp.groupBy("product_id").agg(F.count(F.lit(1)).alias("_ns"))
+    a, b = (seen.select(F.col("product_id").alias(c), F.col("_ns").alias("_n_" + c[-1])) for c in _PAIR)
+    rarer = F.col("_n_a") <= F.col("_n_b")
+    sided = pairs.select(*_PAIR).join(a, "product_a").join(b, "product_b").select(
+        *_PAIR, F.when(rarer, F.col("product_a")).otherwise(F.col("product_b")).alias("_rare"),
+        F.when(rarer, F.col("product_b")).otherwise(F.col("product_a")).alias("_other"),
+    )
+    first, second = (sp.select(*_SESSION, F.col("product_id").alias(c)) for c in ("_rare", "_other"))
+    met = sided.join(first, "_rare").join(second, [*_SESSION, "_other"])
+    return met.groupBy(*_PAIR).agg(F.count(F.lit(1)).alias("n_sessions"))
+
+
+def _add_common(pairs: DataFrame, sp: DataFrame) -> DataFrame:
+    """Pairs with the sessions of ``sp`` that hold both products added to their number."""
+    more = _common(pairs, sp).withColumnRenamed("n_sessions", "_more")
+    return pairs.join(more, _PAIR, "left").select(*_PAIR, (F.col("n_sessions") + F.coalesce("_more", F.lit(0))).alias("n_sessions"))
+
+
+def _seen_again(sp: DataFrame, min_sessions: int) -> DataFrame:
+    """Rows of the products that at least ``min_sessions`` sessions of ``sp`` hold."""
+    again = sp.groupBy("product_id").agg(F.count(F.lit(1)).alias("_ns")).where(F.col("_ns") >= min_sessions)
+    return sp.join(again, "product_id")
+
+
+def co_viewed_pairs(
+    assigned: DataFrame, min_sessions: int = 2, split: int = SPLIT_PRODUCTS, long: int = LONG_PRODUCTS
+) -> DataFrame:
+    """Unordered pairs of different products viewed in at least ``min_sessions``
+    common sessions, with the number of such sessions.
+
+    A session of more than ``long`` products holds far more pairs than are ever seen
+    again, so its pairs are not all formed: a pair of the result either occurs in a
+    shorter session, and is then looked up in the long ones, or both its products occur
+    in ``min_sessions`` long sessions.
+    """
+    sp = _products_of_sessions(assigned, min_sessions, split)
     in_short = materialize(_count_pairs(sp.where(F.col("_size") <= long)))
     in_long = sp.where(F.col("_size") > long)
-    first = in_long.select(*_SESSION, F.col("product_id").alias("product_a"))
-    second = in_long.select(*_SESSION, F.col("product_id").alias("product_b"))
-    looked_up = in_short.select(*_PAIR).join(first, "product_a").join(second, [*_SESSION, "product_b"])
-    both = in_short.join(looked_up.groupBy(*_PAIR).agg(F.count(F.lit(1)).alias("_n_long")), _PAIR, "left").select(
-        *_PAIR, (F.col("n_sessions") + F.coalesce("_n_long", F.lit(0))).alias("n_sessions")
+    only_long = _count_pairs(_seen_again(in_long, min_sessions)).join(in_short, _PAIR, "left_anti")
+    return _add_common(in_short, in_long).unionByName(only_long).where(F.col("n_sessions") >= min_sessions)
+
+
+def linking_pairs(
+    assigned: DataFrame, min_sessions: int = 2, split: int = SPLIT_PRODUCTS, long: int = LONG_PRODUCTS
+) -> DataFrame:
+    """Enough of the :func:`co_viewed_pairs` to connect all products that these connect.
+
+    The pairs that only long sessions hold can be as many as the square of their
+    products, and nearly all connect what is connected already.  So each product of a
+    long session is first paired with the session's most popular one only.  Then
+    the products that are still apart from most of their session are paired with all others
+    of it that they are not connected to.
+    """
+    sp = _products_of_sessions(assigned, min_sessions, split)
+    in_short = materialize(_count_pairs(sp.where(F.col("_size") <= long)))
+    enough = F.col("n_sessions") >= min_sessions
+    in_long = materialize(_seen_again(sp.where(F.col("_size") > long), min_sessions))
+    looked_up = _add_common(in_short.where(~enough), sp.where(F.col("_size") > long)).where(enough)
+
+    popular = in_long.groupBy(*_SESSION).agg(F.max(F.struct("_ns", "product_id"))["product_id"].alias("_top"))
+    to_top = in_long.join(popular, _SESSION).where("product_id <> _top").select(
+        F.least("product_id", "_top").alias("product_a"), F.greatest("product_id", "_top").alias("product_b")
+    ).distinct()
+    found = materialize(in_short.where(enough).unionByName(looked_up).unionByName(_common(to_top, in_long).where(enough)).select(*_PAIR))
+
+    groups = connected_components(found.select(F.col("product_a").alias("src"), F.col("product_b").alias("dst")))
+    grouped = in_long.join(groups.withColumnRenamed("node", "product_id"), "product_id", "left").select(
+        *_SESSION, "product_id", F.coalesce("group_id", "product_id").alias("_group")
+    )
+    shares = grouped.groupBy(*_SESSION, "_group").agg(F.count(F.lit(1)).alias("_n"))
+    main = shares.groupBy(*_SESSION).agg(F.max(F.struct("_n", "_group"))["_group"].alias("_main"))
+    grouped = materialize(grouped.join(main, _SESSION))
+    apart = grouped.where("_group <> _main").select(*_SESSION, F.col("product_id").alias("_a"), F.col("_group").alias("_group_a"))
+    # Two products that are both apart from their session meet twice; one of the two counts.
+    left = apart.join(grouped, _SESSION).where("_group_a <> _group AND (_group = _main OR _a < product_id)").select(
+        F.least("_a", "product_id").alias("product_a"), F.greatest("_a", "product_id").alias("product_b")
     )
-    again = in_long.groupBy("product_id").agg(F.count(F.lit(1)).alias("_ns")).where(F.col("_ns") >= min_sessions)
-    only_long = _count_pairs(in_long.join(again.select("product_id"), "product_id", "left_semi")).join(in_short, _PAIR, "left_anti")
-    return both.unionByName(only_long).where(F.col("n_sessions") >= min_sessions)
+    return found.unionByName(left.groupBy(*_PAIR).agg(F.count(F.lit(1)).alias("n_sessions")).where(enough).select(*_PAIR))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

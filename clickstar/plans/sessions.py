@@ -90,7 +90,8 @@ PRODUCT_CO_VIEW_GROUPS_SQL = (
 def product_co_view_groups(spark: SparkSession, folder: str, min_sessions: int = 2, gap_s: int = 1800) -> DataFrame:
     """Clusters of products connected by co-view pairs: the least product id of
     each product's cluster and the cluster's size."""
-    pairs = co_viewed_product_pairs(spark, folder, min_sessions, gap_s)
+    assigned = ops.assign_sessions(_timed_device_views(Inputs(spark, folder)), gap_s)
+    pairs = ops.linking_pairs(assigned, min_sessions)
     comp = ops.connected_components(pairs.select(F.col("product_a").alias("src"), F.col("product_b").alias("dst")))
     sizes = comp.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return comp.join(sizes, "group_id").select(F.col("node").alias("product_id"), "group_id", "group_size")

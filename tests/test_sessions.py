@@ -1,6 +1,7 @@
 """Sessions, co-viewed pairs and product groups against brute-force Python."""
 
 import itertools
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -74,6 +75,38 @@ def test_pairs_of_long_sessions_match_brute_force(spark, min_sessions):
     assert got == {k: v for k, v in counts.items() if v >= min_sessions}
 
 
+def _groups(pairs):
+    group = {}
+    for a, b in pairs:
+        old, new = sorted((group.get(a, {a}), group.get(b, {b})), key=len)
+        new |= old
+        group.update(dict.fromkeys(old, new))
+        group.setdefault(a, new), group.setdefault(b, new)
+    return {p: min(members) for p, members in group.items()}
+
+
+@pytest.mark.parametrize("min_sessions", [1, 2, 3])
+def test_linking_pairs_connect_what_all_pairs_connect(spark, min_sessions):
+    # Made-up views: long sessions of four overlapping ranges of products, of which few share the most popular one.
+    rng = random.Random(min_sessions)
+    rows = [(f"d{d}", f"p{p:03d}", 0) for d in range(14) for p in rng.sample(range(d % 4 * 55, d % 4 * 55 + 60), 14)]
+    rows += [(f"s{d}", f"p{rng.randrange(220):03d}", 0) for d in range(40) for _ in range(3)]
+    assigned = ops.assign_sessions(spark.createDataFrame(rows, "device_id string, product_id string, t long"))
+    got = {(r[0], r[1]) for r in ops.linking_pairs(assigned, min_sessions, long=8).collect()}
+    counts = Counter()
+    for _, s in _brute_sessions(rows, 1800):
+        counts.update(itertools.combinations(sorted({p for _, p in s}), 2))
+    everything = {pair for pair, n in counts.items() if n >= min_sessions}
+    assert got <= everything
+    assert _groups(got) == _groups(everything)
+
+
+def test_linking_pairs_of_long_sessions_are_few(spark):
+    rows = [(d, f"p{i}", 0) for d in ("a", "b", "c") for i in range(300)]
+    assigned = ops.assign_sessions(spark.createDataFrame(rows, "device_id string, product_id string, t long"))
+    assert ops.linking_pairs(assigned, long=100).count() == 299
+
+
 def test_components_match_union_find(spark):
     edges = [("a", "b"), ("b", "c"), ("d", "e"), ("f", "g"), ("g", "h"), ("h", "i"), ("i", "j"), ("c", "k")]
     chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(40)]
