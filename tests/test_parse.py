@@ -101,6 +101,18 @@ def test_text_fields_keep_numbers_as_written(spark):
     assert e[1].e is None
 
 
+@pytest.mark.parametrize("number", ["1.50", "-1.50", "2e3", "2E3", "-0", "0.10"])
+def test_a_lone_number_in_a_text_field_stays_as_written(spark, number):
+    payloads = [(f'{{"ip":{blank}{number}}}'.encode(),) for blank in ("", " ", "\n\t")]
+    got = spark.createDataFrame(payloads, "value binary").select(parse_event(F.col("value"))["ip"]).collect()
+    assert [r[0] for r in got] == [number] * 3
+
+
+def test_checking_for_one_object_builds_no_values(spark):
+    plan = parse_records(_records(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+
+
 @pytest.mark.parametrize("job", [load.dim_product_build, reports.views_by_weekday_hour, journeys.device_retention_cohorts, reports.bot_traffic_share])
 def test_a_job_parses_each_payload_once(spark, small, job):
     plan = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
