@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from clickstar.functions.user_agents import load_rules
 from clickstar.operators.sessions import connected_components
-from clickstar.session import checkpoint_root
+from clickstar.session import SPLIT_CONF, checkpoint_root
+from clickstar.sources.topic import read_records
 
 
 def test_a_long_chain_against_its_order_is_one_component(spark):
@@ -27,3 +28,12 @@ def test_a_cluster_must_name_a_shared_folder():
     session = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: default), sparkContext=context)
     with pytest.raises(RuntimeError, match="share"):
         checkpoint_root(session)
+
+
+def test_the_topic_is_read_in_small_splits_unless_the_session_names_a_size(spark, small):
+    session = spark.newSession()
+    read_records(session, small)
+    assert session.conf.get(SPLIT_CONF) == "16m"
+    session.conf.set(SPLIT_CONF, "64m")
+    read_records(session, small)
+    assert session.conf.get(SPLIT_CONF) == "64m"
