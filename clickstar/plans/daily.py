@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickstar.functions.user_agents import Rule
 from clickstar.operators.events import batch_views
 from clickstar.plans import views_sql as sql
 from clickstar.plans.inputs import Inputs
-from clickstar.plans.star import StarBatch, load_batch, merge_dimensions
+from clickstar.plans.star import StarBatch, load_batch, merge_dimensions, write_views
 from clickstar.plans.upkeep import facts_with_dimensions
 from clickstar.plans.views_sql import with_views
 from clickstar.schema import FACT_COLUMNS, FACT_EVENT_FIELDS
@@ -70,6 +72,20 @@ def dimension_history(spark: SparkSession, folder: str, warehouse_root: str | No
     return out
 
 
+def load_days(warehouse: Warehouse, days: list[tuple[dt.date, str]], rules: list[Rule]) -> None:
+    """Load one batch per day, in order.
+
+    Most of a load is small jobs that leave cores idle, so the next day's payloads are parsed meanwhile."""
+    pending = [(number, day, warehouse.spark.read.parquet(path)) for number, (day, path) in enumerate(days) if not warehouse.has_batch(number)]
+    with ThreadPoolExecutor(1) as beside:
+        parsed = beside.submit(write_views, pending[0][2]) if pending else None
+        for (number, day, records), following in zip(pending, [*pending[1:], None]):
+            views = parsed.result()
+            if following:
+                parsed = beside.submit(write_views, following[2])
+            load_batch(warehouse, records, rules, number, end_of(day), views)
+
+
 def _as_of_sql(stored: str, keys: str, values: str, daily: str) -> str:
     """A dimension after the loads kept: the newest daily row of each key, else the stored one."""
     return (
@@ -108,7 +124,6 @@ def rollback_load(spark: SparkSession, folder: str, undo_from: dt.date | str = "
     inputs = Inputs(spark, folder)
     warehouse = Warehouse(spark, warehouse_root or new_work_dir(spark, "rollback"), Seed(folder))
     days = by_broker_day(inputs.records)
-    for number, (day, path) in enumerate(days):
-        load_batch(warehouse, spark.read.parquet(path), inputs.rules, number, end_of(day))
+    load_days(warehouse, days, inputs.rules)
     warehouse.undo_from(sum(day < dt.date.fromisoformat(str(undo_from)) for day, _ in days))
     return facts_with_dimensions(warehouse)

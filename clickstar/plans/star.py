@@ -74,14 +74,23 @@ def merge_dimensions(change: Change, batch: StarBatch, names: list[str], load_ts
         return {name: merge.result() for name, merge in merges.items()}
 
 
-def load_batch(warehouse: Warehouse, records: DataFrame, rules: list[Rule], batch_id: int, load_ts=None) -> bool:
+def write_views(records: DataFrame) -> DataFrame:
+    """The de-duplicated views of a batch, written once in as few files as their size needs."""
+    folder = new_work_dir(records.sparkSession, "load-views")
+    events.batch_views(spread(records)).write.parquet(folder)
+    return records.sparkSession.read.parquet(folder)
+
+
+def load_batch(
+    warehouse: Warehouse, records: DataFrame, rules: list[Rule], batch_id: int, load_ts=None, views: DataFrame | None = None
+) -> bool:
     """Load one batch of topic records: merge the four dimensions, append the facts
     and log the batch, all visible in one step.  Returns False when the batch was
     already committed (a replay), in which case nothing is written.
 
-    ``load_ts`` defaults to the time of the load.  The views are written once, in as few
-    files as their size needs, and each of the five tables reads only its columns;
-    offsets are read a second time, without the payloads.
+    ``load_ts`` defaults to the time of the load.  ``views`` are those that ``write_views``
+    has written for the records, if it has run already.  Each of the five tables reads only its
+    columns of them; offsets are read a second time, without the payloads.
     """
     if warehouse.has_batch(batch_id):
         return False
@@ -92,9 +101,7 @@ def load_batch(warehouse: Warehouse, records: DataFrame, rules: list[Rule], batc
         load_ts = EPOCH + dt.timedelta(microseconds=max(r.newest for r in ranges))
     elif load_ts in (None, NEWEST_RECORD):
         load_ts = dt.datetime.now(dt.timezone.utc)
-    folder = new_work_dir(warehouse.spark, "load-views")
-    events.batch_views(spread(records)).write.parquet(folder)
-    views = warehouse.spark.read.parquet(folder)
+    views = write_views(records) if views is None else views
     n_views, change, batch = views.count(), warehouse.change(), StarBatch(views, rules, load_ts)
     with ThreadPoolExecutor(1) as beside:
         appended = beside.submit(change.append, FACT_TABLE, batch.fact_views)
